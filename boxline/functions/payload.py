@@ -74,11 +74,17 @@ def _reject_constant(name: str):
 
 
 def make_decoder() -> json.JSONDecoder:
-    """A JSON decoder that keeps members in order and numbers as text.
+    """A JSON decoder that keeps members in order, repeats included.
 
-    Built per batch on the executor: the C scanner it wraps cannot be
-    pickled.
+    Numbers are parsed by the C scanner: integers become ``int`` and
+    anything with a fraction or exponent becomes ``float``.  Built per batch
+    on the executor: the scanner it wraps cannot be pickled.
     """
+    return json.JSONDecoder(object_pairs_hook=_Object, parse_constant=_reject_constant, strict=True)
+
+
+def _make_text_decoder() -> json.JSONDecoder:
+    # Keeps each number's text, to tell "-0" from "0".
     return json.JSONDecoder(
         object_pairs_hook=_Object,
         parse_int=lambda s: _Number(s, True),
@@ -88,9 +94,20 @@ def make_decoder() -> json.JSONDecoder:
     )
 
 
+_FIELD_OF: dict[str, str | None] = {}
+
+
 def _member_field(name: str) -> str | None:
+    """The field a member name selects, ignoring case; memoised per name."""
+    try:
+        return _FIELD_OF[name]
+    except KeyError:
+        pass
     folded = name.translate(_FOLD).lower()
-    return folded if folded in MEMBERS else None
+    field = folded if folded in MEMBERS else None
+    if len(_FIELD_OF) < 4096:
+        _FIELD_OF[name] = field
+    return field
 
 
 def _clean(s: str) -> str:
@@ -109,6 +126,21 @@ def decode_request(text: str | None, decoder: json.JSONDecoder | None = None) ->
         value = (decoder or make_decoder()).decode(text)
     except (ValueError, _Malformed, RecursionError):
         return None
+    got = _fields(value, "\\u" in text)
+    if got is _NEGATIVE_ZERO:
+        # A teu written "-0" is not an unsigned integer; only the number's
+        # text shows it, so decode this payload again keeping the text.
+        try:
+            got = _fields(_make_text_decoder().decode(text), "\\u" in text)
+        except (ValueError, _Malformed, RecursionError):
+            return None
+    return got
+
+
+_NEGATIVE_ZERO = object()
+
+
+def _fields(value, escaped: bool):
     fields = {"id": "", "type": "", "vendor": "", "from": 0, "to": 0, "teu": 0, "constrains": ""}
     if value is None:
         return tuple(fields[m] for m in MEMBERS)
@@ -121,20 +153,23 @@ def decode_request(text: str | None, decoder: json.JSONDecoder | None = None) ->
         if field in STRING_MEMBERS:
             if not isinstance(member, str):
                 return None
-            fields[field] = _clean(member)
+            fields[field] = _clean(member) if escaped else member
             continue
-        if not isinstance(member, _Number) or not member.integral:
-            return None
-        if field == "teu":
-            if member.text.startswith("-"):
+        if isinstance(member, _Number):
+            if not member.integral or (field == "teu" and member.text.startswith("-")):
                 return None
             n = int(member.text)
-            if n > UINT32_MAX:
-                return None
+        elif type(member) is int:
+            n = member
+            if field == "teu" and n == 0:
+                return _NEGATIVE_ZERO
         else:
-            n = int(member.text)
-            if n < INT64_MIN or n > INT64_MAX:
+            return None
+        if field == "teu":
+            if n < 0 or n > UINT32_MAX:
                 return None
+        elif n < INT64_MIN or n > INT64_MAX:
+            return None
         fields[field] = n
     return tuple(fields[m] for m in MEMBERS)
 

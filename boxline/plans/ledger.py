@@ -10,7 +10,7 @@ from boxline.operators import matching as mt
 from boxline.operators import requests as rq
 from boxline.sources import sinks
 from boxline.sources.tables import BOOK, read_invocations, read_open_book
-from boxline.util import run_folder, table_path
+from boxline.util import cut_lineage, run_folder, table_path
 
 
 def _invocations(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +104,16 @@ def approx_teu_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _probe_inputs(spark: SparkSession, root: str):
-    posts = rq.keyed_posts(_invocations(spark, root))
-    return posts, _stored(spark, root)
+    """Keyed posts and the stored book, decoded once and materialised.
+
+    The candidate join reads each of them in several branches; reading the
+    written tables keeps the payload decoding to one pass.
+    """
+    posts = rq.keyed_posts(_invocations(spark, root)).select(
+        "seq", "market", "type", "id", "from_date", "to_date", "teu"
+    )
+    book = _stored(spark, root).select("market", "type", "id", "from_date", "to_date", "teu")
+    return cut_lineage(posts), cut_lineage(book)
 
 
 def match_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +133,7 @@ def candidate_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def open_demand_fits(spark: SparkSession, root: str) -> DataFrame:
     """First-fit Supply entry for every stored Demand entry."""
-    return mt.open_demand_fits(_stored(spark, root))
+    return mt.open_demand_fits(cut_lineage(_stored(spark, root)))
 
 
 # Ordered replay ---------------------------------------------------------------
