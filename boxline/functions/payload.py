@@ -199,11 +199,16 @@ def _decode_series(payloads: pd.Series) -> pd.DataFrame:
 
 
 @F.pandas_udf(DECODED)
-def decode_payload(payloads: pd.Series) -> pd.DataFrame:
-    """Arrow-batched decoder: one struct per payload, ``ok`` false if malformed."""
+def _decode_payload(payloads: pd.Series) -> pd.DataFrame:
     return _decode_series(payloads)
 
 
+# Declared non-deterministic only so that the optimizer never copies the call
+# into a filter pushed below it: the decode then runs once per row.
+decode_payload = _decode_payload.asNondeterministic()
+decode_payload.__doc__ = "Arrow-batched decoder: one struct per payload, ``ok`` false if malformed."
+
+
 # Characters a standard JSON encoder escapes inside strings, besides the
 # quote and backslash: control characters, the HTML-sensitive <, > and &,
 # and the line/paragraph separators U+2028 and U+2029.

@@ -20,16 +20,17 @@ It splits exactly in two ways, and Spark runs the pieces in parallel:
   independently.  Types other than Supply and Demand are stored but never
   searched; they only need last-write-wins (``requests.upsert``).
 
-Each (market, side) group is replayed by an Arrow-batched pandas function
-that keeps the group's book as NumPy arrays in id order and answers each
-probe with one vectorised scan.  The replay's output is written to the
+Each (market, side) group is replayed by an Arrow function
+(``applyInArrow``) that keeps the group's book as NumPy arrays in id order
+and answers each probe with one vectorised scan.  The replay's output is written to the
 checkpoint folder once and every report reads it from there.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,28 +55,34 @@ REPLAY_OUT = T.StructType(
 )
 
 
-def replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _int_column(tbl: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    col = tbl.column(name)
+    nulls = col.is_null().to_numpy(zero_copy_only=False)
+    values = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    return values, nulls
+
+
+def replay_group(tbl: pa.Table) -> pa.Table:
     """Replay one (market, side) group of events.
 
     Events: ``kind`` STORED (initial entry, no seq), POST (insert) or PROBE
     (search); ``seq`` orders posts and probes.  Returns one 'probe' row per
     probe (matched id and remaining TEU, or nulls) and one 'entry' row per
-    entry of the group's final book.
+    entry of the group's final book.  The book is held as NumPy arrays in
+    id order, so each probe is one vectorised scan for the first fit.
     """
-    market = pdf["market"].iloc[0]
-    side = pdf["side"].iloc[0]
-    kind = pdf["kind"].to_numpy(dtype=np.int64)
-    seq = pdf["seq"].to_numpy(dtype="float64", na_value=np.nan)
-    order = np.lexsort((np.nan_to_num(seq, nan=-np.inf), kind != STORED))
-    kind = kind[order]
-    seq_i = pdf["seq"].astype("Int64").to_numpy(dtype=np.int64, na_value=0)[order]
-    ids = pdf["id"].to_numpy(dtype=object)[order]
-    frm = pdf["from_date"].to_numpy(dtype=np.int64)[order]
-    to = pdf["to_date"].to_numpy(dtype=np.int64)[order]
-    teu = pdf["teu"].to_numpy(dtype=np.int64)[order]
-    ver_in = pdf["version"].astype("Int64")
-    ver_null = ver_in.isna().to_numpy()[order]
-    ver_val = ver_in.to_numpy(dtype=np.int64, na_value=0)[order]
+    market = tbl.column("market")[0].as_py()
+    side = tbl.column("side")[0].as_py()
+    kind = tbl.column("kind").to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    seq, seq_null = _int_column(tbl, "seq")
+    order = np.lexsort((np.where(seq_null, np.iinfo(np.int64).min, seq), kind != STORED))
+    kind, seq = kind[order], seq[order]
+    ids = np.asarray(tbl.column("id").to_pylist(), dtype=object)[order]
+    frm = _int_column(tbl, "from_date")[0][order]
+    to = _int_column(tbl, "to_date")[0][order]
+    teu = _int_column(tbl, "teu")[0][order]
+    ver_val, ver_null = _int_column(tbl, "version")
+    ver_val, ver_null = ver_val[order], ver_null[order]
 
     inserting = kind != PROBE
     slot_ids = sorted(set(ids[inserting].tolist()))
@@ -89,7 +96,8 @@ def replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
     b_ver_null = np.ones(n, dtype=bool)
     b_book = np.zeros(n, dtype=bool)
 
-    p_seq, p_id, p_teu, p_ver, p_ver_null, p_book = [], [], [], [], [], []
+    p_seq, p_slot = [], []
+    p_teu, p_ver, p_ver_null, p_book = [], [], [], []
     for i in range(len(kind)):
         if kind[i] != PROBE:
             s = slot_of[ids[i]]
@@ -103,45 +111,40 @@ def replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         q = teu[i]
         mask = b_active & (b_teu >= q) & (b_from <= frm[i]) & (b_to >= to[i])
-        p_seq.append(seq_i[i])
-        if mask.any():
-            s = int(mask.argmax())
+        p_seq.append(seq[i])
+        s = int(mask.argmax()) if n else 0
+        if n and mask[s]:
             b_teu[s] -= q
-            p_id.append(slot_ids[s])
+            p_slot.append(s)
             p_teu.append(int(b_teu[s]))
-            p_ver.append(None if b_ver_null[s] else int(b_ver[s]))
+            p_ver.append(int(b_ver[s]))
+            p_ver_null.append(bool(b_ver_null[s]))
             p_book.append(bool(b_book[s]))
         else:
-            p_id.append(None)
-            p_teu.append(None)
-            p_ver.append(None)
-            p_book.append(None)
+            p_slot.append(-1)
+            p_teu.append(0)
+            p_ver.append(0)
+            p_ver_null.append(True)
+            p_book.append(False)
 
     live = np.flatnonzero(b_active)
-    probes_out = pd.DataFrame(
-        {
-            "row_kind": "probe",
-            "seq": pd.array(p_seq, dtype="Int64"),
-            "id": pd.array(p_id, dtype=object),
-            "teu": pd.array(p_teu, dtype="Int64"),
-            "version": pd.array(p_ver, dtype="Int64"),
-            "from_book": pd.array(p_book, dtype="boolean"),
-        }
-    )
-    entries_out = pd.DataFrame(
-        {
-            "row_kind": "entry",
-            "seq": pd.array([None] * len(live), dtype="Int64"),
-            "id": pd.array([slot_ids[s] for s in live], dtype=object),
-            "teu": pd.array(b_teu[live], dtype="Int64"),
-            "version": pd.array([None if b_ver_null[s] else int(b_ver[s]) for s in live], dtype="Int64"),
-            "from_book": pd.array(b_book[live], dtype="boolean"),
-        }
-    )
-    out = pd.concat([probes_out, entries_out], ignore_index=True)
-    out.insert(0, "side", side)
-    out.insert(0, "market", market)
-    return out[[f.name for f in REPLAY_OUT.fields]]
+    hit = np.asarray(p_slot, dtype=np.int64) >= 0
+    n_p, n_e = len(p_seq), len(live)
+    out_ids = [slot_ids[s] if s >= 0 else None for s in p_slot] + [slot_ids[s] for s in live]
+    miss = np.concatenate([~hit, np.zeros(n_e, dtype=bool)])
+    arrays = {
+        "market": pa.array([market] * (n_p + n_e), pa.int64()),
+        "side": pa.array([side] * (n_p + n_e), pa.string()),
+        "row_kind": pa.array(["probe"] * n_p + ["entry"] * n_e, pa.string()),
+        "seq": pa.array(np.concatenate([np.asarray(p_seq, dtype=np.int64), np.zeros(n_e, np.int64)]),
+                        mask=np.concatenate([np.zeros(n_p, bool), np.ones(n_e, bool)])),
+        "id": pa.array(out_ids, pa.string()),
+        "teu": pa.array(np.concatenate([np.asarray(p_teu, dtype=np.int64), b_teu[live]]), mask=miss),
+        "version": pa.array(np.concatenate([np.asarray(p_ver, dtype=np.int64), b_ver[live]]),
+                            mask=np.concatenate([~hit | np.asarray(p_ver_null, dtype=bool), b_ver_null[live]])),
+        "from_book": pa.array(np.concatenate([np.asarray(p_book, dtype=bool), b_book[live]]), mask=miss),
+    }
+    return pa.table(arrays)
 
 
 def replay_events(posts: DataFrame, initial: DataFrame | None) -> DataFrame:
@@ -172,7 +175,7 @@ def replay(posts: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Run the replay; returns probe and entry rows (see ``replay_group``)."""
     ship_package()
     events = replay_events(posts, initial)
-    return events.groupBy("market", "side").applyInPandas(replay_group, REPLAY_OUT)
+    return events.groupBy("market", "side").applyInArrow(replay_group, REPLAY_OUT)
 
 
 class LedgerRun:
@@ -186,15 +189,15 @@ class LedgerRun:
 
     def __init__(self, invocations: DataFrame, initial: DataFrame | None = None, materialise: bool = True):
         self.initial = initial
-        self.statuses = rq.statuses(invocations)
-        self.posts = self.statuses.where(F.col("reject_reason").isNull()).select(
-            "seq", "tx_id", "market", "type", "id", "vendor", "from_date", "to_date",
-            "teu", "constraints", "posted_id_empty",
+        statuses = rq.statuses(invocations).select(
+            "seq", "tx_id", "market", "submitter", "type", "id", "vendor", "from_date", "to_date",
+            "teu", "constraints", "posted_id_empty", "reject_reason",
         )
-        if materialise:
-            self.posts = cut_lineage(self.posts)
+        # The log is decoded once; statuses and posts are read from the table.
+        self.statuses = cut_lineage(statuses, "statuses") if materialise else statuses
+        self.posts = self.statuses.where(F.col("reject_reason").isNull()).drop("reject_reason", "submitter")
         out = replay(self.posts, initial)
-        self.replayed = cut_lineage(out) if materialise else out
+        self.replayed = cut_lineage(out, "replay") if materialise else out
 
     @property
     def probes(self) -> DataFrame:

@@ -50,11 +50,9 @@ def ingest(invocations: DataFrame) -> DataFrame:
         .when(~one_arg, F.lit(WRONG_ARGUMENT_COUNT))
         .when(~F.col("_d.ok"), F.lit(MALFORMED_PAYLOAD))
     )
-    df = df.withColumn("reject_reason", reason)
-    accepted = F.col("reject_reason").isNull()
-    for f in REQUEST_FIELDS:
-        df = df.withColumn(f, F.when(accepted, F.col(f"_d.{f}")))
-    return df.drop("_d")
+    accepted = is_post & one_arg & F.col("_d.ok")
+    fields = [F.when(accepted, F.col(f"_d.{f}")).alias(f) for f in REQUEST_FIELDS]
+    return df.select(*invocations.columns, reason.alias("reject_reason"), *fields)
 
 
 def ingest_requests(invocations: DataFrame) -> DataFrame:
@@ -80,10 +78,14 @@ def key(ingested: DataFrame) -> DataFrame:
     ``posted_id_empty`` records that the id was filled in.
     """
     acc = ingested.where(F.col("reject_reason").isNull())
-    acc = acc.withColumn("posted_id_empty", F.col("id") == F.lit(""))
-    acc = acc.withColumn("id", F.when(F.col("posted_id_empty"), F.col("tx_id")).otherwise(F.col("id")))
-    bad = _has_forbidden(F.col("type")) | _has_forbidden(F.col("id"))
-    return acc.withColumn("reject_reason", F.when(bad, F.lit(INVALID_KEY)))
+    empty = F.col("id") == F.lit("")
+    id_ = F.when(empty, F.col("tx_id")).otherwise(F.col("id"))
+    bad = _has_forbidden(F.col("type")) | _has_forbidden(id_)
+    others = [c for c in ingested.columns if c not in ("id", "reject_reason")]
+    return acc.select(
+        *others, id_.alias("id"), F.when(bad, F.lit(INVALID_KEY)).alias("reject_reason"),
+        empty.alias("posted_id_empty"),
+    )
 
 
 def key_requests(ingested: DataFrame) -> DataFrame:
@@ -99,21 +101,19 @@ def keyed_posts(invocations: DataFrame) -> DataFrame:
 
 
 def statuses(invocations: DataFrame) -> DataFrame:
-    """Every invocation with its keyed request fields and final reject reason."""
+    """Every invocation with its keyed request fields and final reject reason.
+
+    One projection over the decoded log: the key checks apply to the rows
+    ingest accepted, and the first failing check gives the reason.
+    """
     ing = ingest(invocations)
-    keyed = key(ing).select(
-        "seq",
-        F.col("id").alias("_kid"),
-        F.col("reject_reason").alias("_kreason"),
-        "posted_id_empty",
-    )
-    out = ing.join(keyed, "seq", "left")
-    return out.select(
-        *[c for c in ing.columns if c not in ("id", "reject_reason")],
-        F.coalesce(F.col("_kid"), F.col("id")).alias("id"),
-        F.coalesce(F.col("reject_reason"), F.col("_kreason")).alias("reject_reason"),
-        "posted_id_empty",
-    )
+    accepted = F.col("reject_reason").isNull()
+    empty = accepted & (F.col("id") == F.lit(""))
+    id_ = F.when(empty, F.col("tx_id")).otherwise(F.col("id"))
+    bad = accepted & (_has_forbidden(F.col("type")) | _has_forbidden(id_))
+    reason = F.coalesce(F.col("reject_reason"), F.when(bad, F.lit(INVALID_KEY)))
+    others = [c for c in ing.columns if c not in ("id", "reject_reason")]
+    return ing.select(*others, id_.alias("id"), reason.alias("reject_reason"), empty.alias("posted_id_empty"))
 
 
 def decode_book(open_book: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def _probe_inputs(spark: SparkSession, root: str):
         "seq", "market", "type", "id", "from_date", "to_date", "teu"
     )
     book = _stored(spark, root).select("market", "type", "id", "from_date", "to_date", "teu")
-    return cut_lineage(posts), cut_lineage(book)
+    return cut_lineage(posts, "keyed-posts"), cut_lineage(book, "stored-book")
 
 
 def match_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +133,7 @@ def candidate_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def open_demand_fits(spark: SparkSession, root: str) -> DataFrame:
     """First-fit Supply entry for every stored Demand entry."""
-    return mt.open_demand_fits(cut_lineage(_stored(spark, root)))
+    return mt.open_demand_fits(cut_lineage(_stored(spark, root), "stored-book"))
 
 
 # Ordered replay ---------------------------------------------------------------

@@ -76,12 +76,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder.
-
-    Used where a costly intermediate (a replay, a decode) feeds several
-    outputs: later stages read it back instead of recomputing it, and a lost
-    executor does not send the work back to the start.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder; read it back.
+
+    Used where a costly intermediate (a payload decode, a replay) feeds
+    several outputs: later stages read the table instead of recomputing
+    it, with column pruning and filter pushdown, and a lost executor does
+    not send the work back to the start.  (``Dataset.checkpoint`` would run
+    the plan twice, once to count and once to write.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
