@@ -120,6 +120,29 @@ def lookup_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def lookup_latency(responses: DataFrame, timeout_ms: int = 50_000, accuracy: int = 10_000) -> DataFrame:
+    """Per carrier and UTC day: lookups, time-outs and call durations.
+
+    ``timeouts`` counts calls that ran into the time-out (``elapsed_ms`` at
+    or above ``timeout_ms``); median and 95th percentile of ``elapsed_ms``
+    are approximate (values from the data, within 1/accuracy in rank) and
+    aggregate partially, so a busy carrier costs no more than a quiet one.
+    """
+    d = distinct_lookups(responses.select("response_id", "carrier", "elapsed_ms", "error", "fetched_at"))
+    q = F.percentile_approx("elapsed_ms", [0.5, 0.95], accuracy)
+    agg = d.groupBy("carrier", utc_day(F.col("fetched_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("lookups"),
+        F.count(F.when(F.col("elapsed_ms") >= timeout_ms, 1)).alias("timeouts"),
+        F.count(F.when(F.col("error").isNotNull(), 1)).alias("failed"),
+        q.alias("_q"),
+        F.max("elapsed_ms").alias("max_ms"),
+    )
+    return agg.select(
+        "carrier", "day", "lookups", "timeouts", "failed",
+        F.col("_q")[0].alias("median_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms",
+    )
+
+
 def lookup_stats(responses: DataFrame) -> DataFrame:
     """Per (carrier, container_number): lookups, usable, failed, first/last fetch."""
     d = distinct_lookups(responses.drop("url"))

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boxline.functions import iso6346
+from boxline.functions.responses import usable
 
 from boxline.operators import feed as fd
 from boxline.operators import tracking as tr
@@ -56,6 +60,40 @@ def extract_documents(
     return docs
 
 
+def track_carrier(
+    spark: SparkSession,
+    root: str,
+    carrier: str,
+    transport: tr.Transport = tr.http_transport,
+    raw_target: str | None = None,
+    documents_target: str | None = None,
+    tasks: int = 8,
+    pause_ms: tuple[int, int] = (1000, 2999),
+) -> DataFrame:
+    """Look up one carrier's valid published numbers and store the results.
+
+    Distinct valid numbers on the feed whose prefix belongs to ``carrier``
+    are looked up once each, in ``tasks`` parallel tasks with a polite pause
+    before every call.  The raw responses are written first (a retried task
+    repeats its calls, so nothing downstream should trigger them again),
+    then filtered to usable documents and appended to the carrier's
+    collection.  Returns the documents stored.
+    """
+    recs = fd.distinct_records(read_feed_table(spark, table_path(root, "feed")))
+    valid = recs.where(iso6346.is_valid(F.col("value")))
+    urls = fd.tracking_urls(valid, read_carriers(spark, table_path(root, "carriers")))
+    targets = urls.where(F.col("carrier") == F.lit(carrier))
+    fetched = tr.fetch_tracking(targets, transport, tasks=tasks, pause_ms=pause_ms)
+    raw_target = raw_target or run_folder(spark, f"lookups-{carrier}")
+    fetched.write.mode("append").parquet(raw_target)
+    raw = spark.read.parquet(raw_target)
+    docs = raw.where(usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error"))).select(
+        "carrier", "container_number", "fetched_at", F.col("body").alias("document")
+    )
+    sinks.append_documents(docs, documents_target or run_folder(spark, f"documents-{carrier}"))
+    return docs
+
+
 def latest_documents(spark: SparkSession, root: str) -> DataFrame:
     """Newest usable document per carrier and container."""
     return tr.latest_documents(tr.extract_documents(_responses(spark, root)))
@@ -66,6 +104,11 @@ def lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return tr.lookup_outcomes(_responses(spark, root))
 
 
+def lookup_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup durations and time-outs per carrier and UTC day."""
+    return tr.lookup_latency(_responses(spark, root))
+
+
 def repeated_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Numbers looked up more than once."""
     return tr.repeated_lookups(_responses(spark, root))

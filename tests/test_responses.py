@@ -36,3 +36,20 @@ def test_usable_cases(spark):
     df = spark.createDataFrame([c[:4] for c in CASES], "carrier string, status int, body string, error string")
     got = [r.u for r in df.select(usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error")).alias("u")).collect()]
     assert got == [c[4] for c in CASES]
+
+
+def test_lookup_latency_against_exact_values(spark):
+    import datetime as dt
+
+    from boxline.operators.tracking import lookup_latency
+
+    day = dt.datetime(2026, 9, 1, 23, 30)
+    # Made-up lookups: one copy, one time-out, one failure, two days.
+    rows = [(1, "maersk", 100, None, day), (1, "maersk", 100, None, day), (2, "maersk", 300, None, day),
+            (3, "maersk", 50000, "timeout", day), (4, "maersk", 200, None, day + dt.timedelta(hours=1)),
+            (5, "cosco", 10, None, day)]
+    df = spark.createDataFrame(rows, "response_id bigint, carrier string, elapsed_ms int, error string, fetched_at timestamp")
+    got = {(r.carrier, str(r.day)): r for r in lookup_latency(df).collect()}
+    first = got[("maersk", "2026-09-01")]
+    assert (first.lookups, first.timeouts, first.failed, first.median_ms, first.max_ms) == (3, 1, 1, 300, 50000)
+    assert got[("maersk", "2026-09-02")].lookups == 1 and got[("cosco", "2026-09-01")].median_ms == 10
