@@ -112,7 +112,7 @@ def _probe_inputs(spark: SparkSession, root: str):
     posts = rq.keyed_posts(_invocations(spark, root)).select(
         "seq", "market", "type", "id", "from_date", "to_date", "teu"
     )
-    book = _stored(spark, root).select("market", "type", "id", "from_date", "to_date", "teu")
+    book = mt.keyed_book(_stored(spark, root).select("market", "type", "id", "from_date", "to_date", "teu"))
     return cut_lineage(posts, "keyed-posts"), cut_lineage(book, "stored-book")
 
 
@@ -133,7 +133,7 @@ def candidate_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def open_demand_fits(spark: SparkSession, root: str) -> DataFrame:
     """First-fit Supply entry for every stored Demand entry."""
-    return mt.open_demand_fits(cut_lineage(_stored(spark, root), "stored-book"))
+    return mt.open_demand_fits(cut_lineage(mt.keyed_book(_stored(spark, root)), "stored-book"))
 
 
 # Ordered replay ---------------------------------------------------------------

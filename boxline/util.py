@@ -76,6 +76,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core before costly per-row work.
+
+    A small input held in one file is a single task; this spreads it round
+    robin over the cluster's default parallelism.  Large inputs already have
+    more splits than cores and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder; read it back.
 
