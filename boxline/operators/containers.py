@@ -59,6 +59,7 @@ def _prefix_array(prefixes: list[tuple[str, str, int]]) -> Column:
                 F.lit(c).cast("string").alias("carrier"),
                 F.lit(p).cast("string").alias("prefix"),
                 F.lit(pos).cast("int").alias("prefix_pos"),
+                F.lit(iso6346.prefix_weight(p)).cast("bigint").alias("weight"),
             )
             for c, p, pos in prefixes
         ]
@@ -72,7 +73,7 @@ def _format_number(prefix: Column, n: Column) -> Column:
 def _expand(spark: SparkSession, start: int, end: int, prefixes) -> DataFrame:
     base = spark.range(start, end).withColumnRenamed("id", "n")
     return base.select("n", F.explode(_prefix_array(prefixes)).alias("p")).select(
-        "p.carrier", "p.prefix", "p.prefix_pos", "n"
+        "p.carrier", "p.prefix", "p.prefix_pos", "p.weight", "n"
     )
 
 
@@ -90,7 +91,7 @@ def container_candidates(
         return spark.createDataFrame(
             [], "carrier string, prefix string, prefix_pos int, n bigint, container_number string"
         )
-    out = _expand(spark, 1, boundary, prefixes)
+    out = _expand(spark, 1, boundary, prefixes).drop("weight")
     return out.withColumn(
         "container_number", _format_number(F.col("prefix"), F.col("n"))
     ).select(*cols)
@@ -120,26 +121,24 @@ def generate_containers(
     if four:
         serials = (boundary - 1) // 10 + 1
         s = _expand(spark, 0, serials, four).withColumnRenamed("n", "serial")
-        # Weighted sum of the prefix (positions 0-3) plus the six serial digits
-        # (positions 4-9); a digit's value is the digit itself.
-        total = iso6346.weighted_sum(F.col("prefix"), 0, 4)
+        # The prefix's weighted sum (positions 0-3) is known per prefix; add
+        # the six serial digits (positions 4-9), whose values are the digits.
+        total = F.col("weight")
         for j in range(6):
             digit = F.expr(f"serial div {10 ** (5 - j)}") % 10
             total = total + digit * F.lit(iso6346.WEIGHTS[4 + j])
-        check = iso6346.check_value(total)
-        s = s.withColumn("check", check).withColumn(
-            "n", F.col("serial") * 10 + F.col("check")
-        )
-        s = s.where(
-            (F.col("check") >= 0) & (F.col("n") >= 1) & (F.col("n") < boundary)
-        )
+        n = F.col("serial") * 10 + iso6346.check_value(total)
+        s = s.select("carrier", "prefix", "prefix_pos", "serial", n.alias("n"))
+        # A negative check value (a prefix of unknown characters) fits no digit.
+        s = s.where((F.col("n") >= F.col("serial") * 10) & (F.col("n") >= 1) & (F.col("n") < boundary))
         parts.append(
-            s.withColumn(
-                "container_number", _format_number(F.col("prefix"), F.col("n"))
-            ).select(*cols)
+            s.select(
+                "carrier", "prefix", "prefix_pos", "n",
+                _format_number(F.col("prefix"), F.col("n")).alias("container_number"),
+            )
         )
     if other:
-        cand = _expand(spark, 1, boundary, other).withColumn(
+        cand = _expand(spark, 1, boundary, other).drop("weight").withColumn(
             "container_number", _format_number(F.col("prefix"), F.col("n"))
         )
         parts.append(
