@@ -188,6 +188,10 @@ class LedgerRun:
     """
 
     def __init__(self, invocations: DataFrame, initial: DataFrame | None = None, materialise: bool = True):
+        if initial is not None and materialise:
+            # The starting book feeds the replay, the merge and the reports;
+            # decode (or read) it once.
+            initial = cut_lineage(initial, "initial-book")
         self.initial = initial
         statuses = rq.statuses(invocations).select(
             "seq", "tx_id", "market", "submitter", "type", "id", "vendor", "from_date", "to_date",

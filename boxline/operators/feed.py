@@ -169,3 +169,49 @@ def quarantine_reason(value: Column) -> Column:
         .when(~iso6346.well_formed(value), F.lit("malformed"))
         .when(~iso6346.is_valid(value), F.lit("bad_check_digit"))
     )
+
+
+def running_max_before(
+    df: DataFrame, group_cols: list[str], order_col: str, value_col: str, buckets: int = 64
+) -> DataFrame:
+    """Add ``prior_max``: the largest ``value_col`` at a smaller ``order_col`` in the group.
+
+    Rows are cut into ``buckets`` ranges of ``order_col``.  The maximum of
+    every earlier range comes from a small per-(group, range) aggregate, and
+    a window inside each (group, range) adds the rows before it in that
+    range, so a group holding a third of all rows is still spread over many
+    tasks.  ``order_col`` values must be unique within a group.
+    """
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return df.withColumn("prior_max", F.lit(None).cast(df.schema[value_col].dataType))
+    width = max(1, (bounds.hi - bounds.lo) // buckets + 1)
+    b = df.withColumn("_b", F.expr(f"({order_col} - {bounds.lo}) div {width}"))
+    per_bucket = b.groupBy(*group_cols, "_b").agg(F.max(value_col).alias("_bmax"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*group_cols, "_b", F.max("_bmax").over(earlier).alias("_carry"))
+    inside = Window.partitionBy(*group_cols, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_local", F.max(value_col).over(inside))
+    out = local.join(carried, [*group_cols, "_b"])
+    return out.withColumn("prior_max", F.greatest("_carry", "_local")).drop("_b", "_carry", "_local")
+
+
+def feed_lateness(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How late records are published relative to the feed order, per key.
+
+    A record is late when an earlier offset of its feed partition already
+    carries a later ``published_at``; its lateness is that gap in seconds.
+    Per key (null keys form one row): records, late records, the largest
+    lateness and an approximate 99th percentile of the late ones.  The
+    largest lateness is the smallest event-time watermark delay under which
+    the feed streams would drop none of these records.
+    """
+    prior = running_max_before(records, ["feed_partition"], "feed_offset", "published_at")
+    gap = F.unix_micros("prior_max") - F.unix_micros("published_at")
+    late = prior.select("key", F.when(gap > 0, gap / F.lit(1_000_000.0)).alias("_late"))
+    return late.groupBy("key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("_late").alias("late_records"),
+        F.max("_late").alias("max_late_seconds"),
+        F.percentile_approx("_late", 0.99, accuracy).alias("p99_late_seconds"),
+    )

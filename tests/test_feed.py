@@ -60,3 +60,32 @@ def test_schema_is_enforced(spark, tmp_path):
     bad.write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_feed_table(spark, path)
+
+
+def test_feed_lateness_against_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for part in range(3):
+        t = T0
+        for off in range(200 if part else 2000):  # partition 0 is a hot one
+            t = t + dt.timedelta(seconds=rng.randint(1, 60))
+            late = dt.timedelta(seconds=rng.choice([0] * 9 + [rng.randint(1, 7200)]))
+            rows.append((part, off, "vendors", rng.choice(["maersk", "cosco", None]), "v", t - late))
+    df = spark.createDataFrame(rows, FEED)
+    got = {r.key: r for r in fd.feed_lateness(df).collect()}
+    want = {}
+    seen = {}
+    for part, off, _, key, _, ts in sorted(rows, key=lambda r: (r[0], r[1])):
+        w = want.setdefault(key, [0, []])
+        w[0] += 1
+        prior = seen.get(part)
+        if prior is not None and prior > ts:
+            w[1].append((prior - ts).total_seconds())
+        seen[part] = ts if prior is None else max(prior, ts)
+    assert set(got) == set(want)
+    for key, (n, lates) in want.items():
+        r = got[key]
+        assert (r.records, r.late_records) == (n, len(lates))
+        assert r.max_late_seconds == (max(lates) if lates else None)
