@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file beside this module computes the job's rows over the
 project's tables registered as views under their own names (``carriers``,
-``feed``, ``tracking_responses``).  The tests run them in DuckDB and compare
+``feed``, ``tracking_responses``, ``invocations``).  The tests run them in DuckDB and compare
 the rows with the Spark job's output.
 """
 
