@@ -20,14 +20,17 @@ It splits exactly in two ways, and Spark runs the pieces in parallel:
   independently.  Types other than Supply and Demand are stored but never
   searched; they only need last-write-wins (``requests.upsert``).
 
-Each (market, side) group is replayed by an Arrow function
-(``applyInArrow``) that keeps the group's book as NumPy arrays in id order
-and answers each probe with one vectorised scan.  The replay's output is written to the
+Events are partitioned by (market, side) and sorted (stored entries first,
+then by seq); an Arrow function (``mapInArrow``) streams through them,
+holding only the current book as NumPy arrays with each entry's rank in id
+order, and answers each probe with one vectorised scan.  The replay's output is written to the
 checkpoint folder once and every report reads it from there.
 """
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,96 +58,149 @@ REPLAY_OUT = T.StructType(
 )
 
 
-def _int_column(tbl: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
-    col = tbl.column(name)
+_ARROW_OUT = pa.schema(
+    [
+        ("market", pa.int64()),
+        ("side", pa.string()),
+        ("row_kind", pa.string()),
+        ("seq", pa.int64()),
+        ("id", pa.string()),
+        ("teu", pa.int64()),
+        ("version", pa.int64()),
+        ("from_book", pa.bool_()),
+    ]
+)
+
+
+class _Book:
+    """One (market, side) book: growable NumPy arrays plus each entry's rank in id order."""
+
+    def __init__(self, capacity: int = 1024):
+        self.n = 0
+        self.ids: list[str] = []
+        self.sorted_ids: list[str] = []
+        self.slot_of: dict[str, int] = {}
+        self._alloc(capacity)
+
+    def _alloc(self, cap: int) -> None:
+        def grow(old, dtype, fill=0):
+            new = np.full(cap, fill, dtype=dtype)
+            if old is not None:
+                new[: self.n] = old[: self.n]
+            return new
+
+        self.frm = grow(getattr(self, "frm", None), np.int64)
+        self.to = grow(getattr(self, "to", None), np.int64)
+        self.teu = grow(getattr(self, "teu", None), np.int64)
+        self.rank = grow(getattr(self, "rank", None), np.int64)
+        self.ver = grow(getattr(self, "ver", None), np.int64)
+        self.ver_null = grow(getattr(self, "ver_null", None), bool, True)
+        self.stored = grow(getattr(self, "stored", None), bool)
+        self.cap = cap
+
+    def put(self, id_: str, frm: int, to: int, teu: int, ver: int, ver_null: bool, stored: bool) -> None:
+        s = self.slot_of.get(id_)
+        if s is None:
+            if self.n == self.cap:
+                self._alloc(self.cap * 2)
+            s = self.n
+            pos = bisect.bisect_left(self.sorted_ids, id_)
+            self.sorted_ids.insert(pos, id_)
+            live = self.rank[: self.n]
+            live[live >= pos] += 1
+            self.rank[s] = pos
+            self.slot_of[id_] = s
+            self.ids.append(id_)
+            self.n += 1
+        self.frm[s], self.to[s], self.teu[s] = frm, to, teu
+        self.ver[s], self.ver_null[s], self.stored[s] = ver, ver_null, stored
+
+    def take(self, frm: int, to: int, teu: int) -> int:
+        """Deduct ``teu`` from the eligible entry with the smallest id; -1 if none."""
+        n = self.n
+        mask = (self.teu[:n] >= teu) & (self.frm[:n] <= frm) & (self.to[:n] >= to)
+        if not mask.any():
+            return -1
+        s = int(np.where(mask, self.rank[:n], np.iinfo(np.int64).max).argmin())
+        self.teu[s] -= teu
+        return s
+
+
+def _ints(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    col = batch.column(name)
     nulls = col.is_null().to_numpy(zero_copy_only=False)
     values = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
     return values, nulls
 
 
-def replay_group(tbl: pa.Table) -> pa.Table:
-    """Replay one (market, side) group of events.
+class _Out:
+    """Output rows of the replay, flushed as Arrow record batches."""
+
+    def __init__(self):
+        self.cols = {f.name: [] for f in REPLAY_OUT.fields}
+
+    def add(self, market, side, kind, seq, id_, teu, ver, from_book) -> None:
+        c = self.cols
+        c["market"].append(market)
+        c["side"].append(side)
+        c["row_kind"].append(kind)
+        c["seq"].append(seq)
+        c["id"].append(id_)
+        c["teu"].append(teu)
+        c["version"].append(ver)
+        c["from_book"].append(from_book)
 
-    Events: ``kind`` STORED (initial entry, no seq), POST (insert) or PROBE
-    (search); ``seq`` orders posts and probes.  Returns one 'probe' row per
-    probe (matched id and remaining TEU, or nulls) and one 'entry' row per
-    entry of the group's final book.  The book is held as NumPy arrays in
-    id order, so each probe is one vectorised scan for the first fit.
+    def entries(self, market, side, book: _Book) -> None:
+        for s in range(book.n):
+            ver = None if book.ver_null[s] else int(book.ver[s])
+            self.add(market, side, "entry", None, book.ids[s], int(book.teu[s]), ver, bool(book.stored[s]))
+
+    def flush(self) -> pa.RecordBatch:
+        batch = pa.RecordBatch.from_pydict(self.cols, schema=_ARROW_OUT)
+        self.cols = {f.name: [] for f in REPLAY_OUT.fields}
+        return batch
+
+
+def replay_sorted(batches):
+    """Replay every (market, side) book of a partition sorted by (market, side, order).
+
+    Events arrive in Arrow batches, stored entries first and then by seq, so
+    they stream through: only the current book is held in memory.  Each
+    probe yields a 'probe' row (matched id and remaining TEU, or nulls); when
+    a book is complete its entries are emitted as 'entry' rows.
     """
-    market = tbl.column("market")[0].as_py()
-    side = tbl.column("side")[0].as_py()
-    kind = tbl.column("kind").to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-    seq, seq_null = _int_column(tbl, "seq")
-    order = np.lexsort((np.where(seq_null, np.iinfo(np.int64).min, seq), kind != STORED))
-    kind, seq = kind[order], seq[order]
-    ids = np.asarray(tbl.column("id").to_pylist(), dtype=object)[order]
-    frm = _int_column(tbl, "from_date")[0][order]
-    to = _int_column(tbl, "to_date")[0][order]
-    teu = _int_column(tbl, "teu")[0][order]
-    ver_val, ver_null = _int_column(tbl, "version")
-    ver_val, ver_null = ver_val[order], ver_null[order]
-
-    inserting = kind != PROBE
-    slot_ids = sorted(set(ids[inserting].tolist()))
-    slot_of = {s: i for i, s in enumerate(slot_ids)}
-    n = len(slot_ids)
-    b_from = np.zeros(n, dtype=np.int64)
-    b_to = np.zeros(n, dtype=np.int64)
-    b_teu = np.zeros(n, dtype=np.int64)
-    b_active = np.zeros(n, dtype=bool)
-    b_ver = np.zeros(n, dtype=np.int64)
-    b_ver_null = np.ones(n, dtype=bool)
-    b_book = np.zeros(n, dtype=bool)
-
-    p_seq, p_slot = [], []
-    p_teu, p_ver, p_ver_null, p_book = [], [], [], []
-    for i in range(len(kind)):
-        if kind[i] != PROBE:
-            s = slot_of[ids[i]]
-            b_from[s] = frm[i]
-            b_to[s] = to[i]
-            b_teu[s] = teu[i]
-            b_active[s] = True
-            b_book[s] = kind[i] == STORED
-            b_ver[s] = ver_val[i]
-            b_ver_null[s] = ver_null[i]
-            continue
-        q = teu[i]
-        mask = b_active & (b_teu >= q) & (b_from <= frm[i]) & (b_to >= to[i])
-        p_seq.append(seq[i])
-        s = int(mask.argmax()) if n else 0
-        if n and mask[s]:
-            b_teu[s] -= q
-            p_slot.append(s)
-            p_teu.append(int(b_teu[s]))
-            p_ver.append(int(b_ver[s]))
-            p_ver_null.append(bool(b_ver_null[s]))
-            p_book.append(bool(b_book[s]))
-        else:
-            p_slot.append(-1)
-            p_teu.append(0)
-            p_ver.append(0)
-            p_ver_null.append(True)
-            p_book.append(False)
-
-    live = np.flatnonzero(b_active)
-    hit = np.asarray(p_slot, dtype=np.int64) >= 0
-    n_p, n_e = len(p_seq), len(live)
-    out_ids = [slot_ids[s] if s >= 0 else None for s in p_slot] + [slot_ids[s] for s in live]
-    miss = np.concatenate([~hit, np.zeros(n_e, dtype=bool)])
-    arrays = {
-        "market": pa.array([market] * (n_p + n_e), pa.int64()),
-        "side": pa.array([side] * (n_p + n_e), pa.string()),
-        "row_kind": pa.array(["probe"] * n_p + ["entry"] * n_e, pa.string()),
-        "seq": pa.array(np.concatenate([np.asarray(p_seq, dtype=np.int64), np.zeros(n_e, np.int64)]),
-                        mask=np.concatenate([np.zeros(n_p, bool), np.ones(n_e, bool)])),
-        "id": pa.array(out_ids, pa.string()),
-        "teu": pa.array(np.concatenate([np.asarray(p_teu, dtype=np.int64), b_teu[live]]), mask=miss),
-        "version": pa.array(np.concatenate([np.asarray(p_ver, dtype=np.int64), b_ver[live]]),
-                            mask=np.concatenate([~hit | np.asarray(p_ver_null, dtype=bool), b_ver_null[live]])),
-        "from_book": pa.array(np.concatenate([np.asarray(p_book, dtype=bool), b_book[live]]), mask=miss),
-    }
-    return pa.table(arrays)
+    key = None
+    book = None
+    out = _Out()
+    for batch in batches:
+        markets = batch.column("market").to_pylist()
+        sides = batch.column("side").to_pylist()
+        kind = batch.column("kind").to_numpy(zero_copy_only=False)
+        seq, _ = _ints(batch, "seq")
+        ids = batch.column("id").to_pylist()
+        frm = _ints(batch, "from_date")[0]
+        to = _ints(batch, "to_date")[0]
+        teu = _ints(batch, "teu")[0]
+        ver, ver_null = _ints(batch, "version")
+        for i in range(batch.num_rows):
+            k = (markets[i], sides[i])
+            if k != key:
+                if book is not None:
+                    out.entries(key[0], key[1], book)
+                key, book = k, _Book()
+            if kind[i] != PROBE:
+                book.put(ids[i], frm[i], to[i], teu[i], ver[i], bool(ver_null[i]), kind[i] == STORED)
+                continue
+            s = book.take(frm[i], to[i], teu[i])
+            if s < 0:
+                out.add(k[0], k[1], "probe", int(seq[i]), None, None, None, None)
+            else:
+                v = None if book.ver_null[s] else int(book.ver[s])
+                out.add(k[0], k[1], "probe", int(seq[i]), book.ids[s], int(book.teu[s]), v, bool(book.stored[s]))
+        yield out.flush()
+    if book is not None:
+        out.entries(key[0], key[1], book)
+    yield out.flush()
 
 
 def replay_events(posts: DataFrame, initial: DataFrame | None) -> DataFrame:
@@ -172,10 +228,18 @@ def replay_events(posts: DataFrame, initial: DataFrame | None) -> DataFrame:
 
 
 def replay(posts: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """Run the replay; returns probe and entry rows (see ``replay_group``)."""
+    """Run the replay; returns probe and entry rows (see ``replay_sorted``).
+
+    Events are hash-partitioned by (market, side) and sorted within each
+    partition (Spark's sort spills to disk), so every book's events arrive
+    in order and stream through the replay.
+    """
     ship_package()
     events = replay_events(posts, initial)
-    return events.groupBy("market", "side").applyInArrow(replay_group, REPLAY_OUT)
+    ordered = events.repartition("market", "side").sortWithinPartitions(
+        "market", "side", (F.col("kind") != F.lit(STORED)).alias("_late"), "seq"
+    )
+    return ordered.mapInArrow(replay_sorted, REPLAY_OUT)
 
 
 class LedgerRun:
