@@ -227,19 +227,77 @@ def replay_events(posts: DataFrame, initial: DataFrame | None) -> DataFrame:
     return events.select(*cols)
 
 
-def replay(posts: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+# Largest number of entries of one book that a replay task holds at once.
+MAX_BOOK_ENTRIES = 4_000_000
+
+
+def _replay_pass(events: DataFrame) -> DataFrame:
+    ordered = events.repartition("market", "side").sortWithinPartitions(
+        "market", "side", (F.col("kind") != F.lit(STORED)).alias("_late"), "seq"
+    )
+    return ordered.mapInArrow(replay_sorted, REPLAY_OUT)
+
+
+def _id_ranges(inserts: DataFrame, max_entries: int) -> DataFrame:
+    """(market, side, id, part): consecutive id ranges of at most ``max_entries`` ids per book.
+
+    A distributed sort numbers the ids in byte order; ``rank_in_groups``
+    turns that into ranks within each book without gathering a book in one
+    task.
+    """
+    ids = inserts.select("market", "side", "id").distinct()
+    numbered = cut_lineage(
+        ids.orderBy("market", "side", "id").withColumn("_k", F.monotonically_increasing_id()), "book-ids"
+    )
+    ranked = rq.rank_in_groups(numbered, ["market", "side"], "_k")
+    return ranked.select("market", "side", "id", F.floor(F.col("rank0") / F.lit(max_entries)).cast("int").alias("part"))
+
+
+def replay(posts: DataFrame, initial: DataFrame | None = None, max_entries: int = MAX_BOOK_ENTRIES) -> DataFrame:
     """Run the replay; returns probe and entry rows (see ``replay_sorted``).
 
     Events are hash-partitioned by (market, side) and sorted within each
     partition (Spark's sort spills to disk), so every book's events arrive
-    in order and stream through the replay.
+    in order and stream through the replay, which holds only the book.
+
+    A book with more than ``max_entries`` distinct ids is cut into id ranges
+    and replayed in passes, lowest ids first: pass ``j`` holds only range
+    ``j``'s entries and replays the probes that no lower range could serve.
+    First fit takes the smallest eligible id, so a probe served in range
+    ``j`` is exactly the one the single book would have served, and a
+    range's entries change only through the probes that reach it.
     """
     ship_package()
     events = replay_events(posts, initial)
-    ordered = events.repartition("market", "side").sortWithinPartitions(
-        "market", "side", (F.col("kind") != F.lit(STORED)).alias("_late"), "seq"
-    )
-    return ordered.mapInArrow(replay_sorted, REPLAY_OUT)
+    inserts = events.where(F.col("kind") != F.lit(PROBE))
+    sizes = inserts.select("market", "side", "id").distinct().groupBy("market", "side").count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest <= max_entries:
+        return _replay_pass(events)
+
+    parts = _id_ranges(inserts, max_entries)
+    n_parts = parts.groupBy("market", "side").agg((F.max("part") + 1).alias("_parts"))
+    staged = cut_lineage(inserts.join(parts, ["market", "side", "id"]), "book-parts")
+    pending = events.where(F.col("kind") == F.lit(PROBE))
+    done = []
+    passes = (largest + max_entries - 1) // max_entries
+    for j in range(passes):
+        ev = staged.where(F.col("part") == j).drop("part").unionByName(pending)
+        out = cut_lineage(_replay_pass(ev), f"replay-pass-{j}")
+        done.append(out.where((F.col("row_kind") == "entry") | F.col("id").isNotNull()))
+        missed = out.where((F.col("row_kind") == "probe") & F.col("id").isNull())
+        # A probe missed by a book's last range is final; otherwise it moves on.
+        missed = missed.join(n_parts, ["market", "side"], "left")
+        last = F.coalesce(F.col("_parts"), F.lit(0)) <= j + 1
+        done.append(missed.where(last).drop("_parts"))
+        moving = missed.where(~last).select("market", "side", "seq")
+        pending = cut_lineage(
+            pending.join(moving, ["market", "side", "seq"], "left_semi"), f"replay-pending-{j}"
+        )
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out
 
 
 class LedgerRun:

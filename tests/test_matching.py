@@ -113,3 +113,19 @@ def test_markets_are_independent(spark):
     assert sorted((r.market, r.seq, r.id, r.teu) for r in out) == sorted(
         [(1, 3, "s1", 4), (1, 4, "s2", 4), (1, 5, "s1", 0), (2, 103, "s1", 4), (2, 104, "s2", 4), (2, 105, "s1", 0)]
     )
+
+
+def test_replay_in_id_ranges_equals_one_pass(spark):
+    """Cutting books into id ranges of 7 entries changes no outcome."""
+    from boxline.operators import requests as rq
+    from boxline.plans import ledger
+    from tests.rows import data_root
+
+    root = data_root("sf0.001")
+    posts = rq.keyed_posts(ledger._invocations(spark, root))
+    initial = ledger._stored(spark, root)
+    one = al.replay(posts, initial).collect()
+    ranged = al.replay(posts, initial, max_entries=7).collect()
+    key = lambda r: (r.market, r.side, r.row_kind, r.seq or -1, r.id or "", r.teu or -1, r.version or -1)
+    assert sorted(map(tuple, one), key=str) == sorted(map(tuple, ranged), key=str)
+    assert len(one) == len(ranged) and len({key(r) for r in one}) == len(one)
