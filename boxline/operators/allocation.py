@@ -270,6 +270,11 @@ def replay(posts: DataFrame, initial: DataFrame | None = None, max_entries: int
     ship_package()
     events = replay_events(posts, initial)
     inserts = events.where(F.col("kind") != F.lit(PROBE))
+    # Inserts per book bound its distinct ids from above and need no shuffle
+    # of ids; the exact count is taken only when that bound is too large.
+    bound = inserts.groupBy("market", "side").count().agg(F.max("count")).first()[0] or 0
+    if bound <= max_entries:
+        return _replay_pass(events)
     sizes = inserts.select("market", "side", "id").distinct().groupBy("market", "side").count()
     largest = sizes.agg(F.max("count")).first()[0] or 0
     if largest <= max_entries:
