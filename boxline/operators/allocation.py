@@ -34,7 +34,7 @@ import bisect
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -483,3 +483,60 @@ def book_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.select(
         *rq.BOOK_KEY, change.alias("change"), F.col("_b_teu").alias("old_teu"), F.col("teu").alias("new_teu")
     ).where(F.col("change").isNotNull())
+
+
+def running_total(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str], buckets: int = 64) -> DataFrame:
+    """Add ``total_<v>``: the sum of ``v`` over rows of the group up to and including this one.
+
+    ``order_col`` must be unique within a group.  Rows are cut into
+    ``buckets`` ranges of ``order_col``; sums of earlier ranges come from a
+    small per-(group, range) aggregate and a window inside each range adds
+    the rest, so a hot group is still spread over many tasks.
+    """
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return df.select("*", *[F.lit(None).cast("bigint").alias(f"total_{v}") for v in value_cols])
+    width = float(max(1, (bounds.hi - bounds.lo) // buckets + 1))
+    # In doubles: the ranges only need to be monotone, and extreme values
+    # cannot overflow.
+    b = df.withColumn(
+        "_b", F.floor((F.col(order_col).cast("double") - F.lit(float(bounds.lo))) / F.lit(width)).cast("bigint")
+    )
+    per = b.groupBy(*group_cols, "_b").agg(*[F.sum(v).alias(f"_s_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per.select(
+        *group_cols, "_b", *[F.coalesce(F.sum(f"_s_{v}").over(earlier), F.lit(0)).alias(f"_c_{v}") for v in value_cols]
+    )
+    inside = Window.partitionBy(*group_cols, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.select("*", *[F.sum(v).over(inside).alias(f"_l_{v}") for v in value_cols])
+    out = local.join(carried, [*group_cols, "_b"])
+    return out.select(
+        *df.columns, *[(F.col(f"_c_{v}") + F.col(f"_l_{v}")).cast("bigint").alias(f"total_{v}") for v in value_cols]
+    )
+
+
+def capacity_timeline(book: DataFrame) -> DataFrame:
+    """Open TEU and entries per market and side at each date where coverage changes.
+
+    Entries of type exactly Supply or Demand cover the dates from
+    ``from_date`` to ``to_date`` inclusive (inverted periods cover none).
+    Each entry contributes +teu where it starts and -teu the day after it
+    ends; per (market, side) the running total from each change date on is
+    the capacity open until the next change.  Comparing the two sides shows
+    where demand outruns supply.
+    """
+    e = book.where(F.col("type").isin(*SIDES) & (F.col("from_date") <= F.col("to_date")))
+    starts = e.select("market", F.col("type").alias("side"), F.col("from_date").alias("date"),
+                      F.col("teu").alias("d_teu"), F.lit(1).cast("bigint").alias("d_entries"))
+    end = F.try_add(F.col("to_date"), F.lit(1))
+    ends = e.where(end.isNotNull()).select(
+        "market", F.col("type").alias("side"), end.alias("date"),
+        (-F.col("teu")).alias("d_teu"), F.lit(-1).cast("bigint").alias("d_entries"),
+    )
+    changes = starts.unionByName(ends).groupBy("market", "side", "date").agg(
+        F.sum("d_teu").alias("d_teu"), F.sum("d_entries").alias("d_entries")
+    )
+    out = running_total(changes, ["market", "side"], "date", ["d_teu", "d_entries"])
+    return out.select(
+        "market", "side", "date", F.col("total_d_teu").alias("open_teu"), F.col("total_d_entries").alias("open_entries")
+    )

@@ -234,6 +234,11 @@ def vendor_positions(spark: SparkSession, root: str) -> DataFrame:
     return al.vendor_positions(ledger_run(spark, root).book())
 
 
+def capacity_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Open TEU per market, side and change date in the resulting book."""
+    return al.capacity_timeline(ledger_run(spark, root).book())
+
+
 def entry_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every post and draw that changed each book entry."""
     return ledger_run(spark, root).entry_ledger()

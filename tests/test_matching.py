@@ -129,3 +129,30 @@ def test_replay_in_id_ranges_equals_one_pass(spark):
     key = lambda r: (r.market, r.side, r.row_kind, r.seq or -1, r.id or "", r.teu or -1, r.version or -1)
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, ranged), key=str)
     assert len(one) == len(ranged) and len({key(r) for r in one}) == len(one)
+
+
+def test_capacity_timeline_against_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        f = rng.randint(0, 60)
+        t = f + rng.randint(-3, 20)  # some periods are inverted
+        rows.append((rng.choice([7, 7, 7, 8]), rng.choice(["Supply", "Demand", "Other"]), f"e{i}", "v", f, t,
+                     rng.randint(0, 30), "", None))
+    rows.append((8, "Supply", "edge", "v", 10, 2**63 - 1, 5, "", None))  # open-ended period
+    book = spark.createDataFrame(rows, "market bigint, type string, id string, vendor string, from_date bigint, "
+                                       "to_date bigint, teu bigint, constraints string, last_seq bigint")
+    got = {(r.market, r.side, r.date): (r.open_teu, r.open_entries) for r in al.capacity_timeline(book).collect()}
+    for (m, side, d), (teu, n) in got.items():
+        cover = [r for r in rows if r[0] == m and r[1] == side and r[4] <= d <= r[5]]
+        assert (teu, n) == (sum(r[6] for r in cover), len(cover)), (m, side, d)
+    dates = {(r[0], r[1], r[4]) for r in rows if r[1] != "Other" and r[4] <= r[5]}
+    assert dates <= set(got)
+
+
+def test_capacity_timeline_extreme_dates(spark):
+    rows = [(1, "Supply", "a", "v", -(2**63), 5, 3, "", None), (1, "Supply", "b", "v", 0, 2**63 - 2, 4, "", None)]
+    book = spark.createDataFrame(rows, "market bigint, type string, id string, vendor string, from_date bigint, "
+                                       "to_date bigint, teu bigint, constraints string, last_seq bigint")
+    got = sorted((r.date, r.open_teu, r.open_entries) for r in al.capacity_timeline(book).collect())
+    assert got == [(-(2**63), 3, 1), (0, 7, 2), (6, 4, 1), (2**63 - 1, 0, 0)]
