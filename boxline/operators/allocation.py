@@ -310,12 +310,19 @@ class LedgerRun:
 
     ``invocations``: the raw log.  ``initial``: the starting book with the
     book columns (market, type, id, vendor, from_date, to_date, teu,
-    constraints, last_seq), or None for empty books.  The replay runs once
-    and is materialised; every output below reads it.
+    constraints, last_seq), or None for empty books; ``initial_is_table``
+    says it is already a written snapshot, so it is not written again.  The
+    replay runs once and is materialised; every output below reads it.
     """
 
-    def __init__(self, invocations: DataFrame, initial: DataFrame | None = None, materialise: bool = True):
-        if initial is not None and materialise:
+    def __init__(
+        self,
+        invocations: DataFrame,
+        initial: DataFrame | None = None,
+        materialise: bool = True,
+        initial_is_table: bool = False,
+    ):
+        if initial is not None and materialise and not initial_is_table:
             # The starting book feeds the replay, the merge and the reports;
             # decode (or read) it once.
             initial = cut_lineage(initial, "initial-book")

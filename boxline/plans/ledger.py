@@ -174,7 +174,7 @@ def ledger_run(
     if upto_seq is not None:
         inv = inv.where(F.col("seq") <= F.lit(upto_seq))
     initial = read_book_snapshot(spark, start_book) if start_book else _stored(spark, root)
-    return al.LedgerRun(inv, initial)
+    return al.LedgerRun(inv, initial, initial_is_table=bool(start_book))
 
 
 def post_requests(

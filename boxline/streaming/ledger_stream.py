@@ -55,7 +55,8 @@ def start_post_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if batch_id == 0:
+        snapshot = batch_id > 0
+        if not snapshot:
             book = rq.stored_book(rq.decode_book(read_open_book(s, open_book_path)))
             high = None
         else:
@@ -66,7 +67,7 @@ def start_post_requests(
             late = firsts.join(high, "market").where(F.col("first_seq") <= F.col("high_seq"))
             if late.limit(1).count():
                 raise SeqRegression(f"micro-batch {batch_id} holds a seq at or below one already processed")
-        run = al.LedgerRun(batch, book)
+        run = al.LedgerRun(batch, book, initial_is_table=snapshot)
         run.outcomes().write.mode("overwrite").parquet(batch_folder(outcomes, batch_id))
         run.book().write.mode("overwrite").parquet(batch_folder(f"{state}/book", batch_id))
         new_high = firsts.select("market", F.col("last_seq").alias("high_seq"))
