@@ -42,8 +42,9 @@ def rows_of(df, cols=None):
     return normalised_rows([r.asDict() for r in df.collect()], cols)
 
 
-def test_post_requests_stream_equals_batch_across_batches_and_restart(spark, tmp_path):
-    root = data_root(SF)
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_post_requests_stream_equals_batch_across_batches_and_restart(spark, tmp_path, sf):
+    root = data_root(sf)
     inv = read_invocations(spark, table_path(root, "invocations"))
     landing = str(tmp_path / "landing")
     land_in_pieces(spark, inv, str(tmp_path / "staging"), "invocations", 4, "seq")
@@ -85,8 +86,9 @@ def test_post_requests_stream_fails_on_seq_regression(spark, tmp_path):
     assert "seq" in str(err.value)
 
 
-def test_feed_streams_match_batch_and_drop_late_copies(spark, tmp_path):
-    root = data_root(SF)
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_feed_streams_match_batch_and_drop_late_copies(spark, tmp_path, sf):
+    root = data_root(sf)
     feed = read_feed_table(spark, table_path(root, "feed"))
     landing = str(tmp_path / "landing")
     land_in_pieces(spark, feed, landing, "feed", 3, "feed_offset")
