@@ -118,8 +118,9 @@ def test_feed_streams_match_batch_and_drop_late_copies(spark, tmp_path, sf):
     assert routed.count() == fd.route_feed(fd.distinct_records(feed)).count()
 
 
-def test_extract_documents_stream_skips_copies_across_restart(spark, tmp_path):
-    root = data_root(SF)
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_extract_documents_stream_skips_copies_across_restart(spark, tmp_path, sf):
+    root = data_root(sf)
     resp = read_tracking_responses(spark, table_path(root, "tracking_responses"))
     landing = str(tmp_path / "landing")
     staging = str(tmp_path / "staging")
