@@ -24,6 +24,7 @@ def carriers(spark):
     return spark.createDataFrame(PRESETS, "carrier string, prefix string, prefix_pos int, endpoint string")
 
 
+# Container numbers made up for the test, including deliberately malformed ones.
 CHECKS = [
     ("CSQU3054383", True),
     ("CSQU3054384", False),

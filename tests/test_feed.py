@@ -19,6 +19,7 @@ def feed_rows(spark, rows):
 
 
 def test_route_first_matching_prefix(spark):
+    # Feed records made up for the test, with keys in the spellings carriers publish.
     rows = [("maersk", "MSKU0000006"), ("maersk-line", "MSKU0000011"), ("maersk", "CMAU0000005"),
             ("Maersk", "MSKU0000027"), (" maersk", "MSKU0000027"), ("cmacgm", "CMAU0000005"), (None, "MSKU0000032")]
     out = fd.route_feed(feed_rows(spark, rows)).orderBy("feed_offset").collect()

@@ -10,6 +10,7 @@ from boxline.functions.payload import decode_payload, decode_request, encode_req
 
 DEFAULTS = ("", "", "", 0, 0, 0, "")
 
+# Request payloads made up for the test, including deliberately malformed ones.
 CASES = [
     ('{"id":"s1","type":"Supply","vendor":"v","from":0,"to":100,"teu":10,"constrains":"dry"}',
      ("s1", "Supply", "v", 0, 100, 10, "dry")),
