@@ -23,8 +23,10 @@ It splits exactly in two ways, and Spark runs the pieces in parallel:
 Events are partitioned by (market, side) and sorted (stored entries first,
 then by seq); an Arrow function (``mapInArrow``) streams through them,
 holding only the current book as NumPy arrays with each entry's rank in id
-order, and answers each probe with one vectorised scan.  The replay's output is written to the
-checkpoint folder once and every report reads it from there.
+order, and answers each probe with one vectorised scan.  A book with more
+distinct ids than ``MAX_BOOK_ENTRIES`` is replayed in id ranges (see
+``replay``).  The replay's output is written to the checkpoint folder once
+and every report reads it from there.
 """
 
 from __future__ import annotations
