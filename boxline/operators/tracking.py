@@ -160,6 +160,33 @@ def lookup_stats(responses: DataFrame) -> DataFrame:
     )
 
 
+def carrier_coverage(records: DataFrame, carriers: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per carrier: valid published numbers, how many have a usable document, the newest one.
+
+    Numbers are the distinct valid, well-formed values of the feed, owned by
+    a carrier through their prefix.  ``coverage`` is documented / numbers.
+    Both sides are reduced to one row per (carrier, number) before the join,
+    so a hot container weighs no more than any other.
+    """
+    good = records.where(iso6346.is_valid(F.col("value")) & iso6346.well_formed(F.col("value")))
+    numbers = fd.with_prefix_carrier(good.select("value").distinct(), "value", carriers).where(
+        F.col("_carrier").isNotNull()
+    ).select(F.col("_carrier").alias("carrier"), F.col("value").alias("container_number"))
+    docs = extract_documents(responses).groupBy("carrier", "container_number").agg(
+        F.max("fetched_at").alias("_last")
+    )
+    j = numbers.join(docs, ["carrier", "container_number"], "left")
+    agg = j.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("numbers"),
+        F.count("_last").alias("documented"),
+        F.max("_last").alias("newest_document_at"),
+    )
+    return agg.select(
+        "carrier", "numbers", "documented",
+        (F.col("documented") / F.col("numbers")).alias("coverage"), "newest_document_at",
+    )
+
+
 def repeated_lookups(responses: DataFrame) -> DataFrame:
     return lookup_stats(responses).where(F.col("lookups") >= 2).select(
         "carrier", "container_number", "lookups", "usable", "failed",

@@ -114,6 +114,13 @@ def repeated_lookups(spark: SparkSession, root: str) -> DataFrame:
     return tr.repeated_lookups(_responses(spark, root))
 
 
+def carrier_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each carrier's valid published numbers with a usable document."""
+    recs = fd.distinct_records(read_feed_table(spark, table_path(root, "feed")))
+    dim = read_carriers(spark, table_path(root, "carriers"))
+    return tr.carrier_coverage(recs, dim, _responses(spark, root))
+
+
 def untracked_containers(spark: SparkSession, root: str) -> DataFrame:
     """Valid published numbers of tracked carriers still lacking a document."""
     recs = fd.distinct_records(read_feed_table(spark, table_path(root, "feed")))
