@@ -48,9 +48,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), single_spaced(F.col(text_col)).alias("text"))
     rows = cut_lineage(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "exact_dedup")
-    copies = rows.groupBy("digest", "doc_id").count()
     shared = rows.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    suspects = cut_lineage(copies.join(shared, "digest"), "exact_dedup")
+    suspects = cut_lineage(rows.join(shared, "digest"), "exact_dedup").groupBy("doc_id", "digest").count()
 
     wanted = suspects.select(F.col("doc_id").alias("id"), "digest")
     moved = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).filter(F.unhex(F.sha2("text", 256)) == F.col("digest"))

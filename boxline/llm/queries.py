@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxline.llm import exact_dedup, language, line_dedup, mixing, packing, simhash, warc
+from boxline.llm import embeddings, exact_dedup, language, licenses, line_dedup, mixing, packing, simhash, substrings, warc
 from boxline.util import run_folder, table_path
 
 
@@ -21,6 +21,22 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     return warc.read_archives(warc.normalise_archives(spark, f"{folder}/monolithic", f"{folder}/normalised"))
 
 
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return licenses.license_notices(documents(spark, tables))
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    cleaned = substrings.drop_repeated_strings(documents(spark, tables), length=200)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return embeddings.embedding_groups(spark.read.parquet(table_path(tables, "embeddings")), cosine=0.95)
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash groups of all documents: 3-word shingles, up to 3 differing bits."""
     return simhash.simhash_groups(documents(spark, tables), shingle_words=3, max_distance=3)
