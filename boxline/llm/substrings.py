@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from boxline.util import cut_lineage, ship_package, spread
 
 #: Bytes of the anchors that bring equal strings together.
 ANCHOR = 64
+#: Bits of the filter of repeated anchors: 16 MB, sent to every executor.
+FILTER_BITS = 1 << 27
 #: Different surroundings of one anchor that one task compares; an anchor with more is split further.
 SURROUNDINGS = 2_000
 #: Bytes sorted together, about.
@@ -125,54 +131,82 @@ def _spans(marked: np.ndarray) -> tuple[list[int], list[int]]:
     return np.flatnonzero(edges == 1).tolist(), (np.flatnonzero(edges == -1) - 1).tolist()
 
 
-def _runs(rows: DataFrame, length: int) -> DataFrame:
-    """The anchors of all texts: ``(doc_id, row_key, first, last, anchor)``."""
+def _text_runs(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``anchor_runs`` of a whole text, block by block."""
+    for at in range(0, max(len(data) - length + 1, 0), BLOCK):
+        first, last, anchor = anchor_runs(data[at : at + BLOCK + length - 1], length)
+        yield first + at, last + at, anchor
+
+
+def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
+    """A bit per anchor hash, set if texts have that anchor more than once.
+
+    The filter has ``FILTER_BITS`` bits however large the corpus is.  An anchor
+    that shares a bit with a repeated one passes it and is compared for nothing.
+    """
 
     def find(batches):
         for batch in batches:
-            for k, text in enumerate(batch.column("text")):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                for at in range(0, max(len(data) - length + 1, 0), BLOCK):
-                    first, last, anchor = anchor_runs(data[at : at + BLOCK + length - 1], length)
-                    ids = [pa.repeat(batch.column(c)[k], len(first)) for c in ("doc_id", "row_key")]
-                    yield pa.RecordBatch.from_arrays([*ids, pa.array(first + at), pa.array(last + at), pa.array(anchor)], names)
-
-    names = ["doc_id", "row_key", "first", "last", "anchor"]
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return spread(rows).mapInArrow(find, f"doc_id {kind}, row_key long, first long, last long, anchor long")
-
-
-def _surroundings(rows: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes around each repeated anchor, with a digest; the bytes only once per task."""
-    repeated = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = (
-        runs.join(repeated, "anchor")
-        .groupBy(F.col("doc_id").alias("own_id"), F.col("row_key").alias("own_key"))
-        .agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
-    )
+            own = [anchor for text in batch.column(0) for *_, anchor in _text_runs(np.frombuffer(text.as_buffer(), np.uint8), length)]
+            anchors, n = np.unique(np.concatenate(own or [np.empty(0, np.int64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(n)], ["anchor", "n"])
+
+    anchors = spread(rows.select("text")).mapInArrow(find, "anchor long, n long")
+    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
+    place = repeated.select((F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("place"))
+    blocks = place.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for block, own in blocks.collect():
+        bits[(block - 1) * len(own) : block * len(own)] = np.frombuffer(own, np.uint8)
+    return bits
+
+
+def _surroundings(rows: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
+    """The bytes around anchors that pass the filter.
+
+    Two kinds of rows: for every place its document, first start, anchor and
+    digest; and, once per task, for every different surrounding its anchor,
+    digest, number ``n`` and bytes ``part``.
+    """
 
     def cut(batches):
-        told = set()
+        parts: dict[tuple[int, int], list] = {}
         for batch in batches:
-            found = []
-            for k, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs"))):
+            found = [(np.empty(0, np.int64),) * 3]
+            digests: list[int] = []
+            for k, text in enumerate(batch.column("text")):
                 data = text.as_buffer()
-                first, last, anchor = (x.tolist() for x in (runs.values.field(n).to_numpy() for n in ("first", "last", "anchor")))
-                for f, end, a in zip(first, last, anchor):
-                    part = data.slice(f, end - f + length).to_pybytes()
-                    digest = hashlib.blake2b(part, digest_size=16).digest()
-                    found.append((k, f, a, digest, None if digest in told else part))
-                    told.add(digest)
-            if found:
-                k, *columns = zip(*found)
-                ids = [batch.column(c).take(pa.array(k)) for c in ("doc_id", "row_key")]
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([*ids, *(pa.array(c, t) for c, t in zip(columns, kinds))], names)
-
-    names = ["doc_id", "row_key", "first", "anchor", "digest", "part"]
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    texts = rows.join(wanted, _same_row()).select("doc_id", "row_key", "text", "runs")
-    return texts.mapInArrow(cut, f"doc_id {kind}, row_key long, first long, anchor long, digest binary, part binary")
+                for first, last, anchor in _text_runs(np.frombuffer(data, np.uint8), length):
+                    place = anchor & (FILTER_BITS - 1)
+                    some = bits[place >> 3] >> (place & 7) & 1 == 1
+                    first, last, anchor = first[some], last[some], anchor[some]
+                    for f, end, a in zip(first.tolist(), last.tolist(), anchor.tolist()):
+                        part = data.slice(f, end - f + length)
+                        digest = int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little", signed=True)
+                        parts.setdefault((a, digest), [0, part.to_pybytes])[0] += 1
+                        digests.append(digest)
+                    found.append((np.full(len(first), k), first, anchor))
+            k, first, anchor = map(np.concatenate, zip(*found))
+            ids = [batch.column(c).take(pa.array(k)) for c in ("doc_id", "row_key")]
+            yield _table(kinds, [*ids, first, anchor, digests, pa.nulls(len(k)), pa.nulls(len(k))])
+            if len(parts) > 50_000:
+                yield from told(parts)
+        yield from told(parts)
+
+    def told(parts: dict):
+        keys, values = list(parts), list(parts.values())
+        none = pa.nulls(len(keys))
+        yield _table(kinds, [none, none, none, [a for a, _ in keys], [d for _, d in keys], [n for n, _ in values], [part() for _, part in values]])
+        parts.clear()
+
+    kind = rows.schema["doc_id"].dataType
+    schema = f"doc_id {kind.simpleString()}, row_key long, first long, anchor long, digest long, n long, part binary"
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+    return spread(rows).mapInArrow(cut, schema)
+
+
+def _table(schema: pa.Schema, columns: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _same_row():
@@ -180,36 +214,39 @@ def _same_row():
 
 
 def _compared(parts: DataFrame, length: int) -> DataFrame:
-    """Compare the surroundings of each anchor: ``(digest, from, to)``, the starts of repeated strings."""
+    """Compare the surroundings of each anchor: ``(anchor, digest, from, to)``, the starts of repeated strings."""
+
+    schema = "anchor long, digest long, from long, to long"
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
 
-    def search(group: list[tuple]) -> pa.RecordBatch:
-        sizes = [len(part) for _, part, _ in group]
-        codes = np.frombuffer(b"".join(part + b"\0" for _, part, _ in group), np.uint8).astype(np.int64) + 1
+    def search(group: dict[tuple[int, int], list]) -> pa.RecordBatch:
+        sizes = [len(part) for part, _ in group.values()]
+        codes = np.frombuffer(b"".join(part + b"\0" for part, _ in group.values()), np.uint8).astype(np.int64) + 1
         ends = np.cumsum(np.array(sizes) + 1)
         codes[ends - 1] = 0
         marked = repeated_places(codes, length)
         found = []
-        for (digest, _, n), size, end in zip(group, sizes, ends.tolist()):
+        for (key, (_, n)), size, end in zip(group.items(), sizes, ends.tolist()):
             starts = size - length + 1
             own = marked[end - size - 1 : end - size - 1 + starts]
-            found += [(digest, a, b) for a, b in zip(*_spans(own if n == 1 else np.ones(starts, bool)))]
-        columns = zip(*found) if found else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()))], ["digest", "from", "to"])
+            found += [(*key, a, b) for a, b in zip(*_spans(own if n == 1 else np.ones(starts, bool)))]
+        return _table(kinds, list(zip(*found)) or [[]] * 4)
 
     def run(batches):
-        group, held, last = [], 0, None
+        group, held, last = {}, 0, None
         for batch in batches:
             for anchor, digest, part, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if held > BATCH and anchor != last:
                     yield search(group)
-                    group, held = [], 0
-                group.append((digest, part, n))
-                held, last = held + len(part), anchor
+                    group, held = {}, 0
+                own = group.setdefault((anchor, digest), [part, 0])
+                held, last = held + len(part) * (own[1] == 0), anchor
+                own[1] += n
         if group:
             yield search(group)
 
     grouped = parts.select("anchor", "digest", "part", "n").repartition("anchor").sortWithinPartitions("anchor")
-    return grouped.mapInArrow(run, "digest binary, from long, to long")
+    return grouped.mapInArrow(run, schema)
 
 
 def _counted(parts: DataFrame, length: int) -> DataFrame:
@@ -217,14 +254,15 @@ def _counted(parts: DataFrame, length: int) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            for digest, part, n in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, digest, part, n in zip(*(c.to_pylist() for c in batch.columns)):
                 keys = [hashlib.blake2b(part[k : k + length], digest_size=16).digest() for k in range(len(part) - length + 1)]
-                yield pa.RecordBatch.from_pydict({"digest": [digest] * len(keys), "from": range(len(keys)), "string": keys, "n": [n] * len(keys)})
+                yield _table(kinds, [[anchor] * len(keys), [digest] * len(keys), range(len(keys)), keys, [n] * len(keys)])
 
-    strings = parts.select("digest", "part", "n").mapInArrow(cut, "digest binary, from long, string binary, n long")
-    strings = cut_lineage(strings, "substrings")
+    schema = "anchor long, digest long, from long, string binary, n long"
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+    strings = cut_lineage(parts.select("anchor", "digest", "part", "n").mapInArrow(cut, schema), "substrings")
     repeated = strings.groupBy("string").agg(F.sum("n").alias("n")).filter("n > 1").select("string")
-    return strings.join(repeated, "string").select("digest", "from", F.col("from").alias("to"))
+    return strings.join(repeated, "string").select("anchor", "digest", "from", F.col("from").alias("to"))
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,34 +277,43 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc
 
     Equal strings contain the same anchor at the same place, so each anchor's
     surroundings are compared on their own, by a bounded search on their
-    Burrows-Wheeler transform.  Anchors that occur once drop out before any
-    text moves, and equal surroundings are compared once, with their number.
+    Burrows-Wheeler transform.  Anchors that occur once are left out; equal
+    surroundings are counted in each task and compared once, with their number.
+    Texts themselves move once, compressed, to meet the places to remove.
     """
     ship_package()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("row_key"), text.alias("text"))
-    runs = cut_lineage(_runs(rows, length), "substrings")
-    places = cut_lineage(_surroundings(rows, runs, length), "substrings")
-    parts = places.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.max("part").alias("part"))
-    parts = cut_lineage(parts, "substrings")
-    crowded = cut_lineage(parts.groupBy("anchor").count().filter(F.col("count") > SURROUNDINGS).select("anchor"), "substrings")
+    places = cut_lineage(_surroundings(rows, _repeated_anchors(rows, length), length), "substrings")
+    parts = places.filter("part is not null")
+    many = parts.groupBy("anchor").count().filter(F.col("count") > SURROUNDINGS).select("anchor")
+    different = parts.select("anchor", "digest").join(many, "anchor").distinct().groupBy("anchor").count()
+    crowded = cut_lineage(different.filter(F.col("count") > SURROUNDINGS).select("anchor"), "substrings")
     found = _compared(parts.join(crowded, "anchor", "left_anti"), length)
-    found = cut_lineage(found.unionByName(_counted(parts.join(crowded, "anchor", "left_semi"), length)), "substrings")
+    found = found.unionByName(_counted(parts.join(crowded, "anchor", "left_semi"), length))
+    found = cut_lineage(found, "substrings")
 
     spans = (
-        places.select("doc_id", "row_key", "first", "digest").join(found, "digest")
+        places.filter("part is null").select("doc_id", "row_key", "first", "anchor", "digest").join(found, ["anchor", "digest"])
         .groupBy(F.col("doc_id").alias("own_id"), F.col("row_key").alias("own_key"))
         .agg(F.collect_set(F.struct((F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))).alias("spans"))
     )
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([squeeze(t.as_buffer()) for t in texts], pa.binary())
+
     kind = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        done = []
-        for text, own in zip(texts, spans):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
+        done, unpack = [], zstandard.ZstdDecompressor().decompress
+        for packed_text, own in zip(texts, spans):
+            text = unpack(packed_text.as_buffer())
+            data = np.frombuffer(text, np.uint8)
             if not own.is_valid:
-                done.append({"n_removed": 0, "n_spans": 0, "kept": text.as_py()})
+                done.append({"n_removed": 0, "n_spans": 0, "kept": text})
                 continue
             edges = np.zeros(len(data) + 1, np.int32)
             np.add.at(edges, own.values.field("from").to_numpy(), 1)
@@ -275,5 +322,6 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc
             done.append({"n_removed": int(gone.sum()), "n_spans": len(_spans(gone)[0]), "kept": data[~gone].tobytes()})
         return pa.array(done, kind)
 
-    cleaned = rows.join(spans, _same_row(), "left").withColumn("clean", remove("text", "spans"))
-    return cleaned.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "clean.*")
+    moved = rows.select("doc_id", "row_key", F.octet_length("text").cast("long").alias("n_bytes"), packed("text").alias("text"))
+    cleaned = moved.join(spans, _same_row(), "left").withColumn("clean", remove("text", "spans"))
+    return cleaned.select("doc_id", "n_bytes", "clean.*")
