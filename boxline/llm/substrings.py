@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from boxline.util import cut_lineage, ship_package, spread
 
-#: Bytes of the anchors that bring equal strings together.
-ANCHOR = 64
+#: Bytes of the anchors that bring equal strings together; the next size serves where one has too many surroundings.
+ANCHORS = (64, 180)
 #: Bits of the filter of repeated anchors: 16 MB, sent to every executor.
 FILTER_BITS = 1 << 27
 #: Different surroundings of one anchor that one task compares; an anchor with more is split further.
@@ -27,33 +27,34 @@ BATCH = 400_000
 BLOCK = 1 << 22
 
 
-def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchor_runs(data: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give every string of ``length`` bytes an anchor inside it that its own bytes determine.
 
-    Of the ``ANCHOR``-byte strings inside, the anchor is the first with the
+    Of the strings of ``size`` bytes inside, the anchor is the first with the
     smallest hash.  Returns runs of neighbouring strings with one anchor: the
     first start, the last start, and the anchor's hash.
     """
-    span = length - ANCHOR + 1
+    span = length - size + 1
     n = len(data) - length + 1
     if n <= 0:
         return (np.empty(0, np.int64),) * 3
-    # A doubling product over the bytes: hashes of 1, 2, 4 ... ANCHOR bytes.
+    # A doubling product over the bytes: hashes of 1, 2, 4 ... bytes.
     h, width = data.astype(np.uint64) + np.uint64(1), 1
-    while width < ANCHOR:
-        h = h[:-width] * np.uint64(0x9E3779B97F4A7C15) + h[width:]
+    while width < size:
+        step = min(width, size - width)
+        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15) + h[step:]
         h ^= h >> np.uint64(29)
-        width *= 2
+        width += step
     h *= np.uint64(0xBF58476D1CE4E5B9)
     h ^= h >> np.uint64(32)
     # The place of the smallest hash in each span: place in the low bits, so that the first of equals wins.
     places = np.arange(len(h), dtype=np.uint64)
     low = (h & ~np.uint64(0xFFFFFF)) | places & np.uint64(0xFFFFFF)
-    size = 1
-    while size * 2 <= span:
-        low = np.minimum(low[:-size], low[size:])
-        size *= 2
-    low = np.minimum(low[: n], low[span - size : span - size + n])
+    width = 1
+    while width * 2 <= span:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    low = np.minimum(low[:n], low[span - width : span - width + n])
     anchor = (low & np.uint64(0xFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     return first, np.append(first[1:], n) - 1, h[anchor[first]].view(np.int64)
@@ -131,14 +132,14 @@ def _spans(marked: np.ndarray) -> tuple[list[int], list[int]]:
     return np.flatnonzero(edges == 1).tolist(), (np.flatnonzero(edges == -1) - 1).tolist()
 
 
-def _text_runs(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _text_runs(data: np.ndarray, length: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``anchor_runs`` of a whole text, block by block."""
     for at in range(0, max(len(data) - length + 1, 0), BLOCK):
-        first, last, anchor = anchor_runs(data[at : at + BLOCK + length - 1], length)
+        first, last, anchor = anchor_runs(data[at : at + BLOCK + length - 1], length, size)
         yield first + at, last + at, anchor
 
 
-def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
+def _repeated_anchors(rows: DataFrame, length: int, size: int) -> np.ndarray:
     """A bit per anchor hash, set if texts have that anchor more than once.
 
     The filter has ``FILTER_BITS`` bits however large the corpus is.  An anchor
@@ -147,11 +148,16 @@ def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
 
     def find(batches):
         for batch in batches:
-            own = [anchor for text in batch.column(0) for *_, anchor in _text_runs(np.frombuffer(text.as_buffer(), np.uint8), length)]
-            anchors, n = np.unique(np.concatenate(own or [np.empty(0, np.int64)]), return_counts=True)
+            own, times = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for text, n in zip(*batch.columns):
+                for *_, anchor in _text_runs(np.frombuffer(text.as_buffer(), np.uint8), length, size):
+                    own.append(anchor)
+                    times.append(np.full(len(anchor), n.as_py()))
+            anchors, place = np.unique(np.concatenate(own), return_inverse=True)
+            n = np.bincount(place, np.concatenate(times), len(anchors)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(n)], ["anchor", "n"])
 
-    anchors = spread(rows.select("text")).mapInArrow(find, "anchor long, n long")
+    anchors = spread(rows.select("text", "n")).mapInArrow(find, "anchor long, n long")
     repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
     place = repeated.select((F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("place"))
     blocks = place.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
@@ -161,7 +167,7 @@ def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
     return bits
 
 
-def _surroundings(rows: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
+def _surroundings(rows: DataFrame, bits: np.ndarray, length: int, size: int) -> DataFrame:
     """The bytes around anchors that pass the filter.
 
     Two kinds of rows: for every place its document, first start, anchor and
@@ -174,16 +180,16 @@ def _surroundings(rows: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
         for batch in batches:
             found = [(np.empty(0, np.int64),) * 3]
             digests: list[int] = []
-            for k, text in enumerate(batch.column("text")):
+            for k, (text, n) in enumerate(zip(batch.column("text"), batch.column("n").to_pylist())):
                 data = text.as_buffer()
-                for first, last, anchor in _text_runs(np.frombuffer(data, np.uint8), length):
+                for first, last, anchor in _text_runs(np.frombuffer(data, np.uint8), length, size):
                     place = anchor & (FILTER_BITS - 1)
                     some = bits[place >> 3] >> (place & 7) & 1 == 1
                     first, last, anchor = first[some], last[some], anchor[some]
                     for f, end, a in zip(first.tolist(), last.tolist(), anchor.tolist()):
                         part = data.slice(f, end - f + length)
                         digest = int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little", signed=True)
-                        parts.setdefault((a, digest), [0, part.to_pybytes])[0] += 1
+                        parts.setdefault((a, digest), [0, part.to_pybytes])[0] += n
                         digests.append(digest)
                     found.append((np.full(len(first), k), first, anchor))
             k, first, anchor = map(np.concatenate, zip(*found))
@@ -249,20 +255,32 @@ def _compared(parts: DataFrame, length: int) -> DataFrame:
     return grouped.mapInArrow(run, schema)
 
 
-def _counted(parts: DataFrame, length: int) -> DataFrame:
-    """The same result for anchors with very many surroundings, by counting each string of theirs."""
-
-    def cut(batches):
-        for batch in batches:
-            for anchor, digest, part, n in zip(*(c.to_pylist() for c in batch.columns)):
-                keys = [hashlib.blake2b(part[k : k + length], digest_size=16).digest() for k in range(len(part) - length + 1)]
-                yield _table(kinds, [[anchor] * len(keys), [digest] * len(keys), range(len(keys)), keys, [n] * len(keys)])
+def repeated_spans(rows: DataFrame, length: int, anchors: tuple[int, ...] = ANCHORS) -> DataFrame:
+    """Where strings start that occur more than once in ``rows (doc_id, row_key, n, text)``.
 
-    schema = "anchor long, digest long, from long, string binary, n long"
-    kinds = to_arrow_schema(StructType.fromDDL(schema))
-    strings = cut_lineage(parts.select("anchor", "digest", "part", "n").mapInArrow(cut, schema), "substrings")
-    repeated = strings.groupBy("string").agg(F.sum("n").alias("n")).filter("n > 1").select("string")
-    return strings.join(repeated, "string").select("anchor", "digest", "from", F.col("from").alias("to"))
+    Returns ``(doc_id, row_key, from, to)``, first and last starts; a row
+    counts ``n`` times.  Where many texts share an anchor but little around it,
+    its surroundings become texts of their own and are told apart by longer
+    anchors, at last by whole strings, so that no anchor gathers too many.
+    """
+    size, *longer = anchors
+    places = cut_lineage(_surroundings(rows, _repeated_anchors(rows, length, size), length, size), "substrings")
+    parts = places.filter("part is not null")
+    found = parts
+    if size < length:
+        many = parts.groupBy("anchor").count().filter(F.col("count") > SURROUNDINGS).select("anchor")
+        different = parts.select("anchor", "digest").join(many, "anchor").distinct().groupBy("anchor").count()
+        crowded = cut_lineage(different.filter(F.col("count") > SURROUNDINGS).select("anchor"), "substrings")
+        found = parts.join(crowded, "anchor", "left_anti")
+    found = _compared(found, length)
+    if size < length and not crowded.isEmpty():
+        inner = parts.join(crowded, "anchor").groupBy(F.col("anchor").alias("doc_id"), F.col("digest").alias("row_key"))
+        inner = cut_lineage(inner.agg(F.sum("n").alias("n"), F.first("part").alias("text")), "substrings")
+        inner = repeated_spans(inner, length, tuple(longer) or (length,))
+        found = found.unionByName(inner.withColumnsRenamed({"doc_id": "anchor", "row_key": "digest"}))
+    found = cut_lineage(found, "substrings").withColumnsRenamed({"from": "low", "to": "high"})
+    own = places.filter("part is null").select("doc_id", "row_key", "first", "anchor", "digest").join(found, ["anchor", "digest"])
+    return own.select("doc_id", "row_key", (F.col("first") + F.col("low")).alias("from"), (F.col("first") + F.col("high")).alias("to"))
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -284,19 +302,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc
     ship_package()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("row_key"), text.alias("text"))
-    places = cut_lineage(_surroundings(rows, _repeated_anchors(rows, length), length), "substrings")
-    parts = places.filter("part is not null")
-    many = parts.groupBy("anchor").count().filter(F.col("count") > SURROUNDINGS).select("anchor")
-    different = parts.select("anchor", "digest").join(many, "anchor").distinct().groupBy("anchor").count()
-    crowded = cut_lineage(different.filter(F.col("count") > SURROUNDINGS).select("anchor"), "substrings")
-    found = _compared(parts.join(crowded, "anchor", "left_anti"), length)
-    found = found.unionByName(_counted(parts.join(crowded, "anchor", "left_semi"), length))
-    found = cut_lineage(found, "substrings")
-
     spans = (
-        places.filter("part is null").select("doc_id", "row_key", "first", "anchor", "digest").join(found, ["anchor", "digest"])
+        repeated_spans(rows.withColumn("n", F.lit(1).cast("long")), length)
         .groupBy(F.col("doc_id").alias("own_id"), F.col("row_key").alias("own_key"))
-        .agg(F.collect_set(F.struct((F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))).alias("spans"))
+        .agg(F.collect_set(F.struct("from", "to")).alias("spans"))
     )
 
     @F.arrow_udf("binary")
