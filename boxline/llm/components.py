@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == state:
             break
         state = after
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = links.select("b", "b").distinct()
+    return links.union(roots).toDF("node", "component")
 
 
 def _signature(links: DataFrame) -> tuple:

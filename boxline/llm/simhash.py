@@ -100,7 +100,9 @@ def linked_fingerprints(bits: DataFrame, max_distance: int) -> DataFrame:
             found = []
             for own, other in zip(batch.column(0), batch.column(1)):
                 a, b = own.values.to_numpy(), other.values.to_numpy()
-                i, j = np.nonzero(np.bitwise_count(a[:, None] ^ b[None, :]) <= max_distance)
+                # Unsigned: numpy counts the bits of a negative number's absolute value.
+                differing = np.bitwise_count(a.view(np.uint64)[:, None] ^ b.view(np.uint64)[None, :])
+                i, j = np.nonzero(differing <= max_distance)
                 differ = a[i] != b[j]
                 if differ.any():
                     found.append(spanning_links(a[i[differ]], b[j[differ]]))
