@@ -9,8 +9,9 @@
   top-level member named exactly ``coscoCntrRecordList``, whatever its
   value (null and empty lists count).
 
-A lookup that failed (``error`` set) is never usable.  Bodies are parsed
-with Spark's variant parser; unparsable text simply fails the test.
+A lookup that failed (``error`` set) is never usable, and neither is a body
+that is not one complete JSON object: single-quoted or cut text, raw control
+characters in strings, or anything after the object.
 """
 
 from __future__ import annotations
@@ -33,22 +34,31 @@ def maersk_usable(status: Column) -> Column:
     return status.between(200, 299)
 
 
+def json_members(body: Column) -> Column:
+    """The top-level members of a body that is one complete JSON object, else null.
+
+    The body is read as the first of two elements.  The second, named by the
+    body's own digest, is only reached when nothing is missing or left over;
+    repeated members are accepted.
+    """
+    end = F.sha2(body, 256)
+    options = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',{"'), end, F.lit('":"end"}]')), "array<map<string,string>>", options)
+    whole = (F.size(both) == 2) & (F.try_element_at(F.get(both, F.lit(1)), end) == F.lit("end"))
+    return F.when(whole, F.get(both, F.lit(0)))
+
+
 def cosco_usable(body: Column) -> Column:
     v = F.try_parse_json(body)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return is_object & _is_json_string(v, "$.code", "200") & _is_json_string(v, "$.data.content.notFound", "")
+    return (
+        _is_json_string(v, "$.code", "200")
+        & _is_json_string(v, "$.data.content.notFound", "")
+        & json_members(body).isNotNull()
+    )
 
 
 def cmacgm_usable(body: Column) -> Column:
-    v = F.try_parse_json(body)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    present = F.try_variant_get(v, f"$.{CMACGM_MEMBER}", "variant").isNotNull()
-    # A body with a repeated member fails the variant parser; fall back to
-    # the top-level member names Spark's JSON reader sees.
-    repeated = v.isNull() & F.coalesce(
-        F.array_contains(F.json_object_keys(body), F.lit(CMACGM_MEMBER)), F.lit(False)
-    )
-    return (is_object & present) | repeated
+    return F.map_contains_key(json_members(body), F.lit(CMACGM_MEMBER))
 
 
 def usable(carrier: Column, status: Column, body: Column, error: Column) -> Column:

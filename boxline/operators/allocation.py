@@ -22,8 +22,8 @@ It splits exactly in two ways, and Spark runs the pieces in parallel:
 
 Events are partitioned by (market, side) and sorted (stored entries first,
 then by seq); an Arrow function (``mapInArrow``) streams through them,
-holding only the current book as NumPy arrays with each entry's rank in id
-order, and answers each probe with one vectorised scan.  A book with more
+holding only the current book in id order, and answers each probe from block
+summaries and the few blocks that could serve it.  A book with more
 distinct ids than ``MAX_BOOK_ENTRIES`` is replayed in id ranges (see
 ``replay``).  The replay's output is written to the checkpoint folder once
 and every report reads it from there.
@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxline.operators import requests as rq
-from boxline.util import cut_lineage, ship_package
+from boxline.util import cut_lineage, ship_package, utc_day
 
 STORED, POST, PROBE = 0, 1, 2
 SIDES = ("Supply", "Demand")
@@ -75,57 +75,94 @@ _ARROW_OUT = pa.schema(
 
 
 class _Book:
-    """One (market, side) book: growable NumPy arrays plus each entry's rank in id order."""
-
-    def __init__(self, capacity: int = 1024):
-        self.n = 0
-        self.ids: list[str] = []
-        self.sorted_ids: list[str] = []
-        self.slot_of: dict[str, int] = {}
-        self._alloc(capacity)
-
-    def _alloc(self, cap: int) -> None:
-        def grow(old, dtype, fill=0):
-            new = np.full(cap, fill, dtype=dtype)
-            if old is not None:
-                new[: self.n] = old[: self.n]
-            return new
-
-        self.frm = grow(getattr(self, "frm", None), np.int64)
-        self.to = grow(getattr(self, "to", None), np.int64)
-        self.teu = grow(getattr(self, "teu", None), np.int64)
-        self.rank = grow(getattr(self, "rank", None), np.int64)
-        self.ver = grow(getattr(self, "ver", None), np.int64)
-        self.ver_null = grow(getattr(self, "ver_null", None), bool, True)
-        self.stored = grow(getattr(self, "stored", None), bool)
-        self.cap = cap
-
-    def put(self, id_: str, frm: int, to: int, teu: int, ver: int, ver_null: bool, stored: bool) -> None:
-        s = self.slot_of.get(id_)
-        if s is None:
-            if self.n == self.cap:
-                self._alloc(self.cap * 2)
-            s = self.n
-            pos = bisect.bisect_left(self.sorted_ids, id_)
-            self.sorted_ids.insert(pos, id_)
-            live = self.rank[: self.n]
-            live[live >= pos] += 1
-            self.rank[s] = pos
-            self.slot_of[id_] = s
-            self.ids.append(id_)
-            self.n += 1
-        self.frm[s], self.to[s], self.teu[s] = frm, to, teu
-        self.ver[s], self.ver_null[s], self.stored[s] = ver, ver_null, stored
-
-    def take(self, frm: int, to: int, teu: int) -> int:
-        """Deduct ``teu`` from the eligible entry with the smallest id; -1 if none."""
-        n = self.n
-        mask = (self.teu[:n] >= teu) & (self.frm[:n] <= frm) & (self.to[:n] >= to)
-        if not mask.any():
-            return -1
-        s = int(np.where(mask, self.rank[:n], np.iinfo(np.int64).max).argmin())
-        self.teu[s] -= teu
-        return s
+    """One (market, side) book, in id order, cut into blocks of up to ``WIDTH`` entries.
+
+    Every block has a summary (largest TEU, earliest start, latest end).  A
+    probe compares the summaries, then looks into the blocks that could serve
+    it, lowest ids first; a post shifts the entries of one block.  Both costs
+    hardly grow with the book.
+    """
+
+    WIDTH = 64
+
+    def __init__(self):
+        self.firsts: list[str] = []  # the smallest id of each block, in order
+        self.rows = np.empty(0, np.int64)  # where each block is kept
+        self.top, self.low, self.high = (np.empty(0, np.int64) for _ in range(3))
+        self.ids: list[list[str]] = []
+        self.cells = np.zeros((5, 16, self.WIDTH), np.int64)  # teu, from, to, version, stored
+        self.cells[0] = -1  # an unused place serves no request
+
+    def _summarise(self, k: int) -> None:
+        row = self.rows[k]
+        n = len(self.ids[row])
+        self.top[k] = self.cells[0, row, :n].max()
+        self.low[k] = self.cells[1, row, :n].min()
+        self.high[k] = self.cells[2, row, :n].max()
+
+    def _open(self, k: int, ids: list[str]) -> int:
+        """Start the ``k``-th block; returns where it is kept."""
+        row = len(self.ids)
+        if row == self.cells.shape[1]:
+            grown = np.zeros_like(self.cells)
+            grown[0] = -1
+            self.cells = np.concatenate([self.cells, grown], axis=1)
+        self.ids.append(ids)
+        self.firsts.insert(k, ids[0])
+        self.rows = np.insert(self.rows, k, row)
+        self.top, self.low, self.high = (np.insert(x, k, 0) for x in (self.top, self.low, self.high))
+        return row
+
+    def put(self, id_: str, entry: tuple[int, int, int, int, int]) -> None:
+        """Store ``(teu, from, to, version, stored)`` under an id, replacing what is there."""
+        k = max(bisect.bisect_right(self.firsts, id_) - 1, 0)
+        if not self.firsts:
+            self.cells[:, self._open(0, [id_]), 0] = entry
+            return self._summarise(0)
+        ids, row = self.ids[self.rows[k]], self.rows[k]
+        at = bisect.bisect_left(ids, id_)
+        if at == len(ids) or ids[at] != id_:
+            if len(ids) == self.WIDTH:
+                half = self.WIDTH // 2
+                upper = self._open(k + 1, ids[half:])
+                self.cells[:, upper, : self.WIDTH - half] = self.cells[:, row, half:]
+                self.cells[0, row, half:] = -1
+                del ids[half:]
+                self._summarise(k)
+                self._summarise(k + 1)
+                return self.put(id_, entry)
+            self.cells[:, row, at + 1 : len(ids) + 1] = self.cells[:, row, at : len(ids)].copy()
+            ids.insert(at, id_)
+            self.firsts[k] = ids[0]
+        self.cells[:, row, at] = entry
+        self._summarise(k)
+
+    def take(self, frm: int, to: int, teu: int) -> tuple[str, int, int, int] | None:
+        """Deduct ``teu`` from the eligible entry with the smallest id.
+
+        Returns its id, remaining TEU, version and whether it was stored.
+        """
+        blocks = np.flatnonzero((self.top >= teu) & (self.low <= frm) & (self.high >= to))
+        at, size = 0, 4
+        while at < len(blocks):
+            some = self.rows[blocks[at : at + size]]
+            fits = (self.cells[0, some] >= teu) & (self.cells[1, some] <= frm) & (self.cells[2, some] >= to)
+            place = int(fits.argmax())
+            block, slot = divmod(place, self.WIDTH)
+            if fits[block, slot]:
+                k, row = blocks[at + block], some[block]
+                self.cells[0, row, slot] -= teu
+                self.top[k] = self.cells[0, row].max()
+                left, _, _, version, stored = self.cells[:, row, slot].tolist()
+                return self.ids[row][slot], left, version, stored
+            at, size = at + size, size * 4
+        return None
+
+    def entries(self):
+        """``(id, teu, version, stored)`` of every entry, in id order."""
+        for row in self.rows.tolist():
+            teu, _, _, version, stored = self.cells[:, row, : len(self.ids[row])].tolist()
+            yield from zip(self.ids[row], teu, version, stored)
 
 
 def _ints(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -135,6 +172,16 @@ def _ints(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
     return values, nulls
 
 
+#: Rows of a finished book that leave a task together.
+OUT_ROWS = 50_000
+#: Marks an entry whose version is unknown.
+NO_VERSION = np.iinfo(np.int64).min
+
+
+def _version(version: int) -> int | None:
+    return None if version == NO_VERSION else version
+
+
 class _Out:
     """Output rows of the replay, flushed as Arrow record batches."""
 
@@ -152,10 +199,12 @@ class _Out:
         c["version"].append(ver)
         c["from_book"].append(from_book)
 
-    def entries(self, market, side, book: _Book) -> None:
-        for s in range(book.n):
-            ver = None if book.ver_null[s] else int(book.ver[s])
-            self.add(market, side, "entry", None, book.ids[s], int(book.teu[s]), ver, bool(book.stored[s]))
+    def entries(self, market, side, book: _Book):
+        """Add a finished book; yields a batch whenever enough rows have gathered."""
+        for id_, teu, version, stored in book.entries():
+            self.add(market, side, "entry", None, id_, teu, _version(version), bool(stored))
+            if len(self.cols["id"]) >= OUT_ROWS:
+                yield self.flush()
 
     def flush(self) -> pa.RecordBatch:
         batch = pa.RecordBatch.from_pydict(self.cols, schema=_ARROW_OUT)
@@ -188,20 +237,21 @@ def replay_sorted(batches):
             k = (markets[i], sides[i])
             if k != key:
                 if book is not None:
-                    out.entries(key[0], key[1], book)
+                    yield from out.entries(key[0], key[1], book)
                 key, book = k, _Book()
             if kind[i] != PROBE:
-                book.put(ids[i], frm[i], to[i], teu[i], ver[i], bool(ver_null[i]), kind[i] == STORED)
+                version = NO_VERSION if ver_null[i] else ver[i]
+                book.put(ids[i], (teu[i], frm[i], to[i], version, kind[i] == STORED))
                 continue
-            s = book.take(frm[i], to[i], teu[i])
-            if s < 0:
+            taken = book.take(frm[i], to[i], teu[i])
+            if taken is None:
                 out.add(k[0], k[1], "probe", int(seq[i]), None, None, None, None)
             else:
-                v = None if book.ver_null[s] else int(book.ver[s])
-                out.add(k[0], k[1], "probe", int(seq[i]), book.ids[s], int(book.teu[s]), v, bool(book.stored[s]))
+                id_, left, version, stored = taken
+                out.add(k[0], k[1], "probe", int(seq[i]), id_, left, _version(version), bool(stored))
         yield out.flush()
     if book is not None:
-        out.entries(key[0], key[1], book)
+        yield from out.entries(key[0], key[1], book)
     yield out.flush()
 
 
@@ -415,6 +465,58 @@ class LedgerRun:
         )
         return posts.unionByName(draws)
 
+    def book_turnover(self, invocations: DataFrame) -> DataFrame:
+        """Posts, reposts, matches and TEU drawn per market and ISO week of submission.
+
+        A repost's key was in the book already: it is stored in the starting
+        book or an earlier post has it.
+        """
+        first = self.posts.groupBy(*rq.BOOK_KEY).agg(F.min("seq").alias("_first"))
+        if self.initial is not None:
+            stored = self.initial.select(*rq.BOOK_KEY, F.lit(True).alias("_stored"))
+            first = first.join(stored, rq.BOOK_KEY, "left")
+        else:
+            first = first.withColumn("_stored", F.lit(None).cast("boolean"))
+        fresh = first.where(F.col("_stored").isNull()).select(F.col("_first").alias("seq"), F.lit(1).alias("_fresh"))
+        day = utc_day(F.col("submitted_at"))
+        monday = F.date_sub(day, F.weekday(day))
+        posts = (
+            self.posts.select("seq", "market", "teu")
+            .join(invocations.select("seq", monday.alias("week")), "seq")
+            .join(self.probes.select("seq", "matched_id"), "seq")
+            .join(fresh, "seq", "left")
+        )
+        matched = F.col("matched_id").isNotNull()
+        return posts.groupBy("market", "week").agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count(F.when(F.col("_fresh").isNull(), 1)).alias("reposts"),
+            F.count(F.when(matched, 1)).alias("matches"),
+            F.sum(F.when(matched, F.col("teu")).otherwise(0)).cast("bigint").alias("drawn_teu"),
+        )
+
+    def double_served_demand(self) -> DataFrame:
+        """Demands matched when posted and drawn on again by later supplies.
+
+        ``version`` of a match is the seq of the post that set the entry it
+        drew on, so the later supplies of a demand post are the matches that
+        carry its seq.
+        """
+        supply = self.posts.where((F.col("type") == F.lit("Supply")) & (F.col("teu") > 0)).select("seq", "teu")
+        later = (
+            self.probes.where((F.col("matched_type") == F.lit("Demand")) & ~F.col("from_book"))
+            .select("seq", "version").join(supply, "seq").groupBy(F.col("version").alias("seq"))
+            .agg(
+                F.count(F.lit(1)).alias("later_supplies"),
+                F.sum("teu").cast("bigint").alias("excess_teu"),
+                F.min("seq").alias("first_later_seq"),
+            )
+        )
+        served = self.probes.where(F.col("matched_id").isNotNull()).select("seq", "matched_id")
+        demand = self.posts.where(F.col("type") == F.lit("Demand")).select("seq", "market", "id", "teu")
+        return demand.join(served, "seq").join(later, "seq").select(
+            "seq", "market", "id", "teu", "matched_id", "later_supplies", "excess_teu", "first_later_seq"
+        )
+
     def supply_utilisation(self, book: DataFrame | None = None) -> DataFrame:
         book = book if book is not None else self.book()
         sup = book.where(F.col("type") == F.lit("Supply"))

@@ -7,23 +7,22 @@ passes, so the job enumerates six-digit serials, computes the one check digit
 that fits each, and keeps ``1 <= serial * 10 + digit < boundary``.  That is
 ten times fewer rows than generate-then-filter and needs no string parsing.
 
-Both jobs start from ``spark.range`` (split over many tasks) and expand each
-row by the chosen prefixes with ``explode`` over a literal array, so there is
-no join and no shuffle.  The prefix list comes from the small carriers
-dimension, whose size is checked before it is inlined.
+Both jobs count numbers out range by range (spread over many tasks) for each
+prefix with ``explode``: the carriers rows never leave Spark, however many
+there are, and there is no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxline.functions import iso6346
 
 MAX_BOUNDARY = 10_000_000
 DEFAULT_BOUNDARY = 200
-# Upper bound on carriers rows inlined into the plan as a literal array.
-MAX_PREFIX_ROWS = 10_000
+#: Numbers of one prefix that are counted out together.
+RANGE = 100_000
 
 
 def _check_boundary(boundary: int) -> None:
@@ -33,72 +32,44 @@ def _check_boundary(boundary: int) -> None:
         )
 
 
-def chosen_prefixes(
-    carriers: DataFrame, carrier_codes: list[str] | None
-) -> list[tuple[str, str, int]]:
-    """The (carrier, prefix, prefix_pos) rows of the chosen carriers.
-
-    Carrier codes compare exactly.  The dimension is fetched only after its
-    size is checked, since it is inlined into the plan.
-    """
+def _chosen(carriers: DataFrame, carrier_codes: list[str] | None) -> DataFrame:
+    """The (carrier, prefix, prefix_pos) rows of the chosen carriers; codes compare exactly."""
     rows = carriers.select("carrier", "prefix", "prefix_pos")
-    if carrier_codes is not None:
-        rows = rows.where(F.col("carrier").isin(list(carrier_codes)))
-    fetched = rows.limit(MAX_PREFIX_ROWS + 1).collect()
-    if len(fetched) > MAX_PREFIX_ROWS:
-        raise ValueError(
-            f"more than {MAX_PREFIX_ROWS} carrier prefixes; choose fewer carriers"
-        )
-    return [(r.carrier, r.prefix, r.prefix_pos) for r in fetched]
-
-
-def _prefix_array(prefixes: list[tuple[str, str, int]]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(c).cast("string").alias("carrier"),
-                F.lit(p).cast("string").alias("prefix"),
-                F.lit(pos).cast("int").alias("prefix_pos"),
-                F.lit(iso6346.prefix_weight(p)).cast("bigint").alias("weight"),
-            )
-            for c, p, pos in prefixes
-        ]
-    )
+    return rows if carrier_codes is None else rows.where(F.col("carrier").isin(list(carrier_codes)))
 
 
 def _format_number(prefix: Column, n: Column) -> Column:
     return F.concat(prefix, F.lpad(n.cast("string"), 7, "0"))
 
 
-def _expand(spark: SparkSession, start: int, end: int, prefixes) -> DataFrame:
-    base = spark.range(start, end).withColumnRenamed("id", "n")
-    return base.select("n", F.explode(_prefix_array(prefixes)).alias("p")).select(
-        "p.carrier", "p.prefix", "p.prefix_pos", "p.weight", "n"
-    )
+def _expand(prefixes: DataFrame, start: int, end: int) -> DataFrame:
+    """Each row of ``prefixes`` with every ``n`` from ``start`` up to, not including, ``end``.
+
+    A prefix is first given its ranges of numbers, which are spread over the
+    cluster before they are counted out.
+    """
+    if end <= start:
+        return prefixes.select("*", F.lit(start).cast("bigint").alias("n")).limit(0)
+    first = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(end - 1).cast("bigint"), F.lit(RANGE).cast("bigint")))
+    ranges = prefixes.withColumn("_from", first)
+    if end - start > RANGE:
+        ranges = ranges.repartition("prefix", "_from")
+    last = F.least(F.col("_from") + RANGE - 1, F.lit(end - 1))
+    return ranges.withColumn("n", F.explode(F.sequence("_from", last))).drop("_from")
 
 
 def container_candidates(
-    spark: SparkSession,
     carriers: DataFrame,
     boundary: int = DEFAULT_BOUNDARY,
     carrier_codes: list[str] | None = None,
 ) -> DataFrame:
     """Every candidate number ``prefix + %07d(n)`` for ``1 <= n < boundary``."""
     _check_boundary(boundary)
-    prefixes = chosen_prefixes(carriers, carrier_codes)
-    cols = ["carrier", "prefix", "prefix_pos", "n", "container_number"]
-    if not prefixes or boundary <= 1:
-        return spark.createDataFrame(
-            [], "carrier string, prefix string, prefix_pos int, n bigint, container_number string"
-        )
-    out = _expand(spark, 1, boundary, prefixes).drop("weight")
-    return out.withColumn(
-        "container_number", _format_number(F.col("prefix"), F.col("n"))
-    ).select(*cols)
+    out = _expand(_chosen(carriers, carrier_codes), 1, boundary)
+    return out.withColumn("container_number", _format_number(F.col("prefix"), F.col("n")))
 
 
 def generate_containers(
-    spark: SparkSession,
     carriers: DataFrame,
     boundary: int = DEFAULT_BOUNDARY,
     carrier_codes: list[str] | None = None,
@@ -110,41 +81,21 @@ def generate_containers(
     the valid ones; the result is the same either way.
     """
     _check_boundary(boundary)
-    prefixes = chosen_prefixes(carriers, carrier_codes)
-    schema = "carrier string, prefix string, prefix_pos int, n bigint, container_number string"
+    prefixes = _chosen(carriers, carrier_codes)
     cols = ["carrier", "prefix", "prefix_pos", "n", "container_number"]
-    if not prefixes or boundary <= 1:
-        return spark.createDataFrame([], schema)
-    four = [p for p in prefixes if len(p[1]) == 4]
-    other = [p for p in prefixes if len(p[1]) != 4]
-    parts = []
-    if four:
-        serials = (boundary - 1) // 10 + 1
-        s = _expand(spark, 0, serials, four).withColumnRenamed("n", "serial")
-        # The prefix's weighted sum (positions 0-3) is known per prefix; add
-        # the six serial digits (positions 4-9), whose values are the digits.
-        total = F.col("weight")
-        for j in range(6):
-            digit = F.expr(f"serial div {10 ** (5 - j)}") % 10
-            total = total + digit * F.lit(iso6346.WEIGHTS[4 + j])
-        n = F.col("serial") * 10 + iso6346.check_value(total)
-        s = s.select("carrier", "prefix", "prefix_pos", "serial", n.alias("n"))
-        # A negative check value (a prefix of unknown characters) fits no digit.
-        s = s.where((F.col("n") >= F.col("serial") * 10) & (F.col("n") >= 1) & (F.col("n") < boundary))
-        parts.append(
-            s.select(
-                "carrier", "prefix", "prefix_pos", "n",
-                _format_number(F.col("prefix"), F.col("n")).alias("container_number"),
-            )
-        )
-    if other:
-        cand = _expand(spark, 1, boundary, other).drop("weight").withColumn(
-            "container_number", _format_number(F.col("prefix"), F.col("n"))
-        )
-        parts.append(
-            cand.where(iso6346.is_valid(F.col("container_number"))).select(*cols)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    four = prefixes.where(F.length("prefix") == 4).withColumn("weight", iso6346.weighted_sum(F.col("prefix"), 0, 4))
+    serials = (boundary - 1) // 10 + 1 if boundary > 1 else 0
+    s = _expand(four, 0, serials).withColumnRenamed("n", "serial")
+    # The prefix's weighted sum (positions 0-3) is known per prefix; add the
+    # six serial digits (positions 4-9), whose values are the digits.
+    total = F.col("weight")
+    for j in range(6):
+        digit = F.expr(f"serial div {10 ** (5 - j)}") % 10
+        total = total + digit * F.lit(iso6346.WEIGHTS[4 + j])
+    s = s.withColumn("n", F.col("serial") * 10 + iso6346.check_value(total))
+    # A negative check value (a prefix of unknown characters) fits no digit.
+    s = s.where((F.col("n") >= F.col("serial") * 10) & (F.col("n") >= 1) & (F.col("n") < boundary))
+    computed = s.withColumn("container_number", _format_number(F.col("prefix"), F.col("n"))).select(*cols)
+    other = _expand(prefixes.where(F.length("prefix") != 4), 1, boundary)
+    tried = other.withColumn("container_number", _format_number(F.col("prefix"), F.col("n")))
+    return computed.unionByName(tried.where(iso6346.is_valid(F.col("container_number"))).select(*cols))

@@ -171,6 +171,30 @@ def quarantine_reason(value: Column) -> Column:
     )
 
 
+def recover_containers(records: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Container numbers of quarantined records whose value is only badly written.
+
+    Full-width characters become ASCII, letters capitals, and white space and
+    hyphens go; then a known prefix followed by seven digits is looked for
+    anywhere.  The number counts when its check digit is right and no other
+    number is found; nothing is guessed.
+    """
+    wide = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+    ascii_ = "".join(chr(c) for c in range(0x21, 0x7F))
+    capitals = str.maketrans("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    plain = F.translate(F.translate("value", wide + lower, ascii_.translate(capitals) + lower.upper()), " \t\r\n-", "")
+    bad = records.select(*POSITION, "value", quarantine_reason(F.col("value")).alias("reason")).where(F.col("reason").isNotNull())
+    # Numbers may overlap in the text, so every place is tried.
+    found = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"(?=([A-Z]{4}[0-9]{7}))"), 1))
+    tried = bad.select(*POSITION, F.explode(found).alias("_number")).where(iso6346.is_valid(F.col("_number")))
+    known = with_prefix_carrier(tried, "_number", carriers).where(F.col("_carrier").isNotNull())
+    one = known.groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("_n"), F.first("_number").alias("container_number"), F.first("_carrier").alias("carrier")
+    ).where(F.col("_n") == 1)
+    return bad.join(one, POSITION, "left").select(*POSITION, "value", "reason", "container_number", "carrier")
+
+
 def running_max_before(
     df: DataFrame, group_cols: list[str], order_col: str, value_col: str, buckets: int = 64
 ) -> DataFrame:

@@ -14,14 +14,17 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxline.functions import iso6346
-from boxline.functions.responses import usable
+from boxline.functions.responses import CMACGM_MEMBER, usable
 from boxline.operators import feed as fd
-from boxline.util import ship_package
+from boxline.util import ship_package, utc_day
+
+#: 9999-12-31 23:59:59 UTC, the last time an event may carry.
+LAST_SECOND = 253_402_300_799
 
 DOC_COLS = ["response_id", "container_number", "fetched_at", "document"]
 
@@ -89,24 +92,80 @@ def latest_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def utc_day(ts) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+def container_events(documents: DataFrame) -> DataFrame:
+    """One history of container events from the carriers' differently shaped documents.
+
+    One row per distinct event with the number of lookups that reported it and
+    the earliest of them.  Elements that lack a time, a type or a location, or
+    hold another JSON type there, give no event.
+    """
+    body = F.try_parse_json("document")
+    many = lambda v, path: F.try_variant_get(v, path, "array<variant>")
+    nothing = F.array().cast("array<variant>")
+    boxes = F.coalesce(many(body, "$.data.content.containers"), nothing)
+    cosco = F.flatten(F.transform(boxes, lambda b: F.coalesce(many(b, "$.history"), nothing)))
+    is_cma = F.col("carrier") == F.lit("cmacgm")
+    elements = (
+        F.when(F.col("carrier") == F.lit("maersk"), many(body, "$.events"))
+        .when(F.col("carrier") == F.lit("cosco"), cosco)
+        .when(is_cma, many(body, f"$.{CMACGM_MEMBER}"))
+    )
+    events = documents.select("carrier", "container_number", "response_id", "fetched_at", F.explode(elements).alias("e"))
+
+    def member(name: str, kind: str, json_type: str) -> F.Column:
+        value = F.try_variant_get("e", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == F.lit(json_type), F.try_variant_get("e", f"$.{name}", kind))
+
+    text = lambda name, cma_name: F.when(is_cma, member(cma_name, "string", "STRING")).otherwise(member(name, "string", "STRING"))
+    read = events.select(
+        "carrier", "container_number", "response_id", "fetched_at", member("time", "bigint", "BIGINT").alias("_time"),
+        text("eventType", "status").alias("event_type"), text("location", "place").alias("location"),
+    ).where(F.col("_time").between(0, LAST_SECOND) & F.col("event_type").isNotNull() & F.col("location").isNotNull())
+    key = ["carrier", "container_number", "_time", "event_type", "location"]
+    once = read.groupBy(*key, "response_id").agg(F.min("fetched_at").alias("fetched_at"))
+    return once.groupBy(*key).agg(F.count(F.lit(1)).alias("reports"), F.min("fetched_at").alias("first_fetched_at")).select(
+        "carrier", "container_number", F.timestamp_seconds("_time").alias("event_time"),
+        "event_type", "location", "reports", "first_fetched_at",
+    )
+
+
+def container_stays(events: DataFrame) -> DataFrame:
+    """Where each container has been, from when to when: unbroken runs of events at one location."""
+    box = Window.partitionBy("carrier", "container_number")
+    order = box.orderBy("event_time", "location", "event_type")
+    moved = ~F.col("location").eqNullSafe(F.lag("location").over(order))
+    runs = events.withColumn("_moved", moved.cast("int")).withColumn("stay", F.sum("_moved").over(order))
+    stays = runs.groupBy("carrier", "container_number", "stay").agg(
+        F.first("location").alias("location"), F.min("event_time").alias("arrived_at"), F.count(F.lit(1)).alias("events")
+    )
+    return stays.select(
+        "carrier", "container_number", "stay", "location", "arrived_at",
+        F.lead("arrived_at").over(box.orderBy("stay")).alias("left_at"), "events",
+    )
+
+
+def flagged_lookups(responses: DataFrame) -> DataFrame:
+    """One row per lookup, telling whether it is usable instead of carrying its body."""
+    is_usable = usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error"))
+    return distinct_lookups(responses.select(
+        "response_id", "carrier", "container_number", "status", "fetched_at",
+        F.col("error").isNotNull().alias("_failed"), is_usable.alias("_usable"),
+    ))
 
 
 def lookup_outcomes(responses: DataFrame) -> DataFrame:
-    d = distinct_lookups(responses.drop("url"))
+    d = flagged_lookups(responses)
     st = F.col("status")
     flags = d.select(
         "carrier",
         utc_day(F.col("fetched_at")).alias("day"),
         "container_number",
-        F.col("error").isNotNull().alias("_failed"),
+        "_failed",
         st.between(200, 299).alias("_2"),
         st.between(300, 399).alias("_3"),
         st.between(400, 499).alias("_4"),
         st.between(500, 599).alias("_5"),
-        usable(F.col("carrier"), st, F.col("body"), F.col("error")).alias("_usable"),
+        "_usable",
     )
     return flags.groupBy("carrier", "day").agg(
         F.count(F.lit(1)).alias("lookups"),
@@ -145,13 +204,7 @@ def lookup_latency(responses: DataFrame, timeout_ms: int = 50_000, accuracy: int
 
 def lookup_stats(responses: DataFrame) -> DataFrame:
     """Per (carrier, container_number): lookups, usable, failed, first/last fetch."""
-    d = distinct_lookups(responses.drop("url"))
-    flags = d.select(
-        "carrier", "container_number", "fetched_at",
-        F.col("error").isNotNull().alias("_failed"),
-        usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error")).alias("_usable"),
-    )
-    return flags.groupBy("carrier", "container_number").agg(
+    return flagged_lookups(responses).groupBy("carrier", "container_number").agg(
         F.count(F.lit(1)).alias("lookups"),
         F.count(F.when(F.col("_usable"), 1)).alias("usable"),
         F.count(F.when(F.col("_failed"), 1)).alias("failed"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boxline.operators import containers as ct
 from boxline.sources import sinks
 from boxline.sources.tables import read_carriers
-from boxline.util import run_folder, table_path
+from boxline.util import default_feed, table_path
 
 
 def container_candidates(
@@ -16,7 +16,7 @@ def container_candidates(
 ) -> DataFrame:
     """Every candidate number per chosen carrier prefix, before any check."""
     dim = read_carriers(spark, table_path(root, "carriers"))
-    return ct.container_candidates(spark, dim, boundary, carriers)
+    return ct.container_candidates(dim, boundary, carriers)
 
 
 def generate_containers(
@@ -24,7 +24,7 @@ def generate_containers(
 ) -> DataFrame:
     """All numbers with a correct check digit below the boundary."""
     dim = read_carriers(spark, table_path(root, "carriers"))
-    return ct.generate_containers(spark, dim, boundary, carriers)
+    return ct.generate_containers(dim, boundary, carriers)
 
 
 def publish_containers(
@@ -38,13 +38,14 @@ def publish_containers(
 ) -> DataFrame:
     """Generate one carrier's valid numbers and append them to the feed.
 
-    Each record is keyed by the carrier code.  The feed does not
+    The feed is named ``vendors`` unless ``target`` says otherwise: that topic,
+    or the folder of that name under the checkpoint folder.  Each record is keyed by the carrier code.  The feed does not
     de-duplicate, so a rerun appends the same records again.  Returns the
     records written.
     """
     dim = read_carriers(spark, table_path(root, "carriers"))
-    numbers = ct.generate_containers(spark, dim, boundary, [carrier])
+    numbers = ct.generate_containers(dim, boundary, [carrier])
     records = numbers.select(F.lit(carrier).alias("key"), F.col("container_number").alias("value"))
-    target = target or run_folder(spark, "vendors")
+    target = target or default_feed(spark, fmt)
     sinks.append_feed(records, target, fmt, options)
     return records

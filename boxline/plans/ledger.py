@@ -219,6 +219,16 @@ def unmatched_demand(spark: SparkSession, root: str) -> DataFrame:
     return ledger_run(spark, root).unmatched_demand()
 
 
+def book_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, reposts, matches and TEU drawn per market and week."""
+    return ledger_run(spark, root).book_turnover(_invocations(spark, root))
+
+
+def double_served_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Demands matched when posted, then matched again by later supplies."""
+    return ledger_run(spark, root).double_served_demand()
+
+
 def supply_utilisation(spark: SparkSession, root: str) -> DataFrame:
     """How much of each Supply entry matches have drawn since its last post."""
     return ledger_run(spark, root).supply_utilisation()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def extract_documents(
     target = target or run_folder(spark, "documents")
     sinks.append_documents(docs, target, fmt, options)
     if fresh and fmt == "parquet":
-        return spark.read.parquet(target).select("carrier", *tr.DOC_COLS)
+        return sinks.read_documents(spark, target)
     return docs
 
 
@@ -84,9 +86,10 @@ def track_carrier(
     urls = fd.tracking_urls(valid, read_carriers(spark, table_path(root, "carriers")))
     targets = urls.where(F.col("carrier") == F.lit(carrier))
     fetched = tr.fetch_tracking(targets, transport, tasks=tasks, pause_ms=pause_ms)
-    raw_target = raw_target or run_folder(spark, f"lookups-{carrier}")
-    fetched.write.mode("append").parquet(raw_target)
-    raw = spark.read.parquet(raw_target)
+    # A folder of its own, so that only this run's responses are read back.
+    raw_target = f"{raw_target or run_folder(spark, 'lookups')}/run={uuid.uuid4().hex}"
+    fetched.write.parquet(raw_target)
+    raw = spark.read.schema(tr.FETCHED).parquet(raw_target)
     docs = raw.where(usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error"))).select(
         "carrier", "container_number", "fetched_at", F.col("body").alias("document")
     )
@@ -99,6 +102,16 @@ def latest_documents(spark: SparkSession, root: str) -> DataFrame:
     return tr.latest_documents(tr.extract_documents(_responses(spark, root)))
 
 
+def container_events(spark: SparkSession, root: str) -> DataFrame:
+    """What happened to each tracked container, where and when."""
+    return tr.container_events(tr.extract_documents(_responses(spark, root)))
+
+
+def container_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Where each tracked container has been and is now."""
+    return tr.container_stays(container_events(spark, root))
+
+
 def lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How lookups ended, per carrier and UTC day."""
     return tr.lookup_outcomes(_responses(spark, root))

@@ -7,7 +7,15 @@ options, provided its package is on the cluster's class path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boxline.functions.responses import CARRIERS
+
+FILE_FORMATS = ("parquet", "json", "orc", "text", "csv")
+DOCUMENTS = "response_id bigint, container_number string, fetched_at timestamp, document string"
 
 
 def append_feed(
@@ -29,24 +37,36 @@ def append_feed(
         writer.mode("append").format(fmt).save(target)
 
 
+def collection(target: str, carrier: str) -> str:
+    """Where the documents of one carrier are kept under ``target``."""
+    return f"{target.rstrip('/')}/{carrier}/containers"
+
+
 def append_documents(
     documents: DataFrame,
     target: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> None:
-    """Append tracking documents to one collection per carrier.
+    """Append tracking documents to the collection ``<carrier>/containers`` of their carrier.
 
-    For file formats the collection of carrier ``c`` is the folder
-    ``carrier=c`` under ``target``; it is created when missing.  For a
-    search-index connector, pass its format and an index pattern such as
-    ``{carrier}/containers`` in ``options``.
+    A collection is created when missing, also when there is nothing to
+    store.  For file formats ``target`` is the folder above the collections;
+    a search-index connector gets the collection's name as its index.
     """
-    writer = documents.write.options(**(options or {})).mode("append").format(fmt)
-    if fmt in ("parquet", "json", "orc", "text", "csv"):
-        writer.partitionBy("carrier").save(target)
-    else:
-        writer.save(target)
+    for carrier in CARRIERS:
+        own = documents.where(F.col("carrier") == F.lit(carrier)).drop("carrier")
+        place = collection(target, carrier) if fmt in FILE_FORMATS else f"{carrier}/containers"
+        own.write.options(**(options or {})).mode("append").format(fmt).save(place)
+
+
+def read_documents(spark: SparkSession, target: str) -> DataFrame:
+    """All documents stored under ``target`` as Parquet, with their carrier."""
+    parts = [
+        spark.read.schema(DOCUMENTS).option("recursiveFileLookup", "true").parquet(collection(target, c)).select(F.lit(c).alias("carrier"), "*")
+        for c in CARRIERS
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet") -> None:

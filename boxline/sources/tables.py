@@ -9,6 +9,8 @@ turning into silent nulls.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -83,6 +85,10 @@ BOOK = T.StructType(
 )
 
 
+#: Files whose footers are read at the same time.
+FOOTER_READERS = 32
+
+
 class SchemaMismatch(ValueError):
     """A table's files do not carry the declared columns and types."""
 
@@ -91,28 +97,34 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def read_declared(
-    spark: SparkSession, path: str, schema: T.StructType, extra_ok: bool = False
-) -> DataFrame:
-    """Read a Parquet table, failing when its schema differs from ``schema``.
-
-    ``extra_ok`` allows additional columns in the files (they are not read).
-    """
-    found = spark.read.parquet(path).schema
-    want = _shape(schema)
+def _problems(found: T.StructType, want: T.StructType, extra_ok: bool) -> list[str]:
     have = dict(_shape(found))
     problems = []
-    for name, kind in want:
+    for name, kind in _shape(want):
         if name not in have:
             problems.append(f"missing column {name}")
         elif have[name] != kind:
             problems.append(f"column {name} is {have[name]}, expected {kind}")
     if not extra_ok:
-        names = {n for n, _ in want}
-        problems += [f"unexpected column {n}" for n in have if n not in names]
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(path)
+        problems += [f"unexpected column {n}" for n in have if n not in want.names]
+    return problems
+
+
+def read_declared(
+    spark: SparkSession, path: str, schema: T.StructType, extra_ok: bool = False
+) -> DataFrame:
+    """Read a Parquet table, failing when any of its files differs from ``schema``.
+
+    Only footers are read for the check, many at a time.  ``extra_ok`` allows
+    additional columns in the files (they are not read).
+    """
+    table = spark.read.schema(schema).parquet(path)
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        found = readers.map(lambda file: (file, spark.read.parquet(file).schema), table.inputFiles())
+        for file, own in found:
+            if problems := _problems(own, schema, extra_ok):
+                raise SchemaMismatch(f"{file}: " + "; ".join(problems))
+    return table
 
 
 def read_carriers(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Redelivered copies share their original's (feed_partition, feed_offset), so
 a streaming de-duplication on that position drops copies however late they
-arrive.  Its state keeps every position seen; pass ``dedupe_delay`` to
-bound it with an event-time watermark when copies are known to arrive
-within that delay of their publication time.
+arrive.  Its state keeps every position seen: forgetting some would lose
+records that are first delivered late, or let late copies through.
 """
 
 from __future__ import annotations
@@ -22,11 +21,8 @@ from boxline.util import run_folder, table_path
 FEED_OUT = ["feed_partition", "feed_offset", "key", "value"]
 
 
-def _distinct_stream(stream: DataFrame, dedupe_delay: str | None) -> DataFrame:
-    stream = stream.where(F.col("topic") == F.lit(fd.DEFAULT_TOPIC))
-    if dedupe_delay:
-        return stream.withWatermark("published_at", dedupe_delay).dropDuplicatesWithinWatermark(fd.POSITION)
-    return stream.dropDuplicates(fd.POSITION)
+def _distinct_stream(stream: DataFrame) -> DataFrame:
+    return stream.where(F.col("topic") == F.lit(fd.DEFAULT_TOPIC)).dropDuplicates(fd.POSITION)
 
 
 def start_validate_feed(
@@ -37,7 +33,6 @@ def start_validate_feed(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str | None = None,
 ):
     """Start validating arriving feed records.
 
@@ -46,7 +41,7 @@ def start_validate_feed(
     bad_check_digit).
     """
     src = table_stream(spark, source_folder, "feed", FEED, max_files_per_trigger)
-    checked = _distinct_stream(src, dedupe_delay).select(
+    checked = _distinct_stream(src).select(
         *FEED_OUT, fd.quarantine_reason(F.col("value")).alias("reason")
     )
 
@@ -85,7 +80,6 @@ def start_consume_feed(
     starting: str = "latest",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str | None = None,
     source_format: str = "parquet",
     source_options: dict[str, str] | None = None,
     transport: Transport | None = None,
@@ -111,7 +105,7 @@ def start_consume_feed(
             F.col("topic"), F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"), F.col("timestamp").alias("published_at"),
         )
-    routed = _distinct_stream(src, dedupe_delay).withColumn("route", fd.route(F.col("key"), routes))
+    routed = _distinct_stream(src).withColumn("route", fd.route(F.col("key"), routes))
     routed = routed.where(F.col("route").isNotNull())
     dim = fd.carriers_by_prefix(read_carriers(spark, carriers_path)).select(
         F.col("prefix").alias("_prefix"), F.col("carrier").alias("_carrier"), F.col("endpoint").alias("_endpoint")

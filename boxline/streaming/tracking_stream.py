@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxline.functions.responses import usable
-from boxline.operators.tracking import DOC_COLS
+from boxline.functions.responses import CARRIERS, usable
+from boxline.sources import sinks
 from boxline.sources.tables import TRACKING_RESPONSES
 from boxline.streaming.common import batch_folder, run_stream, table_stream
 from boxline.util import run_folder
@@ -25,38 +25,27 @@ def start_extract_documents(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str | None = None,
 ):
-    """Start turning arriving lookups into per-carrier documents under ``target``.
-
-    ``dedupe_delay`` bounds the de-duplication state with a watermark on
-    ``fetched_at`` when copies are known to arrive within that delay.
-    """
+    """Start turning arriving lookups into per-carrier documents under ``target``."""
     src = table_stream(spark, source_folder, "tracking_responses", TRACKING_RESPONSES, max_files_per_trigger)
     # Copies are exact, so filtering before de-duplicating keeps only usable
     # ids in the state.
     docs = src.where(usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error")))
-    if dedupe_delay:
-        docs = docs.withWatermark("fetched_at", dedupe_delay).dropDuplicatesWithinWatermark(["response_id"])
-    else:
-        docs = docs.dropDuplicates(["response_id"])
-    docs = docs.select("carrier", "response_id", "container_number", "fetched_at", F.col("body").alias("document"))
+    docs = docs.dropDuplicates(["response_id"]).select("carrier", "response_id", "container_number", "fetched_at", F.col("body").alias("document"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("carrier").parquet(batch_folder(target, batch_id))
+        batch.persist()
+        for carrier in CARRIERS:
+            own = batch.where(F.col("carrier") == F.lit(carrier)).drop("carrier")
+            own.write.mode("overwrite").parquet(batch_folder(sinks.collection(target, carrier), batch_id))
+        batch.unpersist()
 
     return run_stream(docs, handle, checkpoint, trigger, "extract_documents")
 
 
-def read_collections(spark: SparkSession, target: str) -> DataFrame:
-    """All documents stored under ``target``, every carrier and batch."""
-    schema = "response_id bigint, container_number string, fetched_at timestamp, document string, batch_id bigint, carrier string"
-    return spark.read.schema(schema).parquet(target).select("carrier", *DOC_COLS)
-
-
 def extract_documents_stream(spark: SparkSession, root: str) -> DataFrame:
     """Extract documents from all stored lookups as a stream; the stored rows."""
     base = run_folder(spark, "extract-documents")
     q = start_extract_documents(spark, root, f"{base}/collections", f"{base}/checkpoint", {"availableNow": True})
     q.awaitTermination()
-    return read_collections(spark, f"{base}/collections")
+    return sinks.read_documents(spark, f"{base}/collections")

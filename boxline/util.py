@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHIPPED = False
@@ -60,11 +60,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/boxline/{job}/{uuid.uuid4().hex}"
 
 
+def default_feed(spark: SparkSession, fmt: str) -> str:
+    """Where records of the feed ``vendors`` go: the topic, or one folder for all runs."""
+    return "vendors" if fmt == "kafka" else f"{checkpoint_root(spark).rstrip('/')}/boxline/feeds/vendors"
+
+
 def table_path(root: str, name: str) -> str:
     """Path of one table in a folder holding one Parquet file per table."""
     return os.path.join(root, f"{name}.parquet")
 
 
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
 

@@ -58,11 +58,11 @@ def test_well_formed(spark):
 
 @pytest.mark.parametrize("boundary,count", [(1, 0), (6, 3), (7, 5), (200, 100), (12345, 6172)])
 def test_valid_counts(spark, carriers, boundary, count):
-    assert ct.generate_containers(spark, carriers, boundary).count() == count
+    assert ct.generate_containers(carriers, boundary).count() == count
 
 
 def test_first_and_last_per_prefix(spark, carriers):
-    rows = ct.generate_containers(spark, carriers, 200).collect()
+    rows = ct.generate_containers(carriers, 200).collect()
     by = {}
     for r in rows:
         by.setdefault(r.prefix, []).append(r.container_number)
@@ -74,16 +74,16 @@ def test_first_and_last_per_prefix(spark, carriers):
 
 
 def test_candidates_shape(spark, carriers):
-    df = ct.container_candidates(spark, carriers, 200, ["cosco"])
+    df = ct.container_candidates(carriers, 200, ["cosco"])
     assert df.count() == 2 * 199
     assert df.where(F.col("n") == 7).select("container_number").orderBy("container_number").collect()[0][0] == "CCLU0000007"
 
 
 def test_boundary_refused(spark, carriers):
     with pytest.raises(ValueError):
-        ct.generate_containers(spark, carriers, 10_000_001)
+        ct.generate_containers(carriers, 10_000_001)
     with pytest.raises(ValueError):
-        ct.container_candidates(spark, carriers, 10_000_001)
+        ct.container_candidates(carriers, 10_000_001)
 
 
 @settings(max_examples=15, deadline=None)
@@ -93,7 +93,7 @@ def test_boundary_refused(spark, carriers):
 )
 def test_generate_equals_candidates_filtered(spark, boundary, prefix):
     dim = spark.createDataFrame([("x", prefix, 0, "e")], "carrier string, prefix string, prefix_pos int, endpoint string")
-    gen = sorted(r.container_number for r in ct.generate_containers(spark, dim, boundary).collect())
-    cand = ct.container_candidates(spark, dim, boundary)
+    gen = sorted(r.container_number for r in ct.generate_containers(dim, boundary).collect())
+    cand = ct.container_candidates(dim, boundary)
     filt = sorted(r.container_number for r in cand.where(iso6346.is_valid(F.col("container_number"))).collect())
     assert gen == filt

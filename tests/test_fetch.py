@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boxline.operators.tracking import fetch_tracking
 from boxline.plans import tracking
+from boxline.sources.sinks import read_documents
 from tests.rows import data_root
 
 
@@ -42,6 +43,6 @@ def test_track_carrier_looks_each_number_up_once(spark, tmp_path):
     raw = spark.read.parquet(str(tmp_path / "raw"))
     assert raw.count() == raw.select("container_number").distinct().count() > 0
     assert raw.where(F.col("carrier") != "maersk").count() == 0
-    stored = spark.read.parquet(str(tmp_path / "docs"))
+    stored = read_documents(spark, str(tmp_path / "docs"))
     assert stored.count() == docs.count() == raw.where(F.col("status") == 200).count()
-    assert os.path.isdir(tmp_path / "docs" / "carrier=maersk")
+    assert os.path.isdir(tmp_path / "docs" / "maersk" / "containers")

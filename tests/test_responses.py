@@ -28,6 +28,17 @@ CASES = [
     ("cmacgm", 200, "not json", None, False),
     ("cmacgm", 200, "[1,2]", None, False),
     ("cmacgm", 200, None, None, False),
+    ("cmacgm", 200, "{'coscoCntrRecordList':[]}", None, False),
+    ("cmacgm", 200, '{"coscoCntrRecordList":"a\tb"}', None, False),
+    ("cmacgm", 200, '{"coscoCntrRecordList":[]}<html>', None, False),
+    ("cmacgm", 200, '{"coscoCntrRecordList":[]}{"a":1}', None, False),
+    ("cmacgm", 200, '{"coscoCntrRecordList":[]},{"a":1}', None, False),
+    ("cmacgm", 200, '{"coscoCntrRecordList":[]}],[{}', None, False),
+    ("cmacgm", 200, '{"coscoCntrRecordList":[1,', None, False),
+    ("cmacgm", 200, ' {"coscoCntrRecordList":1,"a":{},"coscoCntrRecordList":null} ', None, True),
+    ("cosco", 200, '{"code":"200","data":{"content":{"notFound":""}}}<html>', None, False),
+    ("cosco", 200, '{"code":"200","data":{"content":{"notFound":""}}} {}', None, False),
+    ("cosco", 200, '{"code":"200","data":{"content":{"notFound":""}}', None, False),
     ("oceanix", 200, "{}", None, False),
 ]
 

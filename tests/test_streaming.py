@@ -13,6 +13,7 @@ from boxline.plans import ledger
 from boxline.sources.tables import (
     FEED, INVOCATIONS, TRACKING_RESPONSES, read_feed_table, read_invocations, read_tracking_responses,
 )
+from boxline.sources import sinks
 from boxline.streaming import feed_stream, ledger_stream, tracking_stream
 from boxline.util import table_path
 from tests.rows import data_root, normalised_rows
@@ -138,5 +139,5 @@ def test_extract_documents_stream_skips_copies_across_restart(spark, tmp_path, s
     os.rename(tmp_path / "copy" / f, os.path.join(landing, "tracking_responses-999.parquet"))
     tracking_stream.start_extract_documents(spark, landing, f"{base}/docs", f"{base}/ck", {"availableNow": True},
                                             max_files_per_trigger=1).awaitTermination()
-    got = tracking_stream.read_collections(spark, f"{base}/docs")
+    got = sinks.read_documents(spark, f"{base}/docs")
     assert rows_of(got) == rows_of(tr.extract_documents(resp))
