@@ -19,9 +19,9 @@ DISCOUNT = 0.75
 #: A character that no language has seen costs as much as one of this many.
 ALPHABET = 2_000
 #: Labelled documents per language that a model is learned from, about.
-TRAINING_DOCS = 1_500
+TRAINING_DOCS = 600
 #: Further labelled documents per language that scores and limits are calibrated on, about.
-CALIBRATION_DOCS = 500
+CALIBRATION_DOCS = 300
 #: Characters scored at a time, so that a long text needs no more memory than this.
 BLOCK = 1 << 20
 #: Multiplier of the polynomial hash of a run of characters.
@@ -218,9 +218,11 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     counted = spread(sample.filter(learned).select("lang", "text")).mapInArrow(count, "lang string, run string, n long")
     counts: dict[str, Counter] = {}
-    for lang, run, n in counted.groupBy("lang", "run").agg(F.sum("n")).collect():
-        counts.setdefault(lang, Counter())[run] = n
+    for batch in counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow().to_batches(max_chunksize=10_000):
+        for lang, run, n in zip(*(column.to_pylist() for column in batch.columns)):
+            counts.setdefault(lang, Counter())[run] = n
     models = learn_models(counts)
+    del counts
 
     @F.arrow_udf("struct<entropy: array<double>, n: long>")
     def entropies(texts: pa.Array) -> pa.Array:
