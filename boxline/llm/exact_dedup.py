@@ -10,6 +10,8 @@ from boxline.util import cut_lineage
 
 #: One word in this many ends a chunk.
 WORDS_PER_CHUNK = 128
+#: Bits of the filter of digests that several documents share.
+FILTER_BITS = 1 << 25
 
 
 def single_spaced(text: Column) -> Column:
@@ -31,6 +33,22 @@ def _chunk_ends(words: Column) -> Column:
     return F.filter(ends, lambda i: i.isNotNull())
 
 
+def _with_shared_digest(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Drop most texts whose digest ``own`` is not among the suspects' before any text moves.
+
+    The suspects set bits of a filter that has ``FILTER_BITS`` however many
+    they are: at most 1,024 rows of 4 KB, hence safe to broadcast.  A text that
+    shares a bit by chance is dropped by the join that follows.
+    """
+    place = lambda digest: F.pmod(F.xxhash64(digest), F.lit(FILTER_BITS)) + 1
+    marks = suspects.select(place("digest").alias("mark"))
+    bits = marks.groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    tried = texts.withColumn("mark", place("own")).join(F.broadcast(bits), F.bitmap_bucket_number("mark") == F.col("bucket"))
+    tried = tried.withColumn("bit", F.bitmap_bit_position("mark"))
+    octet = "cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)"
+    return tried.filter(F.expr(f"(shiftright({octet}, cast(bit % 8 as int)) & 1) = 1")).select(*texts.columns)
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are identical apart from runs of white space.
 
@@ -40,8 +58,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows that repeat both id and text, all are kept or none; a null id is the
     smallest only in a group without other ids.
 
-    A text whose digest no other shares is unique and is not looked at again.
-    The others are moved once, by document, and cut into content-defined
+    A text whose digest no other shares is unique and stays where it is, but
+    for the few that a filter of fixed size lets through.  The others are moved once, by document, and cut into content-defined
     chunks; equal chunks (compared by their bytes) get the place where they
     first occur as their identifier, and documents are equal when their lists
     of identifiers are.
@@ -52,7 +70,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     suspects = cut_lineage(rows.join(shared, "digest"), "exact_dedup").groupBy("doc_id", "digest").count()
 
     wanted = suspects.select(F.col("doc_id").alias("id"), "digest")
-    moved = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).filter(F.unhex(F.sha2("text", 256)) == F.col("digest"))
+    likely = _with_shared_digest(texts.withColumn("own", F.unhex(F.sha2("text", 256))), suspects)
+    moved = likely.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("digest")))
     chunks = moved.select("doc_id", "digest", F.posexplode(content_chunks(F.col("text"))).alias("place", "chunk"))
     chunks = cut_lineage(chunks, "exact_dedup")
     known = chunks.groupBy("chunk").agg(F.min(F.struct("digest", "doc_id", "place")).alias("chunk_id"))
