@@ -92,6 +92,41 @@ def latest_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def flagged_answers(causes: DataFrame, responses: DataFrame) -> DataFrame:
+    """One narrow row per lookup that a feed record caused: the record's position and how the lookup ended."""
+    caused = causes.where(F.col("feed_partition").isNotNull() & F.col("feed_offset").isNotNull())
+    is_usable = usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error"))
+    ended = distinct_lookups(
+        responses.select("response_id", "fetched_at", is_usable.alias("is_usable"), F.col("error").isNotNull().alias("has_error"))
+    )
+    return caused.select("response_id", *fd.POSITION, "batch_id").join(ended, "response_id")
+
+
+def tracked_records(routed: DataFrame, answers: DataFrame, responses: DataFrame) -> DataFrame:
+    """How tracking ended for each routed feed record, with its document if it has one.
+
+    Of a record's ``answers`` (see ``flagged_answers``) the latest usable one
+    counts, else the latest of all.  Bodies are fetched for chosen documents
+    only.  ``carrier`` is that of the document's lookup.
+    """
+    records = routed.select(*fd.POSITION, "route", F.col("value").alias("container_number"))
+    order = F.struct("is_usable", "fetched_at", "response_id", "has_error", "batch_id")
+    chosen = answers.groupBy(*fd.POSITION).agg(F.count(F.lit(1)).alias("lookups"), F.max(order).alias("best"))
+    documents = extract_documents(responses).select(F.col("response_id").alias("_id"), "carrier", "document")
+    found = chosen.join(records.select(*fd.POSITION), fd.POSITION, "left_semi").join(
+        documents, F.col("best.is_usable") & (F.col("best.response_id") == F.col("_id")), "left"
+    )
+    outcome = (
+        F.when(F.col("best").isNull(), "pending").when(F.col("best.is_usable"), "document")
+        .when(F.col("best.has_error"), "failed").otherwise("unusable")
+    )
+    return records.join(found, fd.POSITION, "left").select(
+        *fd.POSITION, "route", "container_number", F.coalesce("lookups", F.lit(0)).cast("bigint").alias("lookups"),
+        outcome.alias("outcome"), "best.response_id", "best.batch_id", "document", "carrier",
+        F.col("best.fetched_at").alias("fetched_at"),
+    )
+
+
 def container_events(documents: DataFrame) -> DataFrame:
     """One history of container events from the carriers' differently shaped documents.
 

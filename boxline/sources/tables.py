@@ -48,6 +48,16 @@ TRACKING_RESPONSES = T.StructType(
     ]
 )
 
+# Which feed record caused each lookup; the position is null when none did.
+FEED_LOOKUPS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("feed_partition", T.IntegerType()),
+        T.StructField("feed_offset", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 OPEN_BOOK = T.StructType(
     [
         T.StructField("market", T.LongType()),
@@ -139,6 +149,10 @@ def read_tracking_responses(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, TRACKING_RESPONSES)
 
 
+def read_feed_lookups(spark: SparkSession, path: str) -> DataFrame:
+    return read_declared(spark, path, FEED_LOOKUPS)
+
+
 def read_open_book(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, OPEN_BOOK)
 

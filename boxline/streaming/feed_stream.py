@@ -15,16 +15,12 @@ from boxline.functions import iso6346
 from boxline.operators import feed as fd
 from boxline.operators.tracking import Transport, fetch_tracking
 from boxline.sources.tables import FEED, read_carriers
-from boxline.streaming.common import batch_folder, run_stream, table_stream
+from boxline.streaming.common import batch_folder, distinct_feed, run_stream, table_stream
 from boxline.util import run_folder, table_path
 
 FEED_OUT = ["feed_partition", "feed_offset", "key", "value"]
 
 
-def _distinct_stream(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("topic") == F.lit(fd.DEFAULT_TOPIC)).dropDuplicates(fd.POSITION)
-
-
 def start_validate_feed(
     spark: SparkSession,
     source_folder: str,
@@ -41,7 +37,7 @@ def start_validate_feed(
     bad_check_digit).
     """
     src = table_stream(spark, source_folder, "feed", FEED, max_files_per_trigger)
-    checked = _distinct_stream(src).select(
+    checked = distinct_feed(src).select(
         *FEED_OUT, fd.quarantine_reason(F.col("value")).alias("reason")
     )
 
@@ -105,7 +101,7 @@ def start_consume_feed(
             F.col("topic"), F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"), F.col("timestamp").alias("published_at"),
         )
-    routed = _distinct_stream(src).withColumn("route", fd.route(F.col("key"), routes))
+    routed = distinct_feed(src).withColumn("route", fd.route(F.col("key"), routes))
     routed = routed.where(F.col("route").isNotNull())
     dim = fd.carriers_by_prefix(read_carriers(spark, carriers_path)).select(
         F.col("prefix").alias("_prefix"), F.col("carrier").alias("_carrier"), F.col("endpoint").alias("_endpoint")
