@@ -76,29 +76,26 @@ def extract_documents(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_documents(documents: DataFrame) -> DataFrame:
-    """Newest document per (carrier, container): latest fetch, then highest id.
+def latest_documents(responses: DataFrame) -> DataFrame:
+    """Newest usable document per (carrier, container): latest fetch, then highest id.
 
-    ``max_by`` aggregates partially, so a hot container costs one row per
-    task in the shuffle.
+    The newest lookups are chosen without their bodies; then only the chosen
+    bodies are fetched.
     """
-    order = F.struct("fetched_at", "response_id")
-    agg = documents.groupBy("carrier", "container_number").agg(
-        F.max_by(F.struct("response_id", "fetched_at", "document"), order).alias("d"),
-        F.count(F.lit(1)).alias("documents"),
-    )
-    return agg.select(
-        "carrier", "container_number", "d.response_id", "d.fetched_at", "d.document", "documents"
+    newest = flagged_lookups(responses).where("_usable").groupBy("carrier", "container_number").agg(
+        F.max(F.struct("fetched_at", "response_id")).alias("d"), F.count(F.lit(1)).alias("documents")
     )
+    bodies = responses.select("response_id", F.col("body").alias("document"))
+    chosen = newest.select("carrier", "container_number", "d.response_id", "d.fetched_at", "documents")
+    # A copied response matches as often as it is stored.
+    found = chosen.join(bodies, "response_id").dropDuplicates(["response_id"])
+    return found.select("carrier", "container_number", "response_id", "fetched_at", "document", "documents")
 
 
 def flagged_answers(causes: DataFrame, responses: DataFrame) -> DataFrame:
     """One narrow row per lookup that a feed record caused: the record's position and how the lookup ended."""
     caused = causes.where(F.col("feed_partition").isNotNull() & F.col("feed_offset").isNotNull())
-    is_usable = usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error"))
-    ended = distinct_lookups(
-        responses.select("response_id", "fetched_at", is_usable.alias("is_usable"), F.col("error").isNotNull().alias("has_error"))
-    )
+    ended = flagged_lookups(responses).select("response_id", "fetched_at", "_usable", "_failed")
     return caused.select("response_id", *fd.POSITION, "batch_id").join(ended, "response_id")
 
 
@@ -110,15 +107,15 @@ def tracked_records(routed: DataFrame, answers: DataFrame, responses: DataFrame)
     only.  ``carrier`` is that of the document's lookup.
     """
     records = routed.select(*fd.POSITION, "route", F.col("value").alias("container_number"))
-    order = F.struct("is_usable", "fetched_at", "response_id", "has_error", "batch_id")
+    order = F.struct("_usable", "fetched_at", "response_id", "_failed", "batch_id")
     chosen = answers.groupBy(*fd.POSITION).agg(F.count(F.lit(1)).alias("lookups"), F.max(order).alias("best"))
     documents = extract_documents(responses).select(F.col("response_id").alias("_id"), "carrier", "document")
     found = chosen.join(records.select(*fd.POSITION), fd.POSITION, "left_semi").join(
-        documents, F.col("best.is_usable") & (F.col("best.response_id") == F.col("_id")), "left"
+        documents, F.col("best._usable") & (F.col("best.response_id") == F.col("_id")), "left"
     )
     outcome = (
-        F.when(F.col("best").isNull(), "pending").when(F.col("best.is_usable"), "document")
-        .when(F.col("best.has_error"), "failed").otherwise("unusable")
+        F.when(F.col("best").isNull(), "pending").when(F.col("best._usable"), "document")
+        .when(F.col("best._failed"), "failed").otherwise("unusable")
     )
     return records.join(found, fd.POSITION, "left").select(
         *fd.POSITION, "route", "container_number", F.coalesce("lookups", F.lit(0)).cast("bigint").alias("lookups"),

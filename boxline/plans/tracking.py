@@ -99,7 +99,7 @@ def track_carrier(
 
 def latest_documents(spark: SparkSession, root: str) -> DataFrame:
     """Newest usable document per carrier and container."""
-    return tr.latest_documents(tr.extract_documents(_responses(spark, root)))
+    return tr.latest_documents(_responses(spark, root))
 
 
 def container_events(spark: SparkSession, root: str) -> DataFrame:
