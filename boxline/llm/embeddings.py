@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ BEAM = 24
 STARTS = 8
 #: Vectors whose links are counted by brute force to audit a search.
 AUDIT_ROWS = 500
+#: Columns of what a search finds.
+FOUND = "id long, found long, other long"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -148,6 +151,16 @@ def _starts(units: np.ndarray) -> np.ndarray:
     return np.unique(starts)
 
 
+def _told(ids: np.ndarray, sums: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """Rows ``FOUND``: each vector's sum of copies linked, and enough of the links ``a - b`` to connect the same."""
+    a, b = spanning_links(a, b) if len(a) else (np.empty(0, np.int64),) * 2
+    return pa.table({"id": np.append(ids, a), "found": np.append(sums.astype(np.int64), 0 * a), "other": np.append(ids, b)})
+
+
+def _sums_and_links(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return found.groupBy("id").agg(F.sum("found").alias("found")), found.select(F.col("id").alias("a"), F.col("other").alias("b"))
+
+
 def _search(vectors: DataFrame, total: int, cosine: float, shards_each: int) -> tuple[DataFrame, DataFrame]:
     """One build and search: ``(id, found)`` sums of copies linked, and connecting links ``(a, b)``."""
     share = min(1.0, SAMPLE_ROWS / total)
@@ -207,15 +220,12 @@ def _search(vectors: DataFrame, total: int, cosine: float, shards_each: int) ->
             own = part["id"].to_numpy()
             counts = (both.min(axis=1) == key[0].as_py()) & (own[q] != ids[v])
             q, v = q[counts], v[counts]
-            sums = np.bincount(q, copies[v], len(own)).astype(np.int64)
-            a, b = spanning_links(own[q], ids[v]) if len(q) else (np.empty(0, np.int64),) * 2
-            results.append(pa.table({"id": np.append(own, a), "found": np.append(sums, 0 * a), "other": np.append(own, b)}))
+            results.append(_told(own, np.bincount(q, copies[v], len(own)), own[q], ids[v]))
         return pa.concat_tables(results)
 
     columns = ["id", "unit", "shards"]
     found = stored.select(*keys, *columns, "copies", "near").groupBy(*keys).cogroup(asking.select(*keys, *columns).toDF(*keys, *columns).groupBy(*keys))
-    found = cut_lineage(found.applyInArrow(search, "id long, found long, other long"), "embeddings")
-    return found.groupBy("id").agg(F.sum("found").alias("found")), found.select(F.col("id").alias("a"), F.col("other").alias("b"))
+    return _sums_and_links(cut_lineage(found.applyInArrow(search, FOUND), "embeddings"))
 
 
 def audit_recall(vectors: DataFrame, total: int, found: DataFrame, cosine: float) -> float:
@@ -241,6 +251,29 @@ def audit_recall(vectors: DataFrame, total: int, found: DataFrame, cosine: float
     return float(np.minimum(asked["found"].to_numpy(), links).sum() / links.sum()) if links.sum() else 1.0
 
 
+def _compare_lengths(vectors: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """Like ``_search``, by comparing all vectors of each length; for lengths that fit one block."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, units = table["id"].to_numpy(), _matrix(table["unit"])
+        linked = units @ units.T >= cosine
+        np.fill_diagonal(linked, False)
+        return _told(ids, linked @ table["copies"].to_numpy(), *(ids[k] for k in np.nonzero(linked)))
+
+    found = vectors.select("length", "id", "unit", "copies").groupBy("length").applyInArrow(compare, FOUND)
+    return _sums_and_links(cut_lineage(found, "embeddings"))
+
+
+def _search_length(vectors: DataFrame, total: int, cosine: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Search vectors of one length with growing overlap, until an audit finds ``recall``."""
+    shards_each = 3
+    while True:
+        found, links = _search(vectors, total, cosine, shards_each)
+        if shards_each >= 24 or audit_recall(vectors, total, found, cosine) >= recall:
+            return found, links
+        shards_each *= 2
+
+
 def embedding_groups(
     rows: DataFrame, cosine: float = 0.95, recall: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -249,11 +282,12 @@ def embedding_groups(
     Returns one row per row of ``rows``: ``vec_id``, ``n_links`` (other rows
     linked directly), ``component_id`` (the smallest id that links reach) and
     ``kept`` (whether that is its own).  Vectors that are null, zero or hold a
-    null or non-finite component link with nothing, and neither do vectors of
-    another length than the longest.  Rows that repeat an id are alike; a row
+    null or non-finite component link with nothing; the others link with
+    vectors of their own length.  Rows that repeat an id are alike; a row
     without an id links with nothing.
 
-    Equal vectors are searched once, with their number.  Each vector goes to
+    Equal vectors are searched once, with their number.  Lengths that few
+    vectors have are compared in full.  Of the others, each vector goes to
     the shards of its nearest centroids; the shards' neighbour lists are united
     into one graph, which each vector then searches, shard by shard.  Every
     link is verified by its cosine in double precision, so none is false; how
@@ -267,22 +301,17 @@ def embedding_groups(
     usable = rows.select(F.col(id_col).cast("long").alias("vec_id"), wide.alias("wide")).filter(fine).withColumn("norm", norm).filter("norm > 0")
     usable = usable.select("vec_id", F.transform("wide", lambda x: x / F.col("norm")).alias("unit"))
     same = cut_lineage(usable.withColumn("digest", F.sha2(F.array_join("unit", ",").cast("binary"), 256)), "embeddings")
-    length = same.agg(F.max(F.size("unit"))).first()[0]
-    vectors = same.filter(F.size("unit") == (length or 0)).groupBy("digest").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit")
-    )
-    vectors = cut_lineage(vectors, "embeddings")
-    total = vectors.count()
+    vectors = same.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
+    vectors = cut_lineage(vectors.withColumn("length", F.size("unit")), "embeddings")
+    totals = vectors.groupBy("length").count()
+    many = {r["length"]: r["count"] for r in totals.filter(F.col("count") > SHARD_ROWS).collect()}
     names = rows.select(F.col(id_col).cast("long").alias("vec_id"))
-    if not total:
+    if vectors.isEmpty():
         return names.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    shards_each = 3
-    while True:
-        found, links = _search(vectors.drop("digest"), total, cosine, shards_each)
-        if shards_each >= 24 or audit_recall(vectors, total, found, cosine) >= recall:
-            break
-        shards_each *= 2
+    parts = [_compare_lengths(vectors.filter(~F.col("length").isin(list(many))), cosine)]
+    parts += [_search_length(vectors.filter(F.col("length") == n).drop("digest", "length"), many[n], cosine, recall) for n in sorted(many)]
+    found, links = (reduce(DataFrame.unionByName, tables) for tables in zip(*parts))
     chains = connected_components(links)
     told = vectors.join(found, "id").join(chains, F.col("id") == F.col("node"), "left").select(
         "digest", (F.col("found") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")

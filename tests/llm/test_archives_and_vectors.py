@@ -61,6 +61,20 @@ def test_embedding_links(spark, monkeypatch):
     assert found["n_links"].to_numpy()[700:].tolist() == [0] * 7 and (found["kept"] == (found["vec_id"] == found["component_id"])).all()
 
 
+def test_vectors_link_within_their_length(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD_ROWS", 50)
+    rng = np.random.default_rng(3)
+    rows = []
+    for length, pairs in ((8, 60), (12, 5), (16, 40)):
+        for v in rng.normal(size=(pairs, length)):
+            rows += [(len(rows), v.tolist()), (len(rows) + 1, (v * 2 + 0.001).tolist())]
+    rows.append((len(rows), [1.0] * 17))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    alone = len(rows) - 1
+    assert found.pop(alone) == (0, alone)
+    assert np.mean([found[k][0] >= 1 and found[k][1] <= k - k % 2 for k in found]) > 0.95
+
+
 def test_no_embeddings(spark):
     table = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in embeddings.embedding_groups(table).collect()] == [(1, 0, 1, True)]
