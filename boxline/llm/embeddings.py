@@ -29,6 +29,10 @@ BEAM = 24
 STARTS = 8
 #: Vectors whose links are counted by brute force to audit a search.
 AUDIT_ROWS = 500
+#: Shards per vector in one search after the other, while the audit finds too few links.
+OVERLAPS = (3, 6, 12, 24)
+#: Vectors that all others are compared with at a time where no search finds enough: 20 MB at 128 dimensions.
+COMPARED_ROWS = 20_000
 #: Columns of what a search finds.
 FOUND = "id long, found long, other long"
 
@@ -229,7 +233,11 @@ def _search(vectors: DataFrame, total: int, cosine: float, shards_each: int) ->
 
 
 def audit_recall(vectors: DataFrame, total: int, found: DataFrame, cosine: float) -> float:
-    """Share of the links of ``AUDIT_ROWS`` vectors, counted against all vectors, that a search found."""
+    """Share of its links that a search found per vector, on average over about ``AUDIT_ROWS`` vectors.
+
+    Links are counted against all vectors.  Every vector that has links weighs
+    the same, so members of a large group don't hide what others lose.
+    """
     share = min(1.0, AUDIT_ROWS / total)
     asked = vectors.filter(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1 << 30)) < share * (1 << 30))
     asked = asked.select("id", "unit").join(found, "id").limit(2 * AUDIT_ROWS).toArrow()
@@ -248,7 +256,8 @@ def audit_recall(vectors: DataFrame, total: int, found: DataFrame, cosine: float
     true = vectors.select("id", "unit", "copies").mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")).toPandas()
     there = dict(zip(true["id"], true["links"]))
     links = np.array([there[i] for i in ids.tolist()])
-    return float(np.minimum(asked["found"].to_numpy(), links).sum() / links.sum()) if links.sum() else 1.0
+    some = links > 0
+    return float((np.minimum(asked["found"].to_numpy(), links)[some] / links[some]).mean()) if some.any() else 1.0
 
 
 def _compare_lengths(vectors: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
@@ -265,13 +274,35 @@ def _compare_lengths(vectors: DataFrame, cosine: float) -> tuple[DataFrame, Data
 
 
 def _search_length(vectors: DataFrame, total: int, cosine: float, recall: float) -> tuple[DataFrame, DataFrame]:
-    """Search vectors of one length with growing overlap, until an audit finds ``recall``."""
-    shards_each = 3
-    while True:
+    """Search vectors of one length with growing overlap until an audit finds ``recall``, or else compare them all."""
+    for shards_each in OVERLAPS:
         found, links = _search(vectors, total, cosine, shards_each)
-        if shards_each >= 24 or audit_recall(vectors, total, found, cosine) >= recall:
+        if audit_recall(vectors, total, found, cosine) >= recall:
             return found, links
-        shards_each *= 2
+    return _compare_all(vectors, total, cosine)
+
+
+def _compare_all(vectors: DataFrame, total: int, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """Like ``_search``, by comparing every vector with every other, one block of them after the other."""
+    blocks, tables = -(-total // COMPARED_ROWS), []
+    for block in range(blocks):
+        own = vectors.filter(F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)) == block).select("id", "unit", "copies").toArrow()
+        if not len(own):
+            continue
+        ids, units, copies = own["id"].to_numpy(), _matrix(own["unit"]), own["copies"].to_numpy()
+
+        def compare(batches, ids=ids, units=units, copies=copies):
+            for batch in batches:
+                for at in range(0, len(batch), 500):
+                    part = batch.slice(at, 500)
+                    asked = part.column(0).to_numpy()
+                    q, v = np.nonzero(_matrix(part.column(1)) @ units.T >= cosine)
+                    other = asked[q] != ids[v]
+                    q, v = q[other], v[other]
+                    yield from _told(asked, np.bincount(q, copies[v], len(asked)), asked[q], ids[v]).to_batches()
+
+        tables.append(cut_lineage(spread(vectors.select("id", "unit")).mapInArrow(compare, FOUND), "embeddings"))
+    return _sums_and_links(reduce(DataFrame.unionByName, tables))
 
 
 def embedding_groups(
@@ -292,7 +323,9 @@ def embedding_groups(
     into one graph, which each vector then searches, shard by shard.  Every
     link is verified by its cosine in double precision, so none is false; how
     many are missed is audited by brute force on a sample, and while that finds
-    less than ``recall``, the search is repeated with twice the overlap.
+    less than ``recall`` of a vector's links on average, the search is repeated
+    with twice the overlap.  Where the widest search finds too few as well, all
+    vectors of that length are compared, which takes time with their square.
     """
     ship_package()
     wide = F.transform(F.col(vector_col), lambda x: x.cast("double"))

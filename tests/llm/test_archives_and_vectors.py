@@ -75,6 +75,32 @@ def test_vectors_link_within_their_length(spark, monkeypatch):
     assert np.mean([found[k][0] >= 1 and found[k][1] <= k - k % 2 for k in found]) > 0.95
 
 
+def pairs_and_a_crowd() -> list[tuple[int, list[float]]]:
+    """40 vectors close together, then 30 pairs."""
+    rng = np.random.default_rng(4)
+    crowd = rng.normal(size=16) + rng.normal(size=(40, 16)) * 0.01
+    return list(enumerate([*crowd.tolist(), *np.repeat(rng.normal(size=(30, 16)), 2, axis=0).tolist()]))
+
+
+def test_audit_weighs_vectors_alike(spark):
+    rows = [(i, (np.array(v) / np.linalg.norm(v)).tolist(), 1) for i, v in pairs_and_a_crowd()]
+    vectors = spark.createDataFrame(rows, "id long, unit array<double>, copies long")
+    found = spark.createDataFrame([(i, 39 if i < 40 else 0) for i, _, _ in rows], "id long, found long")
+    assert abs(embeddings.audit_recall(vectors, len(rows), found, 0.95) - 0.4) < 0.01
+
+
+def test_links_that_no_search_finds_are_compared(spark, monkeypatch):
+    def blind(vectors, total, cosine, shards_each):
+        return vectors.selectExpr("id", "0L as found"), spark.createDataFrame([], "a long, b long")
+
+    monkeypatch.setattr(embeddings, "SHARD_ROWS", 50)
+    monkeypatch.setattr(embeddings, "COMPARED_ROWS", 30)
+    monkeypatch.setattr(embeddings, "_search", blind)
+    table = spark.createDataFrame(pairs_and_a_crowd(), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.embedding_groups(table).collect()}
+    assert found == {k: (39, 0) if k < 40 else (1, k - k % 2) for k in range(100)}
+
+
 def test_no_embeddings(spark):
     table = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in embeddings.embedding_groups(table).collect()] == [(1, 0, 1, True)]
