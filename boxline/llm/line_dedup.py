@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxline.llm.columns import cut_array, let
+from boxline.llm.columns import let
 from boxline.util import cut_lineage
 
 #: One line in this many ends a chunk.
@@ -13,13 +13,30 @@ LINES_PER_CHUNK = 3
 
 
 def line_chunks(text: Column) -> Column:
-    """Cut a text into an array of runs of lines that join back to it with newlines.
+    """Cut a text into an array of runs of lines: ``start`` (lines before it), ``lines`` and ``passage``.
 
     A hash rolls over the hashes of each line and the line before it; where it
     says so, a run ends.  Lines added or removed elsewhere therefore leave the
     cuts inside a repeated passage where they were.
     """
-    return let(F.split(text, "\n"), lambda lines: cut_array(lines, _chunk_ends(lines), "\n"))
+
+    def cut(lines: Column) -> Column:
+        bounds = F.array_distinct(F.concat(F.array(F.lit(0)), _chunk_ends(lines), F.array(F.size(lines))))
+        return let(bounds, lambda b: F.transform(F.slice(b, F.lit(1), F.size(b) - 1), lambda start, i: _run(lines, start, F.get(b, i + 1) - start)))
+
+    return let(F.split(text, "\n"), cut)
+
+
+def line_pairs(text: Column) -> Column:
+    """Every line of a text with the next one, in the form of ``line_chunks``."""
+    return let(
+        F.split(text, "\n"),
+        lambda lines: F.transform(F.slice(lines, F.lit(1), F.size(lines) - 1), lambda _, i: _run(lines, i, F.lit(2))),
+    )
+
+
+def _run(lines: Column, start: Column, size: Column) -> Column:
+    return F.struct(start.alias("start"), size.alias("lines"), F.array_join(F.slice(lines, start + 1, size), "\n").alias("passage"))
 
 
 def _chunk_ends(lines: Column) -> Column:
@@ -29,32 +46,52 @@ def _chunk_ends(lines: Column) -> Column:
     return F.filter(ends, lambda i: i.isNotNull())
 
 
+def _later_copies(runs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The places ``(doc, row_key, start, lines)`` of runs that an earlier place holds too.
+
+    ``known`` has places ``(own_id, own_key, own_start)`` that need no look-up.
+    """
+    runs = runs.filter((F.col("lines") > 1) & F.col("passage").rlike(r"[^\x20\x09-\x0D]")).withColumn("hash", F.xxhash64("passage"))
+    counted = cut_lineage(runs.groupBy("hash").count().filter("count > 1").select("hash"), "line_dedup")
+    repeated = runs.join(counted, "hash")
+    if known is not None:
+        same = (F.col("row_key") == F.col("own_key")) & (F.col("start") == F.col("own_start")) & F.col("doc").eqNullSafe(F.col("own_id"))
+        repeated = repeated.join(known, same, "left_anti")
+    repeated = cut_lineage(repeated, "line_dedup")
+    first = repeated.groupBy("hash", "passage").agg(F.min(F.struct("doc", "row_key", "start")).alias("first"))
+    # A run that shares lines with the first place is no copy of it.
+    apart = ~F.struct("doc", "row_key").eqNullSafe(F.struct("first.doc", "first.row_key")) | (F.col("start") >= F.col("first.start") + F.col("lines"))
+    return cut_lineage(repeated.join(first, ["hash", "passage"]).filter(apart).select("doc", "row_key", "start", "lines"), "line_dedup")
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every multi-line chunk that an earlier place of the corpus already holds.
+    """Remove every run of two or more lines that an earlier place of the corpus already holds.
 
     Returns all rows and columns of ``docs`` with the text column shortened.
-    Chunks are equal when their bytes are; the first by (document id, place)
-    stays.  Chunks of a single line, and of white space only, always stay.
+    Runs are equal when their bytes are; the first by (document id, place)
+    stays.  Lines that repeat alone, and runs of white space only, always stay.
     Null and empty texts are returned as they are.  Rows that repeat id and
     text are one document: they come back alike.  A null id sorts first.
 
-    Only chunks whose hash occurs more than once are compared and moved; a
-    chunk found in thousands of documents is reduced in each task before it
-    is.  The texts themselves are moved once, by document.
+    Long passages go by content-defined chunks.  What those leave of a repeated
+    run, at its ends or where it is too short to hold a chunk, goes by pairs of
+    neighbouring lines.  Only runs whose hash occurs more than once are
+    compared; a run found in thousands of documents is reduced in each task
+    before it is.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
-    chunks = docs.select(
-        F.col(id_col).alias("doc"), key.alias("row_key"), F.posexplode(line_chunks(F.col(text_col))).alias("place", "chunk")
-    ).filter(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
-    chunks = chunks.withColumn("hash", F.xxhash64("chunk"))
-    counted = cut_lineage(chunks.groupBy("hash").count().filter("count > 1").select("hash"), "line_dedup")
-    repeated = cut_lineage(chunks.join(counted, "hash"), "line_dedup")
-    first = repeated.groupBy("hash", "chunk").agg(F.min(F.struct("doc", "row_key", "place")).alias("first"))
-    later = repeated.join(first, ["hash", "chunk"]).filter(~F.struct("doc", "row_key", "place").eqNullSafe(F.col("first")))
-    dropped = later.groupBy(F.col("doc").alias("own_id"), F.col("row_key").alias("own_key")).agg(F.collect_set("place").alias("dropped"))
-
-    kept = F.filter(line_chunks(F.col(text_col)), lambda c, i: ~F.array_contains("dropped", i))
-    text = F.when(F.col("dropped").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    runs = lambda cut: docs.select(F.col(id_col).alias("doc"), key.alias("row_key"), F.inline(cut(F.col(text_col))))
+    chunks = _later_copies(runs(line_chunks))
+    inside = F.explode(F.sequence("start", F.col("start") + F.col("lines") - 2))
+    pairs = _later_copies(runs(line_pairs), chunks.select(F.col("doc").alias("own_id"), F.col("row_key").alias("own_key"), inside.alias("own_start")))
+    lines = chunks.unionByName(pairs).select("doc", "row_key", F.explode(F.sequence("start", F.col("start") + F.col("lines") - 1)).alias("line"))
+    dropped = lines.groupBy(F.col("doc").alias("own_id"), F.col("row_key").alias("own_key")).agg(F.collect_set("line").alias("dropped"))
+
+    def kept(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("dropped").isNull(), F.col(text_col)).otherwise(let(F.split(F.col(text_col), "\n"), kept))
     names = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     own = (key == F.col("own_key")) & F.col(id_col).eqNullSafe(F.col("own_id"))
     return docs.join(dropped, own, "left").select(*names)

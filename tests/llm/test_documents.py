@@ -113,6 +113,23 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert all(k in whole for k in kept)
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    rng = random.Random(6)
+    texts = ["\n".join(rng.choice(WORDS[:25]) for _ in range(rng.randint(1, 9))) for _ in range(120)]
+    texts += ["same\nsame\nsame", "new\nsame\nsame\nother", "one\ntwo", "zero\none\ntwo\nthree", "two\nthree\none"]
+    first, expected = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            d, k = first.setdefault(pair, (doc, i))
+            if d < doc or i > k + 1:
+                gone |= {i, i + 1}
+        expected.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    assert expected[-5:] == ["same\nsame\nsame", "new\nother", "one\ntwo", "zero\nthree", "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()} == dict(enumerate(expected))
+
+
 def test_source_targets():
     assert mixing.source_targets([("b", 100), ("a", 100), (None, 100)], (5, 2, 1), 3) == {"a": 187.5, "b": 75.0, None: 37.5}
     assert mixing.source_targets([("a", 10), ("b", 100), ("c", 100)], (5, 2, 1), 3) == {"a": 30, "b": 120.0, "c": 60.0}
