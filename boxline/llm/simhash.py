@@ -46,7 +46,10 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``(doc_id, bits)`` per row of ``docs``; ``bits`` is the fingerprint's bits as a signed BIGINT."""
+    """``(doc_id, text_key, bits)`` per row of ``docs``.
+
+    ``bits`` is the fingerprint's bits as a signed BIGINT, ``text_key`` a hash of the whole text.
+    """
     ship_package()
 
     @F.arrow_udf("bigint")
@@ -55,7 +58,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
         return pa.array(found.view(np.int64))
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return spread(rows).select("doc_id", bits("text").alias("bits"))
+    return spread(rows).select("doc_id", F.xxhash64("text").alias("text_key"), bits("text").alias("bits"))
 
 
 def _cell(bits) -> list:
@@ -113,6 +116,16 @@ def linked_fingerprints(bits: DataFrame, max_distance: int) -> DataFrame:
     return pairs.mapInArrow(compare, "a bigint, b bigint")
 
 
+def _chains(rows: DataFrame, max_distance: int) -> DataFrame:
+    """``(bits, first, chain)`` per distinct fingerprint: its smallest document id, and its group."""
+    chains = connected_components(linked_fingerprints(rows, max_distance))
+    first = rows.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    first = first.join(chains, F.col("bits") == F.col("node"), "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("chain")
+    )
+    return cut_lineage(first, "simhash")
+
+
 def simhash_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
@@ -130,14 +143,29 @@ def simhash_groups(
     """
     ship_package()
     rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
-    chains = connected_components(linked_fingerprints(rows, max_distance))
-    first = rows.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    first = first.join(chains, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("chain")
-    )
-    first = cut_lineage(first, "simhash")
+    first = _chains(rows, max_distance)
     lowest = first.groupBy("chain").agg(F.min("first").alias("component_id"))
     named = first.join(lowest, "chain").select("bits", "component_id")
     return rows.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """Keep one row of each group that ``simhash_groups`` finds, with all its columns.
+
+    It is the one with the smallest id; a row without an id is kept only where
+    all rows of its group have none.
+    """
+    rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
+    alike = rows.groupBy("doc_id", "text_key", "bits").count().join(_chains(rows, max_distance).select("bits", "chain"), "bits")
+    low = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "count")).alias("low")
+    kept = alike.groupBy("chain").agg(low).select(F.col("low.doc_id").alias("own_id"), F.col("low.text_key").alias("own_key"), F.col("low.count").alias("n"))
+    kept = cut_lineage(kept, "simhash")
+    same = (F.xxhash64(F.col(text_col).cast("binary")) == F.col("own_key")) & F.col(id_col).eqNullSafe(F.col("own_id"))
+    found = docs.join(kept.select("own_id", "own_key"), same)
+    if not kept.filter("n > 1").isEmpty():
+        found = found.dropDuplicates(["own_id", "own_key"])
+    return found.select(*docs.columns)

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from boxline.llm import exact_dedup, language, licenses, line_dedup, mixing, packing, simhash
 from boxline.llm.components import connected_components
 
@@ -74,6 +75,14 @@ def test_simhash_groups(spark, docs):
     assert [rows[i].component_id for i in range(len(TEXTS))] == lowest_reachable(len(TEXTS), links)
 
 
+def test_one_row_of_each_group_stays(spark):
+    alone, twice, mixed = (prose(60) for _ in range(3))
+    rows = [(None, alone, 0), (None, twice, 1), (None, twice, 1), (None, mixed, 2), (7, mixed, 3), (5, mixed.upper(), 4), (5, prose(60), 5), (8, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.n for r in kept.collect()) == [0, 1, 4, 5, 6]
+
+
 def test_linked_fingerprints_lose_no_link(spark):
     rng = random.Random(1)
     prints = list({rng.getrandbits(64) for _ in range(150)})
