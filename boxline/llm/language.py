@@ -120,6 +120,8 @@ class LanguageModels:
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the text is rejected as none of the languages."""
+        if not self.languages:
+            return UNKNOWN, 0.0, not any(map(str.isalpha, text or ""))
         entropy, n = self.entropy(text or "")
         if not n:
             return UNKNOWN, 0.0, True
@@ -189,6 +191,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``CALIBRATION_DOCS`` others calibrated on, or, where it has fewer, three
     quarters and one quarter of them; a hash of the id chooses them.  Runs are
     counted on the executors; the driver gets counts of different runs only.
+    Without labelled text to learn from, the models have no languages.
     """
     ship_package()
     labelled = docs.select(
@@ -197,7 +200,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ).filter("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModels([])
     wanted = TRAINING_DOCS + CALIBRATION_DOCS
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, wanted / n))])
     sample = labelled.withColumn("draw", F.col("draw") / shares[F.col("lang")]).filter("draw < 1")
@@ -221,6 +224,8 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for batch in counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow().to_batches(max_chunksize=10_000):
         for lang, run, n in zip(*(column.to_pylist() for column in batch.columns)):
             counts.setdefault(lang, Counter())[run] = n
+    if not counts:
+        return LanguageModels([])
     models = learn_models(counts)
     del counts
 
@@ -242,7 +247,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
     per character is lowest (of equal ones the first by name).  A text that is
     null or has no letter is ``und`` with score 0.  ``rejected`` marks those,
     and texts that cost more than any text the limit was calibrated on: text
-    in none of the languages.
+    in none of the languages.  Models without languages call every text
+    ``und`` with score 0 and reject only those without letters.
     """
     ship_package()
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])

@@ -11,7 +11,10 @@ from boxline.util import cut_lineage, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in none of the languages that label the documents."""
+    """Drop documents without letters or in none of the languages that label the documents.
+
+    Where no document is labelled, all that have letters are kept.
+    """
     models = language.learn_languages(docs.filter(~held_out(F.col("doc_id"))))
     return language.identify_languages(docs, models).filter("not language.rejected").select(*docs.columns)
 

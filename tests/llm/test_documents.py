@@ -201,6 +201,15 @@ def test_languages_of_held_out_texts(spark):
     assert (odd.lang_pred[[900, 901, 902]] == "und").all() and odd.rejected.all()
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "some words", None), (2, "12 !", None), (3, None, "aa"), (None, "ab", None)]])
+def test_languages_without_labelled_texts(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, language.learn_languages(docs)).select("language.*").collect()
+    assert [tuple(r) for r in found] == [("und", 0.0, t in ("12 !", None)) for _, t, _ in rows]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert [tuple(r) for r in kept] == [r for r in rows if r[1] not in ("12 !", None)]
+
+
 def test_license_notices(spark):
     mit = dict(licenses.NOTICES[2:3])["MIT"]
     changed = mit.replace("free of charge", "at no charge").replace("without limitation", "without any limitation")
