@@ -72,6 +72,24 @@ def _longest_ascending(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
+def _peaks(starts: np.ndarray, room: int, least: float) -> list[tuple[int, int]]:
+    """First and last of the ``starts`` within ``room`` of each other where most gather, and at least ``least``.
+
+    Pairs that a template repeats also point to shifted starts; those are fewer
+    than the pairs that agree on the right one.
+    """
+    ends = np.searchsorted(starts, starts + room, side="right")
+    sizes = ends - np.arange(len(starts))
+    taken, peaks = np.zeros(len(starts), bool), []
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        if sizes[i] < least:
+            break
+        if not taken[i] and (~taken[i : ends[i]]).sum() >= least:
+            taken[i : ends[i]] = True
+            peaks.append((int(starts[i]), int(starts[ends[i] - 1])))
+    return peaks
+
+
 class Scanner:
     """Finds the notices of a set of templates in texts."""
 
@@ -93,23 +111,24 @@ class Scanner:
         words = words_of(text or "")
         numbers = np.fromiter((self.number.get(w, 0) for w in words), np.int64, len(words))
         keys = numbers[:-1] * self.base + numbers[1:]
-        hits: dict[int, list[tuple[int, int]]] = {}
+        hits: dict[int, list[int]] = {}
         for at in np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0)).tolist():
             for t, k in self.owners.get(int(keys[at]), ()):
-                hits.setdefault(t, []).append((at - k, at))
+                hits.setdefault(t, []).append(at - k)
         found = []
         for t, own in hits.items():
             name, template = self.templates[t]
             room = max(2, len(template) // 4)
-            own.sort()
-            cuts = [0, *(k for k in range(1, len(own)) if own[k][0] - own[k - 1][0] > room), len(own)]
-            for a, b in zip(cuts, cuts[1:]):
-                if b - a < PAIRS * (len(template) - 1):
-                    continue
-                start = max(0, own[a][0] - room)
-                pairs = patience_pairs(words[start : own[b - 1][0] + len(template) + room], template)
+            for low, high in _peaks(np.sort(np.array(own)), room, PAIRS * (len(template) - 1)):
+                aligned = []
+                # Without room first: the room may hold parts of a neighbouring notice.
+                for spare in (0, room):
+                    start = max(0, low - spare)
+                    pairs = patience_pairs(words[start : high + len(template) + spare], template)
+                    aligned.append([(start + i, k) for i, k in pairs])
+                pairs = max(aligned, key=len)
                 if len(pairs) >= self.coverage * len(template):
-                    found.append((len(pairs), name, len(pairs) / len(template), start + pairs[0][0], start + pairs[-1][0]))
+                    found.append((len(pairs), name, len(pairs) / len(template), pairs[0][0], pairs[-1][0]))
         kept: list[tuple[str, float, int, int]] = []
         for _, name, share, first, last in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
             if all(last < f or first > e for _, _, f, e in kept):

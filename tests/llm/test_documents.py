@@ -222,6 +222,15 @@ def test_license_notices(spark):
     assert found[2:] == [(2, "CC-BY-NC-4.0", 1.0)] * 2
 
 
+@pytest.mark.parametrize("between", [0, 1, 5, 12, 19, 40])
+def test_neighbouring_notices_are_told_apart(between):
+    mit = dict(licenses.NOTICES[2:3])["MIT"]
+    text = " ".join([prose(30), mit, prose(between), mit, prose(between), mit, prose(30)])
+    size = len(licenses.words_of(mit))
+    found = licenses.Scanner(licenses.NOTICES, licenses.COVERAGE).scan(text)
+    assert found == [("MIT", 1.0, at, at + size - 1) for at in (30 + k * (size + between) for k in range(3))]
+
+
 OPERATORS = {
     "simhash": simhash.simhash_groups,
     "exact": exact_dedup.exact_groups,
