@@ -90,21 +90,39 @@ def _peaks(starts: np.ndarray, room: int, least: float) -> list[tuple[int, int]]
     return peaks
 
 
+def marked_words(notice: str) -> tuple[list[str], list[range]]:
+    """The words of a notice, and the places of each phrase that it has in braces."""
+    words, phrases = [], []
+    for k, part in enumerate(re.split("[{}]", notice)):
+        own = words_of(part)
+        if k % 2:
+            phrases.append(range(len(words), len(words) + len(own)))
+        words += own
+    return words, phrases
+
+
+def _decided(pairs: list[tuple[int, int]], phrases: list[range]) -> bool:
+    """Whether every phrase is aligned in full and stands together in the text."""
+    place = {k: i for i, k in pairs}
+    return all(k in place and place[k] - k == place.get(own[0], -1) - own[0] for own in phrases for k in own)
+
+
 class Scanner:
     """Finds the notices of a set of templates in texts."""
 
     def __init__(self, notices: list[tuple[str, str]], coverage: float):
         self.coverage = coverage
-        self.templates = [(name, words_of(text)) for name, text in notices]
-        known = sorted({w for _, words in self.templates for w in words})
+        self.templates = [(name, *marked_words(text)) for name, text in notices]
+        known = sorted({w for _, words, _ in self.templates for w in words})
         self.number = {w: k + 1 for k, w in enumerate(known)}
         self.base = len(known) + 1
         pairs = [
             (self.number[a] * self.base + self.number[b], t, k)
-            for t, (_, words) in enumerate(self.templates) for k, (a, b) in enumerate(zip(words, words[1:]))
+            for t, (_, words, _) in enumerate(self.templates) for k, (a, b) in enumerate(zip(words, words[1:]))
         ]
-        self.pairs = sorted({p for p, _, _ in pairs})
-        self.owners = {p: [(t, k) for q, t, k in pairs if q == p] for p in self.pairs}
+        self.owners: dict[int, list[tuple[int, int]]] = {}
+        for p, t, k in pairs:
+            self.owners.setdefault(p, []).append((t, k))
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """``(license, coverage, first word, last word)`` of each notice, by place; no two overlap."""
@@ -117,7 +135,7 @@ class Scanner:
                 hits.setdefault(t, []).append(at - k)
         found = []
         for t, own in hits.items():
-            name, template = self.templates[t]
+            name, template, phrases = self.templates[t]
             room = max(2, len(template) // 4)
             for low, high in _peaks(np.sort(np.array(own)), room, PAIRS * (len(template) - 1)):
                 aligned = []
@@ -126,8 +144,8 @@ class Scanner:
                     start = max(0, low - spare)
                     pairs = patience_pairs(words[start : high + len(template) + spare], template)
                     aligned.append([(start + i, k) for i, k in pairs])
-                pairs = max(aligned, key=len)
-                if len(pairs) >= self.coverage * len(template):
+                pairs = max(aligned, key=lambda p: (_decided(p, phrases), len(p)))
+                if len(pairs) >= self.coverage * len(template) and _decided(pairs, phrases):
                     found.append((len(pairs), name, len(pairs) / len(template), pairs[0][0], pairs[-1][0]))
         kept: list[tuple[str, float, int, int]] = []
         for _, name, share, first, last in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
@@ -144,7 +162,8 @@ def license_notices(
     Returns one row per notice: ``doc_id``, ``license``, ``coverage`` (share of
     the template's words found in order), and ``first_word`` and ``last_word``
     (places from 0 among the text's words).  Case and punctuation don't count.
-    Of overlapping matches the one with most words is reported.  Null and
+    The phrases that a template has in braces, such as name and version, must
+    stand in the text as they are.  Of overlapping matches the one with most words is reported.  Null and
     empty texts have none; repeated rows are reported as often as they come.
     """
     ship_package()

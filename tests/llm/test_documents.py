@@ -14,7 +14,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from boxline.llm import exact_dedup, language, licenses, line_dedup, mixing, packing, simhash
+from boxline.llm import exact_dedup, language, license_texts, licenses, line_dedup, mixing, packing, simhash
 from boxline.llm.components import connected_components
 
 # Made-up texts: prose, copies, near copies, odd white space, and nothing at all.
@@ -231,6 +231,23 @@ def test_neighbouring_notices_are_told_apart(between):
     assert found == [("MIT", 1.0, at, at + size - 1) for at in (30 + k * (size + between) for k in range(3))]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Licensed under the BSD License.", "BSD"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Licensed under the Foo License.", None),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    (license_texts.BSD_START + license_texts.BSD_TWO, "BSD-2-Clause"),
+    (license_texts.BSD_START + license_texts.BSD_TWO + license_texts.BSD_NAMES, "BSD-3-Clause"),
+])
+def test_deciding_words_name_the_license(text, name):
+    text = re.sub("[{}]", "", text)
+    found = licenses.Scanner(licenses.NOTICES, licenses.COVERAGE).scan(f"{prose(9)} {text} {prose(9)}")
+    assert [x[0] for x in found] == ([name] if name else [])
+
+
 OPERATORS = {
     "simhash": simhash.simhash_groups,
     "exact": exact_dedup.exact_groups,
