@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxline.llm import embeddings, exact_dedup, language, licenses, line_dedup, mixing, packing, simhash, substrings, warc
-from boxline.util import run_folder, table_path
+from boxline.llm import (
+    embeddings, exact_dedup, language, licenses, line_dedup, mixing, packing, periodic, sharding, simhash, substrings, vector_codes, warc,
+)
+from boxline.util import bounded_broadcast, cut_lineage, run_folder, table_path
+
+#: Labels whose error sums are sent to every task, at most.
+BROADCAST_LABELS = 100_000
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,3 +81,38 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier document already has."""
     return line_dedup.drop_repeated_passages(documents(spark, tables))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of every document, and its place there: 24 shards of equal counts and like mixture."""
+    plan = sharding.shard_plan(documents(spark, tables).select("doc_id", "text", "source"), shards=24)
+    return plan.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its longest run of periodic words, and digests of all runs and of the text without repeats."""
+    found = periodic.periodic_runs(docs)
+    rank = lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))
+    longest = F.array_max(F.transform("runs", rank))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    rows = found.select("doc_id", "collapsed", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), listed.alias("listed"))
+    return rows.select(
+        "doc_id",
+        "n_runs",
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.col("n_runs") > 0, F.concat("listed", F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings as codes of 16 parts, with the error of each and of all vectors that share its label."""
+    coded, books = vector_codes.compress(spark.read.parquet(table_path(tables, "embeddings")), parts=16, entries=64, rounds=2)
+    coded = cut_lineage(coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for _, own in sorted(books.items()) for book in own for x in book.ravel().tolist())
+    joined = coded.join(bounded_broadcast(by_label, BROADCAST_LABELS), F.col("label").eqNullSafe(F.col("own_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
