@@ -14,6 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from boxline.util import cut_lineage, ship_package, spread
 
@@ -38,6 +39,19 @@ def tokenizer(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+@cache
+def patient_tokenizer(folder: str) -> Tokenizer:
+    """The same tokenizer, several times slower, for texts of any make."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def _encode(part: str, folder: str) -> np.ndarray:
+    try:
+        return tokenizer(folder).encode_to_numpy(part, allowed_special="all")
+    except ValueError:  # The split pattern gives up on about a million spaces in a row.
+        return np.array(patient_tokenizer(folder).encode(part, add_special_tokens=False).ids, np.uint32)
+
+
 def _parts(text: str) -> Iterator[str]:
     at = 0
     while len(text) - at > PART and (cut := BETWEEN_WORDS.search(text, at + PART)):
@@ -48,8 +62,7 @@ def _parts(text: str) -> Iterator[str]:
 
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """A document's ids: those of its whole text, then the closing id."""
-    encode = tokenizer(folder).encode_to_numpy
-    parts = [encode(part, allowed_special="all") for part in _parts(text or "")]
+    parts = [_encode(part, folder) for part in _parts(text or "")]
     return np.concatenate([*parts, [CLOSING_ID]]).astype("<u4")
 
 
