@@ -157,15 +157,16 @@ def keep_one_per_group(
     """Keep one row of each group that ``simhash_groups`` finds, with all its columns.
 
     It is the one with the smallest id; a row without an id is kept only where
-    all rows of its group have none.
+    all rows of its group have none.  Of rows that repeat id and text one stays.
     """
     rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
     alike = rows.groupBy("doc_id", "text_key", "bits").count().join(_chains(rows, max_distance).select("bits", "chain"), "bits")
     low = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "count")).alias("low")
     kept = alike.groupBy("chain").agg(low).select(F.col("low.doc_id").alias("own_id"), F.col("low.text_key").alias("own_key"), F.col("low.count").alias("n"))
     kept = cut_lineage(kept, "simhash")
-    same = (F.xxhash64(F.col(text_col).cast("binary")) == F.col("own_key")) & F.col(id_col).eqNullSafe(F.col("own_id"))
-    found = docs.join(kept.select("own_id", "own_key"), same)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("binary")).alias("key"))
+    found = rows.join(kept.select("own_id", "own_key"), (F.col("key") == F.col("own_key")) & F.col("id").eqNullSafe(F.col("own_id")))
     if not kept.filter("n > 1").isEmpty():
         found = found.dropDuplicates(["own_id", "own_key"])
-    return found.select(*docs.columns)
+    return found.select("row.*")
