@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -139,6 +140,45 @@ def test_every_repeated_run_of_lines_goes(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()} == dict(enumerate(expected))
 
 
+def test_blank_lines_in_repeated_runs_of_lines(spark):
+    texts = ["a\n\n\n\n\nb\nc", "x\na\n\n\n\n\nb\nc", "\n\n\n", "d\n\n\n\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert rows == {0: texts[0], 1: "x\n\n", 2: texts[2], 3: texts[3]}
+
+
+def test_lines_that_share_an_id_are_told_apart(spark, monkeypatch):
+    whole = line_dedup.line_id
+    weak = lambda line, seed: whole(F.length(line) if seed == 0 else line, seed)
+    monkeypatch.setattr(line_dedup, "line_id", weak)
+    docs = spark.createDataFrame([(1, "one\ntwo"), (2, "six\nten"), (3, "one\ntwo")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()} == {1: "one\ntwo", 2: "six\nten", 3: ""}
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["dropped", "own_id", "own_key", "language", "a.b", "row", "text_key", "gone"]
+    rows = [(i, f"{prose(50)}\n{prose(9)}\n{BASE}", "en", f"s{i % 2}", 0, *[f"{n}{i}" for n in names]) for i in range(30)]
+    rows += [rows[4], (None, None, None, None, None, *[None] * len(names)), (31, "", "en", "s0", 0, *names)]
+    kinds = ["doc_id long", "text string", "lang string", "source string", "n_chars long", *[f"`{n}` string" for n in names]]
+    for table in (spark.createDataFrame(rows, ", ".join(kinds)), spark.createDataFrame([], ", ".join(kinds))):
+        docs = table
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = spark.createDataFrame(stage(spark, docs, "").collect(), table.schema)
+            assert docs.columns == table.columns, name
+            for r in docs.filter("doc_id < 30").collect():
+                assert list(r)[5:] == [f"{n}{r.doc_id}" for n in names], name
+        packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+        assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+@pytest.mark.parametrize("unit", [" ", "\n", "a"])
+def test_very_long_runs_of_one_character_are_tokenised(unit):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "some words " + unit * 2_000_000 + "x"
+    expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, folder).tolist() == [*expected, 1]
+
+
 def test_source_targets():
     assert mixing.source_targets([("b", 100), ("a", 100), (None, 100)], (5, 2, 1), 3) == {"a": 187.5, "b": 75.0, None: 37.5}
     assert mixing.source_targets([("a", 10), ("b", 100), ("c", 100)], (5, 2, 1), 3) == {"a": 30, "b": 120.0, "c": 60.0}
