@@ -12,15 +12,18 @@ For each keyed request ``r``, in ``seq`` order within its market:
 requests, and a repost resets TEU without refunding earlier draws.
 
 Each match changes what later requests see, so this is a sequential replay.
-It splits exactly in two ways, and Spark runs the pieces in parallel:
+It splits exactly in three ways, and Spark runs the pieces in parallel:
 
 * by market, since markets are independent books;
 * by side: a request inserts into its own type's book and probes the
   opposite side, so the Supply book and the Demand book evolve
   independently.  Types other than Supply and Demand are stored but never
-  searched; they only need last-write-wins (``requests.upsert``).
+  searched; they only need last-write-wins (``requests.upsert``);
+* by date island: entries can only compete for a request when their periods
+  touch, so stretches of dates that no entry bridges are replayed apart (see
+  ``with_date_islands``).
 
-Events are partitioned by (market, side) and sorted (stored entries first,
+Events are partitioned by book and island and sorted (stored entries first,
 then by seq); an Arrow function (``mapInArrow``) streams through them,
 holding only the current book in id order, and answers each probe from block
 summaries and the few blocks that could serve it.  A book with more
@@ -213,7 +216,7 @@ class _Out:
 
 
 def replay_sorted(batches):
-    """Replay every (market, side) book of a partition sorted by (market, side, order).
+    """Replay every part of a book in a partition sorted by (market, side, island, order).
 
     Events arrive in Arrow batches, stored entries first and then by seq, so
     they stream through: only the current book is held in memory.  Each
@@ -226,6 +229,7 @@ def replay_sorted(batches):
     for batch in batches:
         markets = batch.column("market").to_pylist()
         sides = batch.column("side").to_pylist()
+        islands = batch.column("island").to_pylist()
         kind = batch.column("kind").to_numpy(zero_copy_only=False)
         seq, _ = _ints(batch, "seq")
         ids = batch.column("id").to_pylist()
@@ -234,7 +238,7 @@ def replay_sorted(batches):
         teu = _ints(batch, "teu")[0]
         ver, ver_null = _ints(batch, "version")
         for i in range(batch.num_rows):
-            k = (markets[i], sides[i])
+            k = (markets[i], sides[i], islands[i])
             if k != key:
                 if book is not None:
                     yield from out.entries(key[0], key[1], book)
@@ -279,40 +283,73 @@ def replay_events(posts: DataFrame, initial: DataFrame | None) -> DataFrame:
     return events.select(*cols)
 
 
+#: What one replay task works through in order.
+PART_OF_BOOK = ["market", "side", "island"]
+
+
+def with_date_islands(events: DataFrame) -> DataFrame:
+    """Add ``island``, the first date of the stretch of dates an event belongs to.
+
+    An entry serves a request only if it covers its dates; for an inverted
+    request, if it touches them.  Lay out the periods of all entries, each
+    spanning every version posted under its id, and of all inverted requests:
+    where a period starts after all earlier ones have ended, nothing before
+    and after can ever meet.  A request between two islands goes to the
+    earlier one and finds nothing there.  Events without a market stay
+    together.
+
+    Periods are reduced to one row per start date before the running maximum
+    is taken, so a market's work here grows with its dates, not its requests.
+    """
+    book = ["market", "side"]
+    stored = F.col("kind") != F.lit(PROBE)
+    dated = events.withColumn("start", F.least("from_date", "to_date"))
+    end = F.greatest("from_date", "to_date")
+    spans = dated.where(stored).groupBy(*book, "id").agg(F.min("start").alias("start"), F.max(end).alias("reach")).drop("id")
+    others = dated.select(*book, "start", F.when(~stored & (F.col("from_date") > F.col("to_date")), end).alias("reach"))
+    dates = spans.unionByName(others).groupBy(*book, "start").agg(F.max("reach").alias("reach"))
+    upto = Window.partitionBy(*book).orderBy("start")
+    before = F.max("reach").over(upto.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("reach").isNotNull() & (before.isNull() | (F.col("start") > before))
+    dates = dates.select(*book, "start", F.when(opens, F.col("start")).alias("island"))
+    dates = dates.select(*book, "start", F.max("island").over(upto).alias("island"))
+    return dated.join(dates, [*book, "start"], "left").select(*events.columns, "island")
+
+
 # Largest number of entries of one book that a replay task holds at once.
 MAX_BOOK_ENTRIES = 4_000_000
 
 
 def _replay_pass(events: DataFrame) -> DataFrame:
-    ordered = events.repartition("market", "side").sortWithinPartitions(
-        "market", "side", (F.col("kind") != F.lit(STORED)).alias("_late"), "seq"
+    ordered = events.repartition(*PART_OF_BOOK).sortWithinPartitions(
+        *PART_OF_BOOK, (F.col("kind") != F.lit(STORED)).alias("_late"), "seq"
     )
     return ordered.mapInArrow(replay_sorted, REPLAY_OUT)
 
 
 def _id_ranges(inserts: DataFrame, max_entries: int) -> DataFrame:
-    """(market, side, id, part): consecutive id ranges of at most ``max_entries`` ids per book.
+    """The part of a book and id with ``part``: consecutive id ranges of at most ``max_entries`` ids.
 
     A distributed sort numbers the ids in byte order; ``rank_in_groups``
     turns that into ranks within each book without gathering a book in one
     task.
     """
-    ids = inserts.select("market", "side", "id").distinct()
+    ids = inserts.select(*PART_OF_BOOK, "id").distinct()
     numbered = cut_lineage(
-        ids.orderBy("market", "side", "id").withColumn("_k", F.monotonically_increasing_id()), "book-ids"
+        ids.orderBy(*PART_OF_BOOK, "id").withColumn("_k", F.monotonically_increasing_id()), "book-ids"
     )
-    ranked = rq.rank_in_groups(numbered, ["market", "side"], "_k")
-    return ranked.select("market", "side", "id", F.floor(F.col("rank0") / F.lit(max_entries)).cast("int").alias("part"))
+    ranked = rq.rank_in_groups(numbered, PART_OF_BOOK, "_k")
+    return ranked.select(*PART_OF_BOOK, "id", F.floor(F.col("rank0") / F.lit(max_entries)).cast("int").alias("part"))
 
 
 def replay(posts: DataFrame, initial: DataFrame | None = None, max_entries: int = MAX_BOOK_ENTRIES) -> DataFrame:
     """Run the replay; returns probe and entry rows (see ``replay_sorted``).
 
-    Events are hash-partitioned by (market, side) and sorted within each
-    partition (Spark's sort spills to disk), so every book's events arrive
-    in order and stream through the replay, which holds only the book.
+    Events are hash-partitioned by book and date island and sorted within each
+    partition (Spark's sort spills to disk), so their events arrive in order
+    and stream through the replay, which holds only that part of the book.
 
-    A book with more than ``max_entries`` distinct ids is cut into id ranges
+    An island with more than ``max_entries`` distinct ids is cut into id ranges
     and replayed in passes, lowest ids first: pass ``j`` holds only range
     ``j``'s entries and replays the probes that no lower range could serve.
     First fit takes the smallest eligible id, so a probe served in range
@@ -320,21 +357,22 @@ def replay(posts: DataFrame, initial: DataFrame | None = None, max_entries: int
     range's entries change only through the probes that reach it.
     """
     ship_package()
-    events = replay_events(posts, initial)
+    events = with_date_islands(replay_events(posts, initial))
     inserts = events.where(F.col("kind") != F.lit(PROBE))
-    # Inserts per book bound its distinct ids from above and need no shuffle
-    # of ids; the exact count is taken only when that bound is too large.
-    bound = inserts.groupBy("market", "side").count().agg(F.max("count")).first()[0] or 0
+    # Inserts per book bound the distinct ids of its islands from above and need no
+    # shuffle of ids; the exact count is taken only when that bound is too large.
+    stored = replay_events(posts, initial).where(F.col("kind") != F.lit(PROBE))
+    bound = stored.groupBy("market", "side").count().agg(F.max("count")).first()[0] or 0
     if bound <= max_entries:
         return _replay_pass(events)
-    sizes = inserts.select("market", "side", "id").distinct().groupBy("market", "side").count()
+    sizes = inserts.select(*PART_OF_BOOK, "id").distinct().groupBy(*PART_OF_BOOK).count()
     largest = sizes.agg(F.max("count")).first()[0] or 0
     if largest <= max_entries:
         return _replay_pass(events)
 
     parts = _id_ranges(inserts, max_entries)
     n_parts = parts.groupBy("market", "side").agg((F.max("part") + 1).alias("_parts"))
-    staged = cut_lineage(inserts.join(parts, ["market", "side", "id"]), "book-parts")
+    staged = cut_lineage(inserts.join(parts, [*PART_OF_BOOK, "id"]), "book-parts")
     pending = events.where(F.col("kind") == F.lit(PROBE))
     done = []
     passes = (largest + max_entries - 1) // max_entries

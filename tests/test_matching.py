@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxline.operators import allocation as al
 from boxline.operators import matching as mt
+from tests import ledger_model as lm
 
 BIG = 2**62
 
@@ -131,6 +132,40 @@ def test_replay_in_id_ranges_equals_one_pass(spark):
     assert len(one) == len(ranged) and len({key(r) for r in one}) == len(one)
 
 
+POSTS = ("seq bigint, tx_id string, market bigint, type string, id string, vendor string, from_date bigint, "
+         "to_date bigint, teu bigint, constraints string, posted_id_empty boolean")
+
+
+def random_posts(rng, n, seasons, bridges):
+    """Posts whose periods lie in separate seasons, but for a share of ``bridges`` between neighbours."""
+    posts = []
+    for seq in range(1, n + 1):
+        start = rng.randrange(seasons) * 1000 + rng.randint(0, 30)
+        end = start + rng.randint(-8, 30) + (1000 if rng.random() < bridges else 0)
+        posts.append({"seq": seq, "tx_id": "t", "market": 7, "type": rng.choice(["Supply", "Demand", "Demand", "Offer"]),
+                      "id": str(rng.randrange(n)), "vendor": "v", "from_date": start, "to_date": end, "teu": rng.randint(0, 9),
+                      "constraints": "", "posted_id_empty": False})
+    return posts
+
+
+@pytest.mark.parametrize("n, seasons, bridges", [(900, 100, 0.0), (600, 40, 0.02), (300, 2, 0.3)])
+def test_replay_by_date_islands_equals_serial_replay(spark, n, seasons, bridges):
+    posts = random_posts(random.Random(n), n, seasons, bridges)
+    whole = lm.replay(posts, None)
+    out = al.replay(spark.createDataFrame([tuple(p.values()) for p in posts], POSTS)).collect()
+    assert {r.seq: (r.id, r.teu) for r in out if r.row_kind == "probe"} == {s: o[:2] for s, o in whole.outcomes.items()}
+    assert {(r.side, r.id): r.teu for r in out if r.row_kind == "entry"} == {
+        key[1:]: e["teu"] for key, e in whole.book.items() if key[1] in al.SIDES
+    }
+
+
+def test_separate_periods_are_replayed_apart(spark):
+    posts = [p | {"id": str(p["seq"])} for p in random_posts(random.Random(5), 900, 100, 0.0)]
+    events = al.replay_events(spark.createDataFrame([tuple(p.values()) for p in posts], POSTS), None)
+    parts = al.with_date_islands(events).where("side = 'Demand'").select(*al.PART_OF_BOOK).distinct().count()
+    assert parts >= 100
+
+
 def test_capacity_timeline_against_brute_force(spark):
     rng = random.Random(11)
     rows = []
