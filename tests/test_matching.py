@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,39 @@ def test_candidate_pairs_equal_nested_loop(spark, seed):
     assert {tuple(x) for x in got} == brute(requests, entries)
 
 
+def test_uncovered_entries():
+    rng = random.Random(3)
+    rows = [(rng.randint(0, 9), *random_period(rng)) for _ in range(700)] + [(5, 1, 2)] * 3
+    left = [i for i, (q, f, t) in enumerate(rows) if not any(a >= q and b <= f and c >= t for a, b, c in rows[:i])]
+    assert mt.uncovered(*np.array(rows, np.int64).T).tolist() == left
+    assert mt.uncovered(*np.empty((3, 0), np.int64)).tolist() == []
+
+
+def first_of(requests, entries):
+    fits = {}
+    for s, m, eid, eq in brute(requests, entries):
+        fits[s] = min(fits.get(s, (eid, eq)), (eid, eq))
+    return fits
+
+
+@pytest.mark.parametrize("part", [25, 20_000])
+def test_first_fit_equals_nested_loop(spark, monkeypatch, part):
+    monkeypatch.setattr(mt.ever_first, "__defaults__", (part,))
+    monkeypatch.setattr(mt, "PART_REQUESTS", part)
+    rng = random.Random(part)
+    entries = [(rng.choice([1, 1, 2]), rng.choice(["Supply", "Demand"]), f"e{i:04d}", *random_period(rng), rng.randint(0, 9)) for i in range(1500)]
+    entries += [(1, "Supply", "e9", None, 5, 1)]
+    requests = [(s, rng.choice([1, 2, 3]), rng.choice(["Supply", "Demand", "Offer"]), *random_period(rng), rng.randint(0, 9)) for s in range(900)]
+    book = mt.keyed_book(spark.createDataFrame(entries, "market bigint, type string, id string, from_date bigint, to_date bigint, teu bigint"))
+    book = spark.createDataFrame(book.collect(), book.schema)
+    keyed = spark.createDataFrame(requests, "seq bigint, market bigint, type string, from_date bigint, to_date bigint, teu bigint")
+    searched = [(s, m, "Supply" if t == "Demand" else "Demand", f, to, q) for s, m, t, f, to, q in requests]
+    want = first_of(searched, entries[:-1])
+    got = {r.seq: (r.matched_id, r.remaining_teu) for r in mt.first_fit(keyed, book).collect()}
+    assert got == {s: (want[s][0], want[s][1] - q) if s in want else (None, None) for s, *_, q in searched}
+    assert (mt.ever_first(book).count() < len(entries) / 3) == (part == 25)
+
+
 # Posts are "id type from to teu", in seq order from 1; matches "seq: (id, remaining)".
 RULES = {
     "basic": ("s1 Supply 0 100 10; d1 Demand 10 20 4", {2: ("s1", 6)}),
