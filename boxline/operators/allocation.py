@@ -77,7 +77,7 @@ _ARROW_OUT = pa.schema(
 )
 
 
-class _Book:
+class Book:
     """One (market, side) book, in id order, cut into blocks of up to ``WIDTH`` entries.
 
     Every block has a summary (largest TEU, earliest start, latest end).  A
@@ -202,7 +202,7 @@ class _Out:
         c["version"].append(ver)
         c["from_book"].append(from_book)
 
-    def entries(self, market, side, book: _Book):
+    def entries(self, market, side, book: Book):
         """Add a finished book; yields a batch whenever enough rows have gathered."""
         for id_, teu, version, stored in book.entries():
             self.add(market, side, "entry", None, id_, teu, _version(version), bool(stored))
@@ -242,7 +242,7 @@ def replay_sorted(batches):
             if k != key:
                 if book is not None:
                     yield from out.entries(key[0], key[1], book)
-                key, book = k, _Book()
+                key, book = k, Book()
             if kind[i] != PROBE:
                 version = NO_VERSION if ver_null[i] else ver[i]
                 book.put(ids[i], (teu[i], frm[i], to[i], version, kind[i] == STORED))

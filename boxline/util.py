@@ -91,10 +91,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small input held in one file is a single task; this spreads it round
     robin over the cluster's default parallelism.  Large inputs already have
-    more splits than cores and pass through unchanged (no shuffle).
+    more splits than cores and pass through unchanged (no shuffle).  A stream
+    is always spread, since a micro-batch may be a single file.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not df.isStreaming and df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 

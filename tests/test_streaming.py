@@ -53,7 +53,7 @@ def test_post_requests_stream_equals_batch_across_batches_and_restart(spark, tmp
     staged = [f for f in staged if f.startswith("invocations-")]
     os.makedirs(landing)
     base = str(tmp_path / "run")
-    args = (spark, landing, table_path(root, "open_book"), f"{base}/outcomes", f"{base}/state", f"{base}/ck")
+    args = (spark, landing, table_path(root, "open_book"), f"{base}/outcomes", f"{base}/ck")
     # First start: two files, one per micro-batch, then stop.
     for f in staged[:2]:
         os.rename(tmp_path / "staging" / f, os.path.join(landing, f))
@@ -65,7 +65,7 @@ def test_post_requests_stream_equals_batch_across_batches_and_restart(spark, tmp
 
     streamed = ledger_stream.read_outcomes(spark, f"{base}/outcomes")
     assert rows_of(streamed) == rows_of(ledger.post_requests(spark, root))
-    book = ledger_stream.latest_book(spark, f"{base}/state")
+    book = ledger_stream.latest_book(spark, f"{base}/ck")
     assert rows_of(book) == rows_of(ledger.book_as_of(spark, root))
 
 
@@ -75,7 +75,7 @@ def test_post_requests_stream_fails_on_seq_regression(spark, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     base = str(tmp_path / "run")
-    args = (spark, landing, table_path(root, "open_book"), f"{base}/outcomes", f"{base}/state", f"{base}/ck")
+    args = (spark, landing, table_path(root, "open_book"), f"{base}/outcomes", f"{base}/ck")
     inv.where(F.col("seq") > 5000).coalesce(1).write.parquet(str(tmp_path / "a"))
     inv.where(F.col("seq") <= 5000).coalesce(1).write.parquet(str(tmp_path / "b"))
     for name, src in (("invocations-1.parquet", "a"), ("invocations-2.parquet", "b")):
@@ -87,6 +87,25 @@ def test_post_requests_stream_fails_on_seq_regression(spark, tmp_path):
     assert "seq" in str(err.value)
 
 
+def test_a_batch_touches_only_its_own_markets(spark, tmp_path):
+    root = data_root(SF)
+    inv = read_invocations(spark, table_path(root, "invocations"))
+    landing, base = tmp_path / "landing", str(tmp_path / "run")
+    os.makedirs(landing)
+    half = inv.agg(F.max("seq")).first()[0] // 2
+    args = (spark, str(landing), table_path(root, "open_book"), f"{base}/outcomes", f"{base}/ck", {"availableNow": True})
+    books = []
+    for name, part in (("a", inv.where(F.col("seq") <= half)), ("b", inv.where((F.col("seq") > half) & (F.col("market") == 7)))):
+        part.coalesce(1).write.parquet(str(tmp_path / name))
+        file = next(f for f in os.listdir(tmp_path / name) if f.endswith(".parquet"))
+        os.rename(tmp_path / name / file, landing / f"invocations-{name}.parquet")
+        query = ledger_stream.start_post_requests(*args)
+        query.awaitTermination()
+        books.append(rows_of(ledger_stream.latest_book(spark, f"{base}/ck").where("market <> 7")))
+    assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows] == [2]
+    assert books[0] == books[1]
+
+
 @pytest.mark.parametrize("sf", [SF, "odd"])
 def test_feed_streams_match_batch_and_drop_late_copies(spark, tmp_path, sf):
     root = data_root(sf)
