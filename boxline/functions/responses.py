@@ -23,11 +23,8 @@ CARRIERS = ("maersk", "cosco", "cmacgm")
 CMACGM_MEMBER = "coscoCntrRecordList"
 
 
-def _is_json_string(v: Column, path: str, expected: str) -> Column:
-    got = F.try_variant_get(v, path, "variant")
-    return (F.schema_of_variant(got) == F.lit("STRING")) & (
-        F.try_variant_get(v, path, "string") == F.lit(expected)
-    )
+def _is_json_string(member: Column, expected: str) -> Column:
+    return (F.schema_of_variant(member) == F.lit("STRING")) & (member.cast("string") == F.lit(expected))
 
 
 def maersk_usable(status: Column) -> Column:
@@ -48,11 +45,17 @@ def json_members(body: Column) -> Column:
     return F.when(whole, F.get(both, F.lit(0)))
 
 
+def read_members(text: Column, members: str) -> Column:
+    """The named members of a JSON object, typed as declared; of repeated ones the last counts."""
+    return F.from_json(text, members, {"allowSingleQuotes": "false"})
+
+
 def cosco_usable(body: Column) -> Column:
-    v = F.try_parse_json(body)
+    # Only the two members become variants: a variant of the whole body could not hold repeated members.
+    read = read_members(body, "code variant, data struct<content: struct<notFound: variant>>")
     return (
-        _is_json_string(v, "$.code", "200")
-        & _is_json_string(v, "$.data.content.notFound", "")
+        _is_json_string(read["code"], "200")
+        & _is_json_string(read["data"]["content"]["notFound"], "")
         & json_members(body).isNotNull()
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxline.functions import iso6346
-from boxline.functions.responses import CMACGM_MEMBER, usable
+from boxline.functions.responses import CMACGM_MEMBER, json_members, read_members, usable
 from boxline.operators import feed as fd
 from boxline.util import ship_package, utc_day
 
@@ -124,24 +124,50 @@ def tracked_records(routed: DataFrame, answers: DataFrame, responses: DataFrame)
     )
 
 
+def _event_lists(document: F.Column, carrier: F.Column) -> F.Column:
+    """The elements of a document's event lists, as variants."""
+    body = F.try_parse_json(document)
+    many = lambda v, path: F.try_variant_get(v, path, "array<variant>")
+    nothing = F.array().cast("array<variant>")
+    boxes = F.coalesce(many(body, "$.data.content.containers"), nothing)
+    cosco = F.flatten(F.transform(boxes, lambda b: F.coalesce(many(b, "$.history"), nothing)))
+    return (
+        F.when(carrier == F.lit("maersk"), many(body, "$.events"))
+        .when(carrier == F.lit("cosco"), cosco)
+        .when(carrier == F.lit("cmacgm"), many(body, f"$.{CMACGM_MEMBER}"))
+    )
+
+
+def _event_lists_with_repeats(document: F.Column, carrier: F.Column) -> F.Column:
+    """The same for documents that repeat members, which a variant cannot hold: lists are read level by level."""
+    lists = f"events array<string>, {CMACGM_MEMBER} array<string>, data struct<content: struct<containers: array<string>>>"
+    read = read_members(document, lists)
+    boxes = read["data"]["content"]["containers"]
+    history = lambda b: F.coalesce(read_members(b, "history array<string>")["history"], F.array().cast("array<string>"))
+    elements = (
+        F.when(carrier == F.lit("maersk"), read["events"])
+        .when(carrier == F.lit("cosco"), F.flatten(F.transform(boxes, history)))
+        .when(carrier == F.lit("cmacgm"), read[CMACGM_MEMBER])
+    )
+    members = "time variant, eventType variant, location variant, status variant, place variant"
+    return F.transform(elements, lambda e: F.try_parse_json(F.to_json(read_members(e, members))))
+
+
 def container_events(documents: DataFrame) -> DataFrame:
     """One history of container events from the carriers' differently shaped documents.
 
     One row per distinct event with the number of lookups that reported it and
     the earliest of them.  Elements that lack a time, a type or a location, or
-    hold another JSON type there, give no event.
+    hold another JSON type there, give no event; neither do documents that are
+    not one complete JSON object.  Of members that an object repeats, the last
+    counts.
     """
-    body = F.try_parse_json("document")
-    many = lambda v, path: F.try_variant_get(v, path, "array<variant>")
-    nothing = F.array().cast("array<variant>")
-    boxes = F.coalesce(many(body, "$.data.content.containers"), nothing)
-    cosco = F.flatten(F.transform(boxes, lambda b: F.coalesce(many(b, "$.history"), nothing)))
     is_cma = F.col("carrier") == F.lit("cmacgm")
-    elements = (
-        F.when(F.col("carrier") == F.lit("maersk"), many(body, "$.events"))
-        .when(F.col("carrier") == F.lit("cosco"), cosco)
-        .when(is_cma, many(body, f"$.{CMACGM_MEMBER}"))
-    )
+    source = (F.col("document"), F.col("carrier"))
+    single = F.try_parse_json("document").isNotNull()
+    elements = F.when(single, _event_lists(*source)).otherwise(_event_lists_with_repeats(*source))
+    # The parsers ignore what follows the object.
+    elements = F.when(json_members(F.col("document")).isNotNull(), elements)
     events = documents.select("carrier", "container_number", "response_id", "fetched_at", F.explode(elements).alias("e"))
 
     def member(name: str, kind: str, json_type: str) -> F.Column:

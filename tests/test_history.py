@@ -36,6 +36,18 @@ def test_events_of_all_carriers(spark):
     }
 
 
+@pytest.mark.parametrize("tail, events", [("", 1), (" ", 1), ("<html>", 0), ("{}", 0)])
+@pytest.mark.parametrize("extra", ["", '"x":1,"x":[{"y":1,"y":2}],'])
+def test_events_of_documents_that_repeat_members_or_go_on(spark, extra, tail, events):
+    event = '{"time":1,"time":2,"eventType":"LOAD","location":"A","status":"LOAD","place":"A"}' if extra else (
+        '{"time":2,"eventType":"LOAD","location":"A","status":"LOAD","place":"A"}')
+    lists = {"maersk": '"events":[7,%s,null]', "cosco": '"data":{"content":{"containers":[{},3,{"history":[%s]}]}}', "cmacgm": '"coscoCntrRecordList":[%s]'}
+    rows = [(c, "X", 1, DAY, "{" + extra + text % event + "}" + tail) for c, text in lists.items()]
+    docs = spark.createDataFrame(rows, "carrier string, container_number string, response_id long, fetched_at timestamp, document string")
+    found = [(r.carrier, int(r.event_time.timestamp()), r.event_type, r.location) for r in tr.container_events(docs).collect()]
+    assert sorted(found) == [(c, 2, "LOAD", "A") for c in sorted(lists)] * events
+
+
 def test_stays_are_runs_at_one_location(spark):
     at = lambda h: DAY + dt.timedelta(hours=h)
     rows = [("c", "X", at(h), "e", place) for h, place in [(1, "A"), (2, "A"), (3, "B"), (4, "A"), (4, "B")]]

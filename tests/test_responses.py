@@ -39,6 +39,10 @@ CASES = [
     ("cosco", 200, '{"code":"200","data":{"content":{"notFound":""}}}<html>', None, False),
     ("cosco", 200, '{"code":"200","data":{"content":{"notFound":""}}} {}', None, False),
     ("cosco", 200, '{"code":"200","data":{"content":{"notFound":""}}', None, False),
+    ("cosco", 200, '{"x":1,"x":{"a":1,"a":2},"code":"404","code":"200","data":{"content":{"notFound":"","z":1,"z":2}}}', None, True),
+    ("cosco", 200, '{"code":"200","code":200,"data":{"content":{"notFound":""}}}', None, False),
+    ("cosco", 200, '{"code":"200","data":{"content":{"notFound":""}},"data":null}', None, False),
+    ("cosco", 200, '{"code":"200","data":[{"content":{"notFound":""}}]}', None, False),
     ("oceanix", 200, "{}", None, False),
 ]
 
