@@ -7,9 +7,9 @@ passes, so the job enumerates six-digit serials, computes the one check digit
 that fits each, and keeps ``1 <= serial * 10 + digit < boundary``.  That is
 ten times fewer rows than generate-then-filter and needs no string parsing.
 
-Both jobs count numbers out range by range (spread over many tasks) for each
-prefix with ``explode``: the carriers rows never leave Spark, however many
-there are, and there is no join.
+Both jobs pair a generated range, which Spark splits over all cores, with the
+prefixes.  These are a small dimension and are broadcast once counted; with more
+than ``BROADCAST_PREFIXES`` Spark chooses how to pair them.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxline.functions import iso6346
+from boxline.util import bounded_broadcast
 
 MAX_BOUNDARY = 10_000_000
 DEFAULT_BOUNDARY = 200
-#: Numbers of one prefix that are counted out together.
-RANGE = 100_000
+#: Prefixes sent to every task at most.
+BROADCAST_PREFIXES = 100_000
 
 
 def _check_boundary(boundary: int) -> None:
@@ -43,19 +44,9 @@ def _format_number(prefix: Column, n: Column) -> Column:
 
 
 def _expand(prefixes: DataFrame, start: int, end: int) -> DataFrame:
-    """Each row of ``prefixes`` with every ``n`` from ``start`` up to, not including, ``end``.
-
-    A prefix is first given its ranges of numbers, which are spread over the
-    cluster before they are counted out.
-    """
-    if end <= start:
-        return prefixes.select("*", F.lit(start).cast("bigint").alias("n")).limit(0)
-    first = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(end - 1).cast("bigint"), F.lit(RANGE).cast("bigint")))
-    ranges = prefixes.withColumn("_from", first)
-    if end - start > RANGE:
-        ranges = ranges.repartition("prefix", "_from")
-    last = F.least(F.col("_from") + RANGE - 1, F.lit(end - 1))
-    return ranges.withColumn("n", F.explode(F.sequence("_from", last))).drop("_from")
+    """Each row of ``prefixes`` with every ``n`` from ``start`` up to, not including, ``end``."""
+    numbers = prefixes.sparkSession.range(start, max(start, end)).toDF("n")
+    return numbers.crossJoin(bounded_broadcast(prefixes, BROADCAST_PREFIXES)).select(*prefixes.columns, "n")
 
 
 def container_candidates(

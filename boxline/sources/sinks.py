@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxline.functions.responses import CARRIERS
+from boxline.util import cut_lineage
 
 FILE_FORMATS = ("parquet", "json", "orc", "text", "csv")
 DOCUMENTS = "response_id bigint, container_number string, fetched_at timestamp, document string"
@@ -52,8 +53,10 @@ def append_documents(
 
     A collection is created when missing, also when there is nothing to
     store.  For file formats ``target`` is the folder above the collections;
-    a search-index connector gets the collection's name as its index.
+    a search-index connector gets the collection's name as its index.  Documents
+    are worked out once, into the checkpoint folder, and copied from there.
     """
+    documents = cut_lineage(documents, "documents")
     for carrier in CARRIERS:
         own = documents.where(F.col("carrier") == F.lit(carrier)).drop("carrier")
         place = collection(target, carrier) if fmt in FILE_FORMATS else f"{carrier}/containers"
