@@ -483,6 +483,19 @@ class LedgerRun:
             "matched_type", "matched_id", vendor.alias("matched_vendor"), "remaining_teu",
         )
 
+    def vendor_settlement(self) -> DataFrame:
+        """TEU that vendors passed to each other, per market and direction.
+
+        The supply's vendor gives, whichever of the two was posted last.
+        """
+        pairs = self.matched_pairs().where(F.col("request_type").isin(*SIDES))
+        asked = F.col("request_type") == F.lit("Demand")
+        return pairs.groupBy(
+            "market",
+            F.when(asked, F.col("matched_vendor")).otherwise(F.col("request_vendor")).alias("giver"),
+            F.when(asked, F.col("request_vendor")).otherwise(F.col("matched_vendor")).alias("taker"),
+        ).agg(F.count(F.lit(1)).alias("matches"), F.sum("request_teu").cast("bigint").alias("teu"))
+
     def unmatched_demand(self) -> DataFrame:
         d = self.posts.where(F.col("type") == F.lit("Demand"))
         m = self.probes.select("seq", "matched_id")

@@ -14,14 +14,15 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxline.functions import iso6346
 from boxline.functions.responses import CMACGM_MEMBER, json_members, read_members, usable
 from boxline.operators import feed as fd
-from boxline.util import ship_package, utc_day
+from boxline.operators.allocation import running_total
+from boxline.util import cut_lineage, ship_package, utc_day
 
 #: 9999-12-31 23:59:59 UTC, the last time an event may carry.
 LAST_SECOND = 253_402_300_799
@@ -153,11 +154,11 @@ def _event_lists_with_repeats(document: F.Column, carrier: F.Column) -> F.Column
     return F.transform(elements, lambda e: F.try_parse_json(F.to_json(read_members(e, members))))
 
 
-def container_events(documents: DataFrame) -> DataFrame:
-    """One history of container events from the carriers' differently shaped documents.
+EVENT_KEY = ["carrier", "container_number", "_time", "event_type", "location"]
+
 
-    One row per distinct event with the number of lookups that reported it and
-    the earliest of them.  Elements that lack a time, a type or a location, or
+def reported_events(documents: DataFrame) -> DataFrame:
+    """Each container event of each document: ``EVENT_KEY``, ``response_id`` and ``fetched_at``.  Elements that lack a time, a type or a location, or
     hold another JSON type there, give no event; neither do documents that are
     not one complete JSON object.  Of members that an object repeats, the last
     counts.
@@ -175,30 +176,78 @@ def container_events(documents: DataFrame) -> DataFrame:
         return F.when(F.schema_of_variant(value) == F.lit(json_type), F.try_variant_get("e", f"$.{name}", kind))
 
     text = lambda name, cma_name: F.when(is_cma, member(cma_name, "string", "STRING")).otherwise(member(name, "string", "STRING"))
-    read = events.select(
+    return events.select(
         "carrier", "container_number", "response_id", "fetched_at", member("time", "bigint", "BIGINT").alias("_time"),
         text("eventType", "status").alias("event_type"), text("location", "place").alias("location"),
     ).where(F.col("_time").between(0, LAST_SECOND) & F.col("event_type").isNotNull() & F.col("location").isNotNull())
-    key = ["carrier", "container_number", "_time", "event_type", "location"]
-    once = read.groupBy(*key, "response_id").agg(F.min("fetched_at").alias("fetched_at"))
-    return once.groupBy(*key).agg(F.count(F.lit(1)).alias("reports"), F.min("fetched_at").alias("first_fetched_at")).select(
+
+
+def event_history(reported: DataFrame) -> DataFrame:
+    """One row per distinct event, with the number of lookups that reported it and the earliest of them."""
+    once = reported.groupBy(*EVENT_KEY, "response_id").agg(F.min("fetched_at").alias("fetched_at"))
+    return once.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("reports"), F.min("fetched_at").alias("first_fetched_at")).select(
         "carrier", "container_number", F.timestamp_seconds("_time").alias("event_time"),
         "event_type", "location", "reports", "first_fetched_at",
     )
 
 
+def container_events(documents: DataFrame) -> DataFrame:
+    """One history of container events from the carriers' differently shaped documents."""
+    return event_history(reported_events(documents))
+
+
 def container_stays(events: DataFrame) -> DataFrame:
     """Where each container has been, from when to when: unbroken runs of events at one location."""
+    return _stays(events).select("carrier", "container_number", "stay", "location", "arrived_at", "left_at", "events")
+
+
+def _stays(events: DataFrame) -> DataFrame:
+    """The stays with the time of their last event and the location that follows."""
     box = Window.partitionBy("carrier", "container_number")
     order = box.orderBy("event_time", "location", "event_type")
     moved = ~F.col("location").eqNullSafe(F.lag("location").over(order))
     runs = events.withColumn("_moved", moved.cast("int")).withColumn("stay", F.sum("_moved").over(order))
     stays = runs.groupBy("carrier", "container_number", "stay").agg(
-        F.first("location").alias("location"), F.min("event_time").alias("arrived_at"), F.count(F.lit(1)).alias("events")
+        F.first("location").alias("location"), F.min("event_time").alias("arrived_at"),
+        F.max("event_time").alias("last_event_at"), F.count(F.lit(1)).alias("events"),
     )
-    return stays.select(
-        "carrier", "container_number", "stay", "location", "arrived_at",
-        F.lead("arrived_at").over(box.orderBy("stay")).alias("left_at"), "events",
+    following = box.orderBy("stay")
+    return stays.select("*", F.lead("arrived_at").over(following).alias("left_at"), F.lead("location").over(following).alias("next_location"))
+
+
+def _seconds(start: str, end: str) -> Column:
+    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / 1_000_000).cast("bigint")
+
+
+def transit_times(events: DataFrame) -> DataFrame:
+    """How long containers take from one location to the next: from a stay's last event to the next stay's first."""
+    moves = _stays(events).where("left_at is not null").withColumn("_took", _seconds("last_event_at", "left_at"))
+    return moves.groupBy(F.col("location").alias("from_location"), F.col("next_location").alias("to_location")).agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct(F.struct("carrier", "container_number")).alias("containers"),
+        F.min("_took").alias("fastest_seconds"), F.median("_took").alias("median_seconds"),
+    )
+
+
+def idle_containers(reported: DataFrame) -> DataFrame:
+    """Containers whose current stay is longer than more than half of the ended stays at its location.
+
+    A current stay has lasted until the container's newest document with an
+    event.  Stays are counted per location and length, and the counts summed in
+    ranges of lengths, so a busy port is no more work for one task than others.
+    """
+    box = ["carrier", "container_number"]
+    stays = cut_lineage(_stays(event_history(reported)), "stays")
+    seen = reported.groupBy(*box).agg(F.max("fetched_at").alias("last_seen_at"))
+    current = stays.where("left_at is null").select(*box, "location", "arrived_at").join(seen, box).where("arrived_at <= last_seen_at")
+    current = current.withColumn("idle_seconds", _seconds("arrived_at", "last_seen_at"))
+    ended = stays.where("left_at is not null").select("location", _seconds("arrived_at", "left_at").alias("_length"), F.lit(1).alias("_n"))
+    lengths = ended.unionByName(current.select("location", F.col("idle_seconds").alias("_length"), F.lit(0).alias("_n")))
+    counted = running_total(lengths.groupBy("location", "_length").agg(F.sum("_n").alias("_n")), ["location"], "_length", ["_n"])
+    shorter = counted.select("location", F.col("_length").alias("idle_seconds"), (F.col("total__n") - F.col("_n")).alias("shorter_stays"))
+    every = ended.groupBy("location").agg(F.count(F.lit(1)).alias("ended_stays"))
+    found = current.join(shorter, ["location", "idle_seconds"]).join(every, "location")
+    return found.where(2 * F.col("shorter_stays") > F.col("ended_stays")).select(
+        *box, "location", "arrived_at", "last_seen_at", "idle_seconds", "ended_stays", "shorter_stays"
     )
 
 

@@ -214,6 +214,11 @@ def matched_pairs(spark: SparkSession, root: str) -> DataFrame:
     return ledger_run(spark, root).matched_pairs()
 
 
+def vendor_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity that vendors passed to each other in each market, to settle accounts."""
+    return ledger_run(spark, root).vendor_settlement()
+
+
 def unmatched_demand(spark: SparkSession, root: str) -> DataFrame:
     """Accepted demands that found no supply when posted."""
     return ledger_run(spark, root).unmatched_demand()

@@ -14,7 +14,7 @@ from boxline.operators import feed as fd
 from boxline.operators import tracking as tr
 from boxline.sources import sinks
 from boxline.sources.tables import read_carriers, read_feed_table, read_tracking_responses
-from boxline.util import run_folder, table_path
+from boxline.util import cut_lineage, run_folder, table_path
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +112,17 @@ def container_stays(spark: SparkSession, root: str) -> DataFrame:
     return tr.container_stays(container_events(spark, root))
 
 
+def transit_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long containers take from place to place, to tell when one that has left will arrive."""
+    return tr.transit_times(container_events(spark, root))
+
+
+def idle_containers(spark: SparkSession, root: str) -> DataFrame:
+    """Containers that stand longer than most did at their location, to find forgotten ones."""
+    reported = tr.reported_events(tr.extract_documents(_responses(spark, root)))
+    return tr.idle_containers(cut_lineage(reported, "reported-events"))
+
+
 def lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How lookups ended, per carrier and UTC day."""
     return tr.lookup_outcomes(_responses(spark, root))

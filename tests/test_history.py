@@ -9,7 +9,7 @@ import pytest
 
 from boxline.operators import feed as fd
 from boxline.operators import tracking as tr
-from boxline.plans import ledger
+from boxline.plans import ledger, tracking
 from boxline.sources.tables import FEED, SchemaMismatch, read_feed_table
 from tests.rows import data_root
 
@@ -56,6 +56,45 @@ def test_stays_are_runs_at_one_location(spark):
     assert stays == [(1, "A", at(1), at(3), 2), (2, "B", at(3), at(4), 1), (3, "A", at(4), at(4), 1), (4, "B", at(4), None, 1)]
 
 
+def seconds(start, end):
+    return (end - start) // dt.timedelta(seconds=1)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_moves_and_idle_containers_follow_from_stays(spark, sf):
+    root = data_root(sf)
+    events = sorted(tracking.container_events(spark, root).collect(), key=lambda e: (e.carrier, e.container_number, e.event_time, e.location, e.event_type))
+    stays, moves = {}, {}
+    for e in events:
+        own = stays.setdefault((e.carrier, e.container_number), [])
+        if own and own[-1][0] == e.location:
+            own[-1][2] = e.event_time
+            continue
+        if own:
+            moves.setdefault((own[-1][0], e.location), []).append(((e.carrier, e.container_number), seconds(own[-1][2], e.event_time)))
+        own.append([e.location, e.event_time, e.event_time])
+    took = {key: sorted(t for _, t in own) for key, own in moves.items()}
+    want = {k: (len(t), len({c for c, _ in moves[k]}), t[0], (t[(len(t) - 1) // 2] + t[len(t) // 2]) / 2) for k, t in took.items()}
+    assert {(r.from_location, r.to_location): tuple(r)[2:] for r in tracking.transit_times(spark, root).collect()} == want
+
+    seen = {}
+    for r in tr.reported_events(tracking.tr.extract_documents(tracking._responses(spark, root))).select("carrier", "container_number", "fetched_at").distinct().collect():
+        seen[r[:2]] = max(seen.get(r[:2], r.fetched_at), r.fetched_at)
+    ended = {}
+    for own in stays.values():
+        for stay, after in zip(own, own[1:]):
+            ended.setdefault(stay[0], []).append(seconds(stay[1], after[1]))
+    want = set()
+    for box, own in stays.items():
+        place, since, _ = own[-1]
+        idle, others = seconds(since, seen[box]), ended.get(place, [])
+        shorter = sum(length < idle for length in others)
+        if seen[box] >= since and 2 * shorter > len(others):
+            want.add((*box, place, since, seen[box], idle, len(others), shorter))
+    found = [tuple(r) for r in tracking.idle_containers(spark, root).collect()]
+    assert len(found) == len(want) > 0 and set(found) == want
+
+
 def test_recovered_numbers(spark):
     carriers = spark.createDataFrame([("maersk", "MSKU", 0, "u")], "carrier string, prefix string, prefix_pos int, endpoint string")
     wide = "".join(chr(ord(c) + 0xFEE0) for c in "msku0000006")

@@ -189,6 +189,13 @@ def test_reports_after_processing(spark, case, processed):
         elif p["type"] == "Demand":
             unmatched.append({k: p[k] for k in ("seq", "market", "id", "from_date", "to_date", "teu")})
     same(ledger.matched_pairs(spark, root), pairs)
+    passed = {}
+    for p in pairs:
+        vendors = {"Demand": ("matched_vendor", "request_vendor"), "Supply": ("request_vendor", "matched_vendor")}.get(p["request_type"])
+        if vendors:
+            passed.setdefault((p["market"], *(p[v] for v in vendors)), []).append(p["request_teu"])
+    same(ledger.vendor_settlement(spark, root),
+         [{"market": k[0], "giver": k[1], "taker": k[2], "matches": len(v), "teu": sum(v)} for k, v in passed.items()])
     same(ledger.unmatched_demand(spark, root), unmatched)
 
     util = []
