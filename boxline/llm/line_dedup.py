@@ -38,7 +38,6 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         if contents.groupBy("id").count().filter("count > 1").isEmpty():
             lines = F.array_sort(F.collect_set(F.struct("line", "id", "blank"))).alias("lines")
             return cut_lineage(among(places).groupBy("doc", "row_key").agg(lines), "line_dedup")
-    raise AssertionError("unreachable")
 
 
 def _run(at: Column, size: Column) -> Column:
