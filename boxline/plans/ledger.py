@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxline.operators import allocation as al
+from boxline.operators import coverage
 from boxline.operators import matching as mt
 from boxline.operators import requests as rq
 from boxline.sources import sinks
@@ -128,7 +129,7 @@ def first_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many stored entries could take each request, and their capacity."""
-    return mt.candidate_counts(*_probe_inputs(spark, root))
+    return coverage.candidate_counts(*_probe_inputs(spark, root))
 
 
 def open_demand_fits(spark: SparkSession, root: str) -> DataFrame:
