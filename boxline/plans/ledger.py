@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from boxline.operators import allocation as al
 from boxline.operators import coverage
 from boxline.operators import matching as mt
+from boxline.operators import placement as pl
 from boxline.operators import requests as rq
-from boxline.sources import sinks
-from boxline.sources.tables import BOOK, read_invocations, read_open_book
+from boxline.sources.books import merge_posts, read_book, write_book
+from boxline.sources.tables import read_invocations, read_open_book
 from boxline.util import cut_lineage, run_folder, table_path
 
 
@@ -26,11 +27,6 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return rq.stored_book(_decoded(spark, root))
 
 
-def read_book_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """A book written by ``post_requests`` or ``upsert_requests``."""
-    return spark.read.schema(BOOK).parquet(path)
-
-
 # Requests and the stored book -------------------------------------------------
 
 
@@ -67,8 +63,14 @@ def upsert_requests(spark: SparkSession, root: str, target: str | None = None) -
     posts = rq.keyed_posts(_invocations(spark, root))
     merged = rq.upsert(_stored(spark, root), posts)
     target = target or run_folder(spark, "book")
-    sinks.write_snapshot(merged, target)
-    return read_book_snapshot(spark, target)
+    write_book(merged, target)
+    return read_book(spark, target)
+
+
+def merge_requests(spark: SparkSession, root: str, book: str) -> DataFrame:
+    """Merge the log's posts into the book written at ``book``, touching only the parts they belong to; the result."""
+    merge_posts(rq.keyed_posts(_invocations(spark, root)), book)
+    return read_book(spark, book)
 
 
 def request_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +149,7 @@ def allocate_capacity(spark: SparkSession, root: str, book_target: str | None =
     """
     run = al.LedgerRun(_invocations(spark, root), None)
     target = book_target or run_folder(spark, "allocated-book")
-    sinks.write_snapshot(run.book(), target)
+    write_book(run.book(), target)
     return run.allocations()
 
 
@@ -174,7 +176,7 @@ def ledger_run(
         inv = inv.where(F.col("seq") > F.lit(after_seq))
     if upto_seq is not None:
         inv = inv.where(F.col("seq") <= F.lit(upto_seq))
-    initial = read_book_snapshot(spark, start_book) if start_book else _stored(spark, root)
+    initial = read_book(spark, start_book) if start_book else _stored(spark, root)
     return al.LedgerRun(inv, initial, initial_is_table=bool(start_book))
 
 
@@ -194,7 +196,7 @@ def post_requests(
     """
     run = ledger_run(spark, root, start_book, after_seq, upto_seq)
     target = book_target or run_folder(spark, "book")
-    sinks.write_snapshot(run.book(), target)
+    write_book(run.book(), target)
     return run.outcomes()
 
 
@@ -206,10 +208,23 @@ def book_changes(spark: SparkSession, root: str, target: str | None = None) -> D
     run = ledger_run(spark, root)
     after = run.book()
     changes = al.book_changes(run.initial, after)
-    sinks.write_snapshot(after, target or run_folder(spark, "merged-book"))
+    write_book(after, target or run_folder(spark, "merged-book"))
     return changes
 
 
+def best_placement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The most open demand that each market's open supply could serve after the log.
+
+    Writes a placement that serves it (market, demand, supply, teu) to
+    ``target`` or a fresh folder.
+    """
+    run = ledger_run(spark, root)
+    entries = cut_lineage(pl.open_entries(run.book(), run.allocations()), "open-entries")
+    target = target or run_folder(spark, "placement")
+    pl.best_placement(entries).write.mode("errorifexists").parquet(target)
+    return pl.placed_capacity(entries, spark.read.schema(pl.PLACEMENT).parquet(target))
+
+
 def matched_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each match with the request and the entry it drew on."""
     return ledger_run(spark, root).matched_pairs()

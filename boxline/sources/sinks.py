@@ -1,4 +1,4 @@
-"""Writers for feeds, document collections and book snapshots.
+"""Writers for feeds and document collections.
 
 Formats are parameters.  Parquet is the default everywhere; a Kafka topic or
 a search index can be targeted by passing that connector's format name and
@@ -70,12 +70,3 @@ def read_documents(spark: SparkSession, target: str) -> DataFrame:
         for c in CARRIERS
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Write a complete new snapshot (e.g. of the request book) to ``target``.
-
-    ``target`` must be a new location: snapshots are never rewritten in
-    place, so a reader of an older snapshot is never disturbed.
-    """
-    df.write.mode("errorifexists").format(fmt).save(target)

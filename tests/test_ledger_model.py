@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from boxline.plans import ledger
+from boxline.sources.books import read_book
 from tests import ledger_model as lm
 from tests.rows import data_root, normalised_rows
 
@@ -151,7 +152,7 @@ def test_post_requests_resumes_from_written_book(spark, case, tmp_path):
     second = ledger.post_requests(spark, case["root"], book_target=second_book, start_book=first_book, after_seq=cut).collect()
     whole = ledger.post_requests(spark, case["root"]).collect()
     assert sorted(first + second) == sorted(whole)
-    resumed = ledger.read_book_snapshot(spark, second_book)
+    resumed = read_book(spark, second_book)
     same(resumed, list(lm.replay(case["posts"], case["stored"]).book.values()), BOOK_COLS)
 
 
