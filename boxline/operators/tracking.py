@@ -251,6 +251,45 @@ def idle_containers(reported: DataFrame) -> DataFrame:
     )
 
 
+def fleet_ranges(events: DataFrame, gap: int = 1000) -> DataFrame:
+    """The serials with events, ``found``, each with the range of its neighbours at most ``gap`` apart.
+
+    Only valid, well-formed numbers count.  ``next_serial`` is the following
+    serial of the same range.  A prefix has a million serials at most, which
+    bounds the windows.
+    """
+    number = F.col("container_number")
+    boxes = events.where(iso6346.is_valid(number) & iso6346.well_formed(number)).select(
+        "carrier", F.substring(number, 1, 4).alias("prefix"), F.substring(number, 5, 6).cast("bigint").alias("found")
+    ).distinct()
+    order = Window.partitionBy("carrier", "prefix").orderBy("found")
+    starts = F.coalesce(F.col("found") - F.lag("found").over(order) > gap, F.lit(True))
+    boxes = boxes.withColumns({"_start": F.when(starts, F.col("found")), "_next": F.lead("found").over(order)})
+    near = F.when(F.col("_next") - F.col("found") <= gap, F.col("_next"))
+    return boxes.select("carrier", "prefix", F.max("_start").over(order).alias("first_serial"), "found", near.alias("next_serial"))
+
+
+def untried_numbers(ranges: DataFrame, responses: DataFrame) -> DataFrame:
+    """The numbers between the found serials of each range that no lookup of the carrier has completed for."""
+    between = F.sequence(F.col("found") + 1, F.col("next_serial") - 1)
+    missing = ranges.where(F.col("next_serial") > F.col("found") + 1).select("carrier", "prefix", "first_serial", F.explode(between).alias("serial"))
+    stem = F.concat("prefix", F.lpad(F.col("serial").cast("string"), 6, "0"))
+    numbers = missing.withColumn("_stem", stem).select(
+        "carrier", "prefix", "first_serial",
+        F.concat("_stem", iso6346.check_value(iso6346.weighted_sum(F.col("_stem"))).cast("string")).alias("container_number"),
+    )
+    tried = responses.where(F.col("error").isNull()).select("carrier", "container_number")
+    return numbers.join(tried, ["carrier", "container_number"], "left_anti")
+
+
+def fleet_range_report(ranges: DataFrame, untried: DataFrame) -> DataFrame:
+    """One row per range with its ends and the number of found and untried serials."""
+    key = ["carrier", "prefix", "first_serial"]
+    sizes = ranges.groupBy(*key).agg(F.max("found").alias("last_serial"), F.count(F.lit(1)).alias("found"))
+    left = untried.groupBy(*key).agg(F.count(F.lit(1)).alias("untried"))
+    return sizes.join(left, key, "left").fillna(0, ["untried"]).select(*key, "last_serial", "found", "untried")
+
+
 def flagged_lookups(responses: DataFrame) -> DataFrame:
     """One row per lookup, telling whether it is usable instead of carrying its body."""
     is_usable = usable(F.col("carrier"), F.col("status"), F.col("body"), F.col("error"))

@@ -123,6 +123,21 @@ def idle_containers(spark: SparkSession, root: str) -> DataFrame:
     return tr.idle_containers(cut_lineage(reported, "reported-events"))
 
 
+def fleet_ranges(spark: SparkSession, root: str, gap: int = 1000, target: str | None = None) -> DataFrame:
+    """The serial ranges in which each carrier's containers exist, to try likely numbers first.
+
+    Writes the numbers in these ranges that are still to be looked up to
+    ``target`` or a fresh folder.
+    """
+    responses = _responses(spark, root)
+    events = tr.container_events(tr.extract_documents(responses))
+    ranges = cut_lineage(tr.fleet_ranges(events, gap), "fleet-ranges")
+    untried = tr.untried_numbers(ranges, responses)
+    target = target or run_folder(spark, "untried-numbers")
+    untried.write.mode("errorifexists").parquet(target)
+    return tr.fleet_range_report(ranges, spark.read.schema(untried.schema).parquet(target))
+
+
 def lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How lookups ended, per carrier and UTC day."""
     return tr.lookup_outcomes(_responses(spark, root))

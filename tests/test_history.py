@@ -142,3 +142,25 @@ def test_ledger_reports_agree_with_the_summary(spark):
             current[(p.market, "Demand", p.id)] = p.seq
     found = {r.seq: (r.later_supplies, r.excess_teu, r.first_later_seq) for r in run.double_served_demand().collect()}
     assert found == expected
+
+
+def with_check_digit(stem):
+    values = ["0123456789A?BCDEFGHIJK?LMNOPQRSTU?VWXYZ".index(c) << i for i, c in enumerate(stem)]
+    return f"{stem}{sum(values) % 11 % 10}"
+
+
+def test_fleet_ranges_and_numbers_left_to_try(spark):
+    number = lambda serial, prefix="MSKU": with_check_digit(f"{prefix}{serial:06d}")
+    found = [number(s) for s in (0, 3, 13, 24, 999_999)] + [number(4, "MAEU"), number(3), "MSKU0000010", "msku0000050"]
+    events = spark.createDataFrame([("maersk", n) for n in found] + [("cosco", number(5))], "carrier string, container_number string")
+    # A failed call and another carrier's lookup leave a number untried.
+    calls = [("maersk", number(1), None), ("maersk", number(1), None), ("maersk", number(2), "timeout"), ("cosco", number(4), None), ("maersk", number(20), None)]
+    responses = spark.createDataFrame(calls, "carrier string, container_number string, error string")
+    ranges = tr.fleet_ranges(events, gap=10)
+    untried = tr.untried_numbers(ranges, responses)
+    left = [("maersk", number(s)) for s in (2, *range(4, 13))]
+    assert sorted((r.carrier, r.container_number) for r in untried.collect()) == sorted(left)
+    assert sorted(map(tuple, tr.fleet_range_report(ranges, untried).collect())) == [
+        ("cosco", "MSKU", 5, 5, 1, 0), ("maersk", "MAEU", 4, 4, 1, 0), ("maersk", "MSKU", 0, 13, 3, 10),
+        ("maersk", "MSKU", 24, 24, 1, 0), ("maersk", "MSKU", 999_999, 999_999, 1, 0),
+    ]
