@@ -66,6 +66,27 @@ def validate_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     return ok.unionByName(bad)
 
 
+def from_start(stream: DataFrame, source_folder: str, place: str, starting: str) -> DataFrame:
+    """The records of a feed stream from its starting position on.
+
+    For ``latest``, that is behind the last offset each feed partition has
+    landed when the stream is first started.  The position is recorded at
+    ``place``, so a restart goes on from the same one, whatever has landed since.
+    """
+    if starting not in ("latest", "earliest"):
+        raise ValueError(f"unknown starting position {starting!r}")
+    spark = stream.sparkSession
+    landed = spark.read.schema(FEED).option("pathGlobFilter", "feed*.parquet").parquet(source_folder)
+    ends = landed.where((F.col("topic") == F.lit(fd.DEFAULT_TOPIC)) & F.lit(starting == "latest")).groupBy("feed_partition").agg(F.max("feed_offset").alias("skipped"))
+    # A row of nulls tells a complete record from one whose writing failed.
+    record = ends.unionByName(spark.createDataFrame([(None, None)], ends.schema)).coalesce(1)
+    record.write.mode("ignore").parquet(place)
+    if spark.read.schema(ends.schema).parquet(place).isEmpty():
+        record.write.mode("append").parquet(place)
+    skipped = spark.read.schema(ends.schema).parquet(place)
+    return stream.join(skipped, "feed_partition", "left").where("skipped is null or feed_offset > skipped").select(*stream.columns)
+
+
 def start_consume_feed(
     spark: SparkSession,
     source_folder: str,
@@ -87,8 +108,8 @@ def start_consume_feed(
     Each micro-batch writes its routed records to ``output`` (the tracking
     job's input).  With a ``transport``, the batch's valid routed numbers
     are also looked up at once and the raw responses appended to
-    ``lookups_sink``.  ``starting`` applies to a Kafka source
-    (``startingOffsets``); a file source starts with the files present.
+    ``lookups_sink``.  ``starting`` is ``latest`` (skip what is there at the
+    first start) or ``earliest``.
     """
     opts = dict(source_options or {})
     if source_format == "kafka":
@@ -101,6 +122,8 @@ def start_consume_feed(
             F.col("topic"), F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"), F.col("timestamp").alias("published_at"),
         )
+    else:
+        src = from_start(src, source_folder, f"{checkpoint.rstrip('/')}-start", starting)
     routed = distinct_feed(src).withColumn("route", fd.route(F.col("key"), routes))
     routed = routed.where(F.col("route").isNotNull())
     dim = fd.carriers_by_prefix(read_carriers(spark, carriers_path)).select(

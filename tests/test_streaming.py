@@ -160,3 +160,31 @@ def test_extract_documents_stream_skips_copies_across_restart(spark, tmp_path, s
                                             max_files_per_trigger=1).awaitTermination()
     got = sinks.read_documents(spark, f"{base}/docs")
     assert rows_of(got) == rows_of(tr.extract_documents(resp))
+
+
+def test_a_start_at_the_latest_position_skips_what_is_there(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "run")
+    carriers = spark.createDataFrame([("maersk", "MSKU", 0, "http://x/")], "carrier string, prefix string, prefix_pos int, endpoint string")
+    carriers.write.parquet(str(tmp_path / "carriers.parquet"))
+
+    def land(*positions):
+        rows = [(p, o, "vendors", "maersk", f"MSKU{o}", None) for p, o in positions]
+        spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(str(tmp_path / "new"))
+        os.makedirs(landing, exist_ok=True)
+        written = next(f for f in os.listdir(tmp_path / "new") if f.endswith(".parquet"))
+        os.rename(tmp_path / "new" / written, os.path.join(landing, f"feed-{len(os.listdir(landing))}.parquet"))
+        os.rename(tmp_path / "new", tmp_path / f"landed-{len(os.listdir(landing))}")
+
+    def consumed():
+        args = (spark, landing, str(tmp_path / "carriers.parquet"), f"{base}/routed", f"{base}/checkpoint")
+        feed_stream.start_consume_feed(*args, trigger={"availableNow": True}).awaitTermination()
+        schema = "feed_partition int, feed_offset bigint"
+        return sorted(map(tuple, spark.read.schema(schema).parquet(f"{base}/routed").select("feed_partition", "feed_offset").collect()))
+
+    land((0, 1), (0, 2), (1, 7))
+    assert consumed() == []
+    # The second file repeats a skipped record; partition 2 is new.
+    land((0, 2), (0, 3), (2, 0))
+    assert consumed() == [(0, 3), (2, 0)]
+    land((1, 8), (0, 3))
+    assert consumed() == [(0, 3), (1, 8), (2, 0)]
