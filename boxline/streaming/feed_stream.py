@@ -8,6 +8,7 @@ records that are first delivered late, or let late copies through.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from boxline.functions import iso6346
 from boxline.operators import feed as fd
 from boxline.operators.tracking import Transport, fetch_tracking
 from boxline.sources.tables import FEED, read_carriers
-from boxline.streaming.common import batch_folder, distinct_feed, run_stream, table_stream
+from boxline.streaming.common import batch_folder, distinct_feed, landing, run_stream, table_stream
 from boxline.util import run_folder, table_path
 
 FEED_OUT = ["feed_partition", "feed_offset", "key", "value"]
@@ -76,7 +77,12 @@ def from_start(stream: DataFrame, source_folder: str, place: str, starting: str)
     if starting not in ("latest", "earliest"):
         raise ValueError(f"unknown starting position {starting!r}")
     spark = stream.sparkSession
-    landed = spark.read.schema(FEED).option("pathGlobFilter", "feed*.parquet").parquet(source_folder)
+    try:
+        landed = spark.read.schema(FEED).parquet(landing(source_folder, "feed"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        landed = spark.createDataFrame([], FEED)
     ends = landed.where((F.col("topic") == F.lit(fd.DEFAULT_TOPIC)) & F.lit(starting == "latest")).groupBy("feed_partition").agg(F.max("feed_offset").alias("skipped"))
     # A row of nulls tells a complete record from one whose writing failed.
     record = ends.unionByName(spark.createDataFrame([(None, None)], ends.schema)).coalesce(1)

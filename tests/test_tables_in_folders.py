@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from boxline.sources.tables import CARRIERS, FEED, FEED_LOOKUPS, INVOCATIONS, OPEN_BOOK, TRACKING_RESPONSES
-from boxline.streaming import answer_stream, ledger_stream
+from boxline.streaming import answer_stream, feed_stream, ledger_stream
 
 AT = datetime(2026, 9, 1, 12)
 # All rows are made up for the test.
@@ -39,3 +39,13 @@ def test_answer_waits(spark, root):
 
 def test_post_requests_stream(spark, root):
     assert rows(ledger_stream.post_requests_stream(spark, root).select("seq", "status")) == [(1, "unknown_method"), (2, "unknown_method")]
+
+
+def test_consume_feed(spark, root, tmp_path):
+    found = rows(feed_stream.consume_feed(spark, root))
+    assert found == [(0, 1, "maersk", "MSKU1234565", "maersk", "http://x/MSKU1234565", True), (0, 2, "maersk", "MSKU", "maersk", "http://x/MSKU", False)]
+    # A start at the latest position skips what the folder holds, and may precede the first record.
+    for source, name in ((root, "a"), (str(tmp_path), "b")):
+        args = (spark, source, f"{root}/carriers.parquet", f"{tmp_path}/routed-{name}", f"{tmp_path}/checkpoint-{name}")
+        feed_stream.start_consume_feed(*args, trigger={"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/routed-a").isEmpty()
