@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from boxline.sources.tables import CARRIERS, FEED, FEED_LOOKUPS, INVOCATIONS, OPEN_BOOK, TRACKING_RESPONSES
-from boxline.streaming import answer_stream, feed_stream, ledger_stream
+from boxline.streaming import answer_stream, feed_stream, ledger_stream, tracking_stream
 
 AT = datetime(2026, 9, 1, 12)
 # All rows are made up for the test.
@@ -49,3 +49,8 @@ def test_consume_feed(spark, root, tmp_path):
         args = (spark, source, f"{root}/carriers.parquet", f"{tmp_path}/routed-{name}", f"{tmp_path}/checkpoint-{name}")
         feed_stream.start_consume_feed(*args, trigger={"availableNow": True}).awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/routed-a").isEmpty()
+
+
+def test_extract_documents_stream(spark, root):
+    found = tracking_stream.extract_documents_stream(spark, root)
+    assert rows(found.select("carrier", "response_id", "document")) == [("maersk", 5, "{}"), ("maersk", 6, "{}")]
