@@ -54,3 +54,8 @@ def test_consume_feed(spark, root, tmp_path):
 def test_extract_documents_stream(spark, root):
     found = tracking_stream.extract_documents_stream(spark, root)
     assert rows(found.select("carrier", "response_id", "document")) == [("maersk", 5, "{}"), ("maersk", 6, "{}")]
+
+
+def test_track_feed(spark, root):
+    found = tracking_stream.track_feed(spark, root)
+    assert rows(found.select("feed_offset", "outcome", "response_id", "document")) == [(1, "document", 5, "{}"), (2, "pending", None, None)]
