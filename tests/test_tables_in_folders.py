@@ -59,3 +59,8 @@ def test_extract_documents_stream(spark, root):
 def test_track_feed(spark, root):
     found = tracking_stream.track_feed(spark, root)
     assert rows(found.select("feed_offset", "outcome", "response_id", "document")) == [(1, "document", 5, "{}"), (2, "pending", None, None)]
+
+
+def test_validate_feed_stream(spark, root):
+    found = feed_stream.validate_feed_stream(spark, root)
+    assert rows(found.select("feed_offset", "reason")) == [(1, None), (2, "malformed")]
