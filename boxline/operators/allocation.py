@@ -81,14 +81,16 @@ class Book:
     """One (market, side) book, in id order, cut into blocks of up to ``WIDTH`` entries.
 
     Every block has a summary (largest TEU, earliest start, latest end).  A
-    probe compares the summaries, then looks into the blocks that could serve
-    it, lowest ids first; a post shifts the entries of one block.  Both costs
-    hardly grow with the book.
+    probe compares the summaries of ``STRETCH`` blocks, then of four times as
+    many, and looks into the blocks that could serve it, lowest ids first; a
+    post shifts the entries of one block.  Both costs hardly grow with the book.
     """
 
     WIDTH = 64
+    STRETCH = 256
 
     def __init__(self):
+        self.most = -1  # no entry ever had more TEU
         self.firsts: list[str] = []  # the smallest id of each block, in order
         self.rows = np.empty(0, np.int64)  # where each block is kept
         self.top, self.low, self.high = (np.empty(0, np.int64) for _ in range(3))
@@ -118,47 +120,67 @@ class Book:
 
     def put(self, id_: str, entry: tuple[int, int, int, int, int]) -> None:
         """Store ``(teu, from, to, version, stored)`` under an id, replacing what is there."""
+        teu, start, end = entry[:3]
+        self.most = max(self.most, teu)
         k = max(bisect.bisect_right(self.firsts, id_) - 1, 0)
         if not self.firsts:
             self.cells[:, self._open(0, [id_]), 0] = entry
             return self._summarise(0)
-        ids, row = self.ids[self.rows[k]], self.rows[k]
+        row = self.rows[k]
+        ids = self.ids[row]
         at = bisect.bisect_left(ids, id_)
-        if at == len(ids) or ids[at] != id_:
-            if len(ids) == self.WIDTH:
-                half = self.WIDTH // 2
-                upper = self._open(k + 1, ids[half:])
-                self.cells[:, upper, : self.WIDTH - half] = self.cells[:, row, half:]
-                self.cells[0, row, half:] = -1
-                del ids[half:]
-                self._summarise(k)
-                self._summarise(k + 1)
-                return self.put(id_, entry)
+        if at < len(ids) and ids[at] == id_:
+            self.cells[:, row, at] = entry
+            return self._summarise(k)
+        if len(ids) == self.WIDTH:
+            half = self.WIDTH // 2
+            upper = self._open(k + 1, ids[half:])
+            self.cells[:, upper, : self.WIDTH - half] = self.cells[:, row, half:]
+            self.cells[0, row, half:] = -1
+            del ids[half:]
+            self._summarise(k)
+            self._summarise(k + 1)
+            return self.put(id_, entry)
+        if at < len(ids):
             self.cells[:, row, at + 1 : len(ids) + 1] = self.cells[:, row, at : len(ids)].copy()
-            ids.insert(at, id_)
-            self.firsts[k] = ids[0]
+        ids.insert(at, id_)
+        self.firsts[k] = ids[0]
         self.cells[:, row, at] = entry
-        self._summarise(k)
+        if teu > self.top[k]:
+            self.top[k] = teu
+        if start < self.low[k]:
+            self.low[k] = start
+        if end > self.high[k]:
+            self.high[k] = end
 
     def take(self, frm: int, to: int, teu: int) -> tuple[str, int, int, int] | None:
         """Deduct ``teu`` from the eligible entry with the smallest id.
 
         Returns its id, remaining TEU, version and whether it was stored.
         """
-        blocks = np.flatnonzero((self.top >= teu) & (self.low <= frm) & (self.high >= to))
-        at, size = 0, 4
-        while at < len(blocks):
-            some = self.rows[blocks[at : at + size]]
-            fits = (self.cells[0, some] >= teu) & (self.cells[1, some] <= frm) & (self.cells[2, some] >= to)
-            place = int(fits.argmax())
-            block, slot = divmod(place, self.WIDTH)
-            if fits[block, slot]:
-                k, row = blocks[at + block], some[block]
-                self.cells[0, row, slot] -= teu
-                self.top[k] = self.cells[0, row].max()
-                left, _, _, version, stored = self.cells[:, row, slot].tolist()
-                return self.ids[row][slot], left, version, stored
-            at, size = at + size, size * 4
+        if teu > self.most:
+            return None
+        # As arrays, these are not converted again for each comparison.
+        need, start, end = np.array(teu), np.array(frm), np.array(to)
+        first, stretch = 0, self.STRETCH
+        while first < len(self.rows):
+            part = slice(first, first + stretch)
+            blocks = first + np.flatnonzero((self.top[part] >= need) & (self.low[part] <= start) & (self.high[part] >= end))
+            at, size = 0, 16
+            while at < len(blocks):
+                some = self.rows[blocks[at : at + size]]
+                open_teu, starts, ends = (cells.take(some, axis=0) for cells in self.cells[:3])
+                fits = (open_teu >= need) & (starts <= start) & (ends >= end)
+                block, slot = divmod(int(fits.argmax()), self.WIDTH)
+                if fits[block, slot]:
+                    k, row = blocks[at + block], some[block]
+                    left = int(open_teu[block, slot]) - teu
+                    self.cells[0, row, slot] = left
+                    if left + teu == self.top[k]:
+                        self.top[k] = self.cells[0, row].max()
+                    return self.ids[row][slot], left, *self.cells[3:, row, slot].tolist()
+                at, size = at + size, size * 4
+            first, stretch = first + stretch, stretch * 4
         return None
 
     def entries(self):
@@ -168,11 +190,8 @@ class Book:
             yield from zip(self.ids[row], teu, version, stored)
 
 
-def _ints(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    col = batch.column(name)
-    nulls = col.is_null().to_numpy(zero_copy_only=False)
-    values = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-    return values, nulls
+def _ints(batch: pa.RecordBatch, name: str, missing: int = 0) -> list[int]:
+    return pc.fill_null(batch.column(name), missing).to_numpy(zero_copy_only=False).tolist()
 
 
 #: Rows of a finished book that leave a task together.
@@ -230,13 +249,9 @@ def replay_sorted(batches):
         markets = batch.column("market").to_pylist()
         sides = batch.column("side").to_pylist()
         islands = batch.column("island").to_pylist()
-        kind = batch.column("kind").to_numpy(zero_copy_only=False)
-        seq, _ = _ints(batch, "seq")
         ids = batch.column("id").to_pylist()
-        frm = _ints(batch, "from_date")[0]
-        to = _ints(batch, "to_date")[0]
-        teu = _ints(batch, "teu")[0]
-        ver, ver_null = _ints(batch, "version")
+        kind, seq, frm, to, teu = (_ints(batch, name) for name in ("kind", "seq", "from_date", "to_date", "teu"))
+        ver = _ints(batch, "version", NO_VERSION)
         for i in range(batch.num_rows):
             k = (markets[i], sides[i], islands[i])
             if k != key:
@@ -244,15 +259,14 @@ def replay_sorted(batches):
                     yield from out.entries(key[0], key[1], book)
                 key, book = k, Book()
             if kind[i] != PROBE:
-                version = NO_VERSION if ver_null[i] else ver[i]
-                book.put(ids[i], (teu[i], frm[i], to[i], version, kind[i] == STORED))
+                book.put(ids[i], (teu[i], frm[i], to[i], ver[i], kind[i] == STORED))
                 continue
             taken = book.take(frm[i], to[i], teu[i])
             if taken is None:
-                out.add(k[0], k[1], "probe", int(seq[i]), None, None, None, None)
+                out.add(k[0], k[1], "probe", seq[i], None, None, None, None)
             else:
                 id_, left, version, stored = taken
-                out.add(k[0], k[1], "probe", int(seq[i]), id_, left, _version(version), bool(stored))
+                out.add(k[0], k[1], "probe", seq[i], id_, left, _version(version), bool(stored))
         yield out.flush()
     if book is not None:
         yield from out.entries(key[0], key[1], book)

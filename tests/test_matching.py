@@ -225,3 +225,25 @@ def test_capacity_timeline_extreme_dates(spark):
                                        "to_date bigint, teu bigint, constraints string, last_seq bigint")
     got = sorted((r.date, r.open_teu, r.open_entries) for r in al.capacity_timeline(book).collect())
     assert got == [(-(2**63), 3, 1), (0, 7, 2), (6, 4, 1), (2**63 - 1, 0, 0)]
+
+
+def test_a_book_searched_in_stretches_serves_first_fit(monkeypatch):
+    monkeypatch.setattr(al.Book, "STRETCH", 2)
+    draw = random.Random(5).randrange
+    book, entries = al.Book(), {}
+    for n in range(6000):
+        start, teu = draw(50), draw(30)
+        if n % 3:
+            id_ = f"{draw(3000):04d}"
+            entries[id_] = [teu, start, start + draw(12)]
+            book.put(id_, (*entries[id_], n, 0))
+            continue
+        end = start + draw(8)
+        fits = [i for i, (t, s, e) in entries.items() if t >= teu and s <= start and e >= end]
+        taken = book.take(start, end, teu)
+        assert (taken and taken[0]) == min(fits, default=None)
+        if taken:
+            entries[taken[0]][0] -= teu
+            assert taken[1] == entries[taken[0]][0]
+    assert len(book.rows) > 4 * al.Book.STRETCH
+    assert [e[:2] for e in sorted(book.entries())] == [(i, entries[i][0]) for i in sorted(entries)]
