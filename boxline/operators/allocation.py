@@ -25,8 +25,8 @@ It splits exactly in three ways, and Spark runs the pieces in parallel:
 
 Events are partitioned by book and island and sorted (stored entries first,
 then by seq); an Arrow function (``mapInArrow``) streams through them,
-holding only the current book in id order, and answers each probe from block
-summaries and the few blocks that could serve it.  A book with more
+holding only the current book and its next events, which it matches together
+(see ``boxline.operators.first_fit``).  A book with more
 distinct ids than ``MAX_BOOK_ENTRIES`` is replayed in id ranges (see
 ``replay``).  The replay's output is written to the checkpoint folder once
 and every report reads it from there.
@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxline.operators import requests as rq
+from boxline.operators.first_fit import first_fit
 from boxline.util import cut_lineage, ship_package, utc_day
 
 STORED, POST, PROBE = 0, 1, 2
@@ -190,87 +191,120 @@ class Book:
             yield from zip(self.ids[row], teu, version, stored)
 
 
-def _ints(batch: pa.RecordBatch, name: str, missing: int = 0) -> list[int]:
-    return pc.fill_null(batch.column(name), missing).to_numpy(zero_copy_only=False).tolist()
-
-
-#: Rows of a finished book that leave a task together.
+#: Rows that leave a task together.
 OUT_ROWS = 50_000
+#: Events of a book that are matched together, or as many as it has entries if these are more.
+STEP_EVENTS = 200_000
 #: Marks an entry whose version is unknown.
 NO_VERSION = np.iinfo(np.int64).min
 
 
-def _version(version: int) -> int | None:
-    return None if version == NO_VERSION else version
+def _ints(events: pa.Table, name: str, missing: int = 0) -> np.ndarray:
+    return pc.fill_null(events.column(name), missing).to_numpy().astype(np.int64)
+
+
+def _versions(values: np.ndarray) -> pa.Array:
+    return pa.array(values, mask=values == NO_VERSION)
+
+
+class _PartOfBook:
+    """The entries of one part of a book while its events pass by."""
+
+    def __init__(self, market: int | None, side: str):
+        self.market, self.side = market, side
+        self.ids = pa.array([], pa.large_string())
+        self.cells = np.empty((5, 0), np.int64)  # from, to, teu, version, stored
+
+    def _rows(self, kind: str, seq: pa.Array, ids: pa.Array, teu: pa.Array, versions: np.ndarray, stored: pa.Array):
+        for at in range(0, len(ids), OUT_ROWS):
+            n = min(OUT_ROWS, len(ids) - at)
+            same = [pa.repeat(pa.scalar(v, t), n) for v, t in ((self.market, pa.int64()), (self.side, pa.string()), (kind, pa.string()))]
+            rest = [x.slice(at, n) for x in (seq, ids, teu, _versions(versions), stored)]
+            yield pa.RecordBatch.from_arrays([*same, rest[0], rest[1].cast(pa.string()), *rest[2:]], schema=_ARROW_OUT)
+
+    def replay(self, events: pa.Table):
+        """Match the next events; yields one row per probe."""
+        kind = _ints(events, "kind")
+        numbers = np.stack([_ints(events, name) for name in ("from_date", "to_date", "teu")])
+        puts, probes = np.flatnonzero(kind != PROBE), np.flatnonzero(kind == PROBE)
+        posted = events.column("id").cast(pa.large_string()).combine_chunks().take(pa.array(puts))
+        ids = pa.concat_arrays([self.ids, posted])
+        versions = np.stack([_ints(events, "version", NO_VERSION)[puts], kind[puts] == STORED])
+        cells = np.concatenate([self.cells, np.concatenate([numbers[:, puts], versions])], axis=1)
+        begins = np.concatenate([np.full(len(self.ids), -1), puts])
+        order, last, teu, taker, left = first_fit(ids, cells[:3], begins, numbers[:, probes], probes)
+        ids, cells = ids.take(pa.array(order)), cells[:, order]
+        cells[2] = teu
+        if len(probes):
+            missed = taker < 0
+            version, stored = np.full((2, len(probes)), NO_VERSION)
+            version[~missed], stored[~missed] = cells[3:, taker[~missed]]
+            seq = events.column("seq").combine_chunks().take(pa.array(probes))
+            yield from self._rows(
+                "probe", seq, ids.take(pa.array(taker, mask=missed)), pa.array(left, mask=missed), version,
+                pa.array(stored == 1, mask=missed),
+            )
+        self.ids, self.cells = ids.filter(pa.array(last)), cells[:, last]
+
+    def entries(self):
+        """One row per entry."""
+        _, _, teu, version, stored = self.cells
+        yield from self._rows("entry", pa.nulls(len(teu), pa.int64()), self.ids, pa.array(teu), version, pa.array(stored == 1))
 
 
-class _Out:
-    """Output rows of the replay, flushed as Arrow record batches."""
+def _runs(events: pa.RecordBatch) -> list[tuple[int, int]]:
+    """Where the rows of each part of a book begin and end."""
+    ends = [pc.run_end_encode(events.column(name)).run_ends.to_numpy() for name in PART_OF_BOOK]
+    ends = np.unique(np.concatenate(ends)).tolist()
+    return list(zip([0, *ends], ends))
 
-    def __init__(self):
-        self.cols = {f.name: [] for f in REPLAY_OUT.fields}
-
-    def add(self, market, side, kind, seq, id_, teu, ver, from_book) -> None:
-        c = self.cols
-        c["market"].append(market)
-        c["side"].append(side)
-        c["row_kind"].append(kind)
-        c["seq"].append(seq)
-        c["id"].append(id_)
-        c["teu"].append(teu)
-        c["version"].append(ver)
-        c["from_book"].append(from_book)
-
-    def entries(self, market, side, book: Book):
-        """Add a finished book; yields a batch whenever enough rows have gathered."""
-        for id_, teu, version, stored in book.entries():
-            self.add(market, side, "entry", None, id_, teu, _version(version), bool(stored))
-            if len(self.cols["id"]) >= OUT_ROWS:
-                yield self.flush()
-
-    def flush(self) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pydict(self.cols, schema=_ARROW_OUT)
-        self.cols = {f.name: [] for f in REPLAY_OUT.fields}
-        return batch
+
+def _replayed(batches):
+    """The replay's rows, in batches of any size (see ``replay_sorted``)."""
+    key = part = None
+    waiting: list[pa.RecordBatch] = []
+
+    def catch_up():
+        if waiting:
+            yield from part.replay(pa.Table.from_batches(waiting))
+            waiting.clear()
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        for start, end in _runs(batch):
+            k = tuple(batch.column(name)[start].as_py() for name in PART_OF_BOOK)
+            if part is None or k != key:
+                if part is not None:
+                    yield from catch_up()
+                    yield from part.entries()
+                key, part = k, _PartOfBook(*k[:2])
+            waiting.append(batch.slice(start, end - start))
+            if sum(x.num_rows for x in waiting) >= max(STEP_EVENTS, len(part.ids)):
+                yield from catch_up()
+    if part is not None:
+        yield from catch_up()
+        yield from part.entries()
 
 
 def replay_sorted(batches):
     """Replay every part of a book in a partition sorted by (market, side, island, order).
 
     Events arrive in Arrow batches, stored entries first and then by seq, so
-    they stream through: only the current book is held in memory.  Each
-    probe yields a 'probe' row (matched id and remaining TEU, or nulls); when
-    a book is complete its entries are emitted as 'entry' rows.
+    they stream through: only the current part's entries and its next events
+    are held in memory.  Each probe yields a 'probe' row (matched id and
+    remaining TEU, or nulls); when a part is complete its entries are emitted
+    as 'entry' rows.
     """
-    key = None
-    book = None
-    out = _Out()
-    for batch in batches:
-        markets = batch.column("market").to_pylist()
-        sides = batch.column("side").to_pylist()
-        islands = batch.column("island").to_pylist()
-        ids = batch.column("id").to_pylist()
-        kind, seq, frm, to, teu = (_ints(batch, name) for name in ("kind", "seq", "from_date", "to_date", "teu"))
-        ver = _ints(batch, "version", NO_VERSION)
-        for i in range(batch.num_rows):
-            k = (markets[i], sides[i], islands[i])
-            if k != key:
-                if book is not None:
-                    yield from out.entries(key[0], key[1], book)
-                key, book = k, Book()
-            if kind[i] != PROBE:
-                book.put(ids[i], (teu[i], frm[i], to[i], ver[i], kind[i] == STORED))
-                continue
-            taken = book.take(frm[i], to[i], teu[i])
-            if taken is None:
-                out.add(k[0], k[1], "probe", seq[i], None, None, None, None)
-            else:
-                id_, left, version, stored = taken
-                out.add(k[0], k[1], "probe", seq[i], id_, left, _version(version), bool(stored))
-        yield out.flush()
-    if book is not None:
-        yield from out.entries(key[0], key[1], book)
-    yield out.flush()
+    rows: list[pa.RecordBatch] = []
+    n = 0
+    for some in _replayed(batches):
+        rows.append(some)
+        n += some.num_rows
+        if n >= OUT_ROWS:
+            yield from pa.Table.from_batches(rows).combine_chunks().to_batches()
+            rows, n = [], 0
+    yield from pa.Table.from_batches(rows, _ARROW_OUT).combine_chunks().to_batches()
 
 
 def replay_events(posts: DataFrame, initial: DataFrame | None) -> DataFrame:

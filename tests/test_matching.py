@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +248,33 @@ def test_a_book_searched_in_stretches_serves_first_fit(monkeypatch):
             assert taken[1] == entries[taken[0]][0]
     assert len(book.rows) > 4 * al.Book.STRETCH
     assert [e[:2] for e in sorted(book.entries())] == [(i, entries[i][0]) for i in sorted(entries)]
+
+
+@pytest.mark.parametrize("teu, days, step", [(30, 50, 400), (4, 2000, 3000), (300, 8, 50)])
+def test_events_matched_together_give_what_one_by_one_gives(monkeypatch, teu, days, step):
+    """Ids are posted again, some periods are inverted, and a book is carried from step to step."""
+    monkeypatch.setattr(al, "STEP_EVENTS", step)
+    draw = random.Random(teu).randrange
+    events, probes, entries = [], {}, {}
+    for market in (None, 7, 8):
+        book = al.Book()
+        for n in range(5000):
+            start = draw(days)
+            end, asked = start + draw(12) - 2, draw(teu)
+            kind = al.STORED if n < 300 else al.PROBE if draw(2) else al.POST
+            id_ = None if kind == al.PROBE else f"é{draw(2500)}"
+            version = None if kind == al.PROBE or n % 5 == 0 else n
+            events.append({"market": market, "side": "Supply", "island": 3, "kind": kind, "seq": n, "id": id_,
+                           "from_date": start, "to_date": end, "teu": asked, "version": version})
+            if kind == al.PROBE:
+                probes[market, n] = book.take(start, end, asked) or (None,) * 4
+            else:
+                book.put(id_, (asked, start, end, al.NO_VERSION if version is None else version, kind == al.STORED))
+        entries |= {(market, e[0]): e[1:] for e in book.entries()}
+    found = [r for b in al.replay_sorted(pa.Table.from_pylist(events).to_batches(max_chunksize=700)) for r in b.to_pylist()]
+    assert len(found) == len(probes) + len(entries)
+    plain = lambda r: (r["teu"], al.NO_VERSION if r["version"] is None else r["version"], r["from_book"])
+    assert {(r["market"], r["seq"]): (r["id"], *plain(r)) for r in found if r["row_kind"] == "probe" and r["id"]} == {
+        k: v for k, v in probes.items() if v[0]
+    }
+    assert {(r["market"], r["id"]): plain(r) for r in found if r["row_kind"] == "entry"} == entries
