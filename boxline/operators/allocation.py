@@ -746,7 +746,8 @@ def capacity_timeline(book: DataFrame) -> DataFrame:
     changes = starts.unionByName(ends).groupBy("market", "side", "date").agg(
         F.sum("d_teu").alias("d_teu"), F.sum("d_entries").alias("d_entries")
     )
-    out = running_total(changes, ["market", "side"], "date", ["d_teu", "d_entries"])
+    # The running total reads the changes several times; the book behind them is worked out once.
+    out = running_total(cut_lineage(changes, "capacity-changes"), ["market", "side"], "date", ["d_teu", "d_entries"])
     return out.select(
         "market", "side", "date", F.col("total_d_teu").alias("open_teu"), F.col("total_d_entries").alias("open_entries")
     )
