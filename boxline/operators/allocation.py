@@ -628,7 +628,7 @@ class LedgerRun:
             posted_teu = F.when(F.col("_posted").isNotNull(), F.col("_posted")).otherwise(F.col("_stored"))
         else:
             posted_teu = F.col("_posted")
-        s = s.withColumn("posted_teu", posted_teu)
+        s = cut_lineage(s.select("market", "id", "teu", "last_seq", posted_teu.alias("posted_teu")), "supply-entries")
         demand_matches = self.probes.where(F.col("matched_id").isNotNull()).join(
             self.posts.where(F.col("type") == F.lit("Demand")).select("seq"), "seq"
         ).select("seq", "market", F.col("matched_id").alias("id"))
