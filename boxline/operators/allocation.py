@@ -20,8 +20,8 @@ It splits exactly in three ways, and Spark runs the pieces in parallel:
   independently.  Types other than Supply and Demand are stored but never
   searched; they only need last-write-wins (``requests.upsert``);
 * by date island: entries can only compete for a request when their periods
-  touch, so stretches of dates that no entry bridges are replayed apart (see
-  ``with_date_islands``).
+  touch, so in large books stretches of dates that no entry bridges are
+  replayed apart (see ``with_date_islands``).
 
 Events are partitioned by book and island and sorted (stored entries first,
 then by seq); an Arrow function (``mapInArrow``) streams through them,
@@ -364,12 +364,40 @@ def with_date_islands(events: DataFrame) -> DataFrame:
     return dated.join(dates, [*book, "start"], "left").select(*events.columns, "island")
 
 
+#: Events from which a book is cut into date islands.
+LARGE_BOOK = 200_000
+
+
+def book_sizes(events: DataFrame) -> DataFrame:
+    """Events and stored versions of entries per (market, side), written once."""
+    stored = F.count(F.when(F.col("kind") != F.lit(PROBE), 1))
+    sizes = events.groupBy("market", "side").agg(F.count(F.lit(1)).alias("events"), stored.alias("stored"))
+    return cut_lineage(sizes, "book-sizes")
+
+
+def in_parts(events: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``island``: large books are cut into date islands, all others stay whole.
+
+    A small book takes less time to work through than its islands take to find.
+    """
+    large = sizes.where(F.col("events") >= LARGE_BOOK).select("market", "side")
+    whole = F.lit(0).cast("bigint").alias("island")
+    if large.isEmpty():
+        return events.select("*", whole)
+    # There are at most as many as LARGE_BOOK goes into all events.
+    large = F.broadcast(large)
+    others = events.join(large, ["market", "side"], "left_anti").select(*events.columns, whole)
+    return others.unionByName(with_date_islands(events.join(large, ["market", "side"], "left_semi")))
+
+
 # Largest number of entries of one book that a replay task holds at once.
 MAX_BOOK_ENTRIES = 4_000_000
+#: Events per replay task, on average.  Their rows are small but costly, so size in bytes would make too few tasks.
+TASK_EVENTS = 100_000
 
 
-def _replay_pass(events: DataFrame) -> DataFrame:
-    ordered = events.repartition(*PART_OF_BOOK).sortWithinPartitions(
+def _replay_pass(events: DataFrame, tasks: int) -> DataFrame:
+    ordered = events.repartition(tasks, *PART_OF_BOOK).sortWithinPartitions(
         *PART_OF_BOOK, (F.col("kind") != F.lit(STORED)).alias("_late"), "seq"
     )
     return ordered.mapInArrow(replay_sorted, REPLAY_OUT)
@@ -405,18 +433,20 @@ def replay(posts: DataFrame, initial: DataFrame | None = None, max_entries: int
     range's entries change only through the probes that reach it.
     """
     ship_package()
-    events = with_date_islands(replay_events(posts, initial))
+    events = replay_events(posts, initial)
+    sizes = book_sizes(events)
+    events = in_parts(events, sizes)
     inserts = events.where(F.col("kind") != F.lit(PROBE))
     # Inserts per book bound the distinct ids of its islands from above and need no
     # shuffle of ids; the exact count is taken only when that bound is too large.
-    stored = replay_events(posts, initial).where(F.col("kind") != F.lit(PROBE))
-    bound = stored.groupBy("market", "side").count().agg(F.max("count")).first()[0] or 0
-    if bound <= max_entries:
-        return _replay_pass(events)
+    bound, total = sizes.agg(F.max("stored"), F.sum("events")).first()
+    tasks = (total or 0) // TASK_EVENTS + 1
+    if (bound or 0) <= max_entries:
+        return _replay_pass(events, tasks)
     sizes = inserts.select(*PART_OF_BOOK, "id").distinct().groupBy(*PART_OF_BOOK).count()
     largest = sizes.agg(F.max("count")).first()[0] or 0
     if largest <= max_entries:
-        return _replay_pass(events)
+        return _replay_pass(events, tasks)
 
     parts = _id_ranges(inserts, max_entries)
     n_parts = parts.groupBy("market", "side").agg((F.max("part") + 1).alias("_parts"))
@@ -426,7 +456,7 @@ def replay(posts: DataFrame, initial: DataFrame | None = None, max_entries: int
     passes = (largest + max_entries - 1) // max_entries
     for j in range(passes):
         ev = staged.where(F.col("part") == j).drop("part").unionByName(pending)
-        out = cut_lineage(_replay_pass(ev), f"replay-pass-{j}")
+        out = cut_lineage(_replay_pass(ev, tasks), f"replay-pass-{j}")
         done.append(out.where((F.col("row_kind") == "entry") | F.col("id").isNotNull()))
         missed = out.where((F.col("row_kind") == "probe") & F.col("id").isNull())
         # A probe missed by a book's last range is final; otherwise it moves on.

@@ -201,6 +201,22 @@ def test_separate_periods_are_replayed_apart(spark):
     assert parts >= 100
 
 
+def test_only_large_books_are_cut_into_islands(spark, monkeypatch):
+    """Small books stay whole, and the replay gives the same either way."""
+    large = [p | {"id": str(p["seq"])} for p in random_posts(random.Random(8), 600, 40, 0.0)]
+    small = [p | {"market": 8, "seq": p["seq"] + 1000} for p in random_posts(random.Random(9), 60, 40, 0.0)]
+    posts = spark.createDataFrame([tuple(p.values()) for p in large + small], POSTS)
+    whole = sorted(map(str, al.replay(posts).collect()))
+    monkeypatch.setattr(al, "LARGE_BOOK", 200)
+    monkeypatch.setattr(al, "TASK_EVENTS", 100)
+    events = al.replay_events(posts, None)
+    parts = al.in_parts(events, al.book_sizes(events)).select(*al.PART_OF_BOOK).distinct().collect()
+    assert sum(p.market == 8 for p in parts) == 2 and sum(p.market == 7 for p in parts) > 20
+    cut = al.replay(posts)
+    assert cut.rdd.getNumPartitions() > 5
+    assert sorted(map(str, cut.collect())) == whole
+
+
 def test_capacity_timeline_against_brute_force(spark):
     rng = random.Random(11)
     rows = []
