@@ -6,44 +6,80 @@ first among those that end late enough.  Every supply left open for a demand is
 open for all later ones too, as far as its start goes, so keeping the latest
 ends is never worse: no other placement serves more.
 
-Markets are cut into date islands, between which nothing can be served.
+Large markets are cut into date islands, between which nothing can be served.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxline.operators.allocation import PROBE, SIDES, STORED, with_date_islands
+from boxline.operators.allocation import PROBE, SIDES, STORED, book_sizes, in_parts
 from boxline.util import ship_package
 
 PLACEMENT = "market bigint, demand_id string, supply_id string, teu bigint"
 
 
+class _Supplies:
+    """Open supplies ``[end, id, teu]`` in order, in blocks, so that a change moves few others."""
+
+    WIDTH = 1000
+
+    def __init__(self):
+        self.firsts: list[list] = []
+        self.blocks: list[list[list]] = []
+
+    def add(self, supply: list) -> None:
+        if not self.blocks:
+            self.firsts, self.blocks = [supply], [[supply]]
+            return
+        k = max(bisect_right(self.firsts, supply) - 1, 0)
+        block = self.blocks[k]
+        insort(block, supply)
+        if len(block) > self.WIDTH:
+            half = len(block) // 2
+            self.blocks.insert(k + 1, block[half:])
+            self.firsts.insert(k + 1, block[half])
+            del block[half:]
+        self.firsts[k] = block[0]
+
+    def serve(self, end: int, teu: int):
+        """Draw up to ``teu`` from the supplies that end first, but not before ``end``; yields ids and TEU."""
+        k = max(bisect_left(self.firsts, [end]) - 1, 0)
+        while teu and k < len(self.blocks):
+            block = self.blocks[k]
+            first = at = bisect_left(block, [end])
+            while teu and at < len(block):
+                supply = block[at]
+                taken = min(teu, supply[2])
+                yield supply[1], taken
+                teu -= taken
+                supply[2] -= taken
+                at += not supply[2]
+            del block[first:at]
+            if block:
+                self.firsts[k] = block[0]
+                k += 1
+            else:
+                del self.blocks[k], self.firsts[k]
+
+
 def place_sorted(batches):
     """Serve the demands of a partition sorted by (market, island, from_date, supplies first)."""
     names = ["market", "island", "kind", "id", "to_date", "teu"]
-    part, supplies = None, []
+    part, supplies = None, _Supplies()
     for batch in batches:
         placed = []
         for market, island, kind, id_, end, teu in zip(*(batch.column(name).to_pylist() for name in names)):
             if part != (market, island):
-                part, supplies = (market, island), []
+                part, supplies = (market, island), _Supplies()
             if kind == STORED:
-                insort(supplies, [end, id_, teu])
-                continue
-            first = at = bisect_left(supplies, [end])
-            while teu and at < len(supplies):
-                supply = supplies[at]
-                taken = min(teu, supply[2])
-                placed.append((market, id_, supply[1], taken))
-                teu -= taken
-                supply[2] -= taken
-                at += not supply[2]
-            del supplies[first:at]
+                supplies.add([end, id_, teu])
+            else:
+                placed.extend((market, id_, supply, taken) for supply, taken in supplies.serve(end, teu))
         columns = zip(*placed) if placed else [[]] * 4
         types = [pa.int64(), pa.string(), pa.string(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["market", "demand_id", "supply_id", "teu"])
@@ -60,7 +96,7 @@ def best_placement(entries: DataFrame) -> DataFrame:
     ship_package()
     kind = F.when(F.col("type") == F.lit("Supply"), F.lit(STORED)).otherwise(F.lit(PROBE))
     events = entries.where("teu > 0").select("market", F.lit("Supply").alias("side"), kind.alias("kind"), "id", "from_date", "to_date", "teu")
-    ordered = with_date_islands(events).repartition("market", "island").sortWithinPartitions(
+    ordered = in_parts(events, book_sizes(events)).repartition("market", "island").sortWithinPartitions(
         "market", "island", "from_date", F.col("kind") != F.lit(STORED), "id"
     )
     return ordered.mapInArrow(place_sorted, PLACEMENT)

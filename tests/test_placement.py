@@ -57,3 +57,26 @@ def test_no_placement_serves_more(spark):
         supplies, demands = ([entry[key] for key in entry if key[:2] == (market, kind)] for kind in ("Supply", "Demand"))
         want.add((market, sum(d[2] for d in demands), sum(s[2] for s in supplies), most_served(supplies, demands)))
     assert {tuple(row) for row in placement.placed_capacity(entries, placed).collect()} == want
+
+
+def test_supplies_in_blocks_serve_as_one_list_does(monkeypatch):
+    monkeypatch.setattr(placement._Supplies, "WIDTH", 5)
+    draw = random.Random(3).randrange
+    supplies, plain, most = placement._Supplies(), [], 0
+    for n in range(4000):
+        end, teu = draw(60), 1 + draw(9)
+        if draw(5) < 3:
+            supplies.add([end, f"s{n}", teu])
+            plain = sorted([*plain, [end, f"s{n}", teu]])
+        else:
+            want = []
+            for supply in plain:
+                if supply[0] >= end and teu:
+                    taken = min(teu, supply[2])
+                    want.append((supply[1], taken))
+                    teu, supply[2] = teu - taken, supply[2] - taken
+            plain = [supply for supply in plain if supply[2]]
+            assert list(supplies.serve(end, sum(taken for _, taken in want) + teu)) == want
+        most = max(most, len(supplies.blocks))
+        assert max(map(len, supplies.blocks), default=0) <= 5
+    assert most > 20 and [supply for block in supplies.blocks for supply in block] == plain
