@@ -212,9 +212,8 @@ def test_only_large_books_are_cut_into_islands(spark, monkeypatch):
     events = al.replay_events(posts, None)
     parts = al.in_parts(events, al.book_sizes(events)).select(*al.PART_OF_BOOK).distinct().collect()
     assert sum(p.market == 8 for p in parts) == 2 and sum(p.market == 7 for p in parts) > 20
-    cut = al.replay(posts)
-    assert cut.rdd.getNumPartitions() > 5
-    assert sorted(map(str, cut.collect())) == whole
+    tasks = al.replay(posts).rdd.glom().collect()
+    assert len(tasks) > 5 and sorted(str(row) for rows in tasks for row in rows) == whole
 
 
 def test_capacity_timeline_against_brute_force(spark):
