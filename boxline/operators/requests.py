@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxline.functions.payload import decode_payload, encode_request
-from boxline.util import ship_package, spread
+from boxline.util import ship_package, spread_rows
 
 REQUEST_FIELDS = ["type", "id", "vendor", "from_date", "to_date", "teu", "constraints"]
 BOOK_KEY = ["market", "type", "id"]
@@ -44,7 +44,7 @@ def ingest(invocations: DataFrame) -> DataFrame:
     is_post = F.col("fn").eqNullSafe(F.lit("PostRequest"))
     one_arg = F.col("args").isNotNull() & (F.size("args") == 1)
     payload = F.when(is_post & one_arg, F.element_at("args", 1))
-    df = spread(invocations).withColumn("_d", decode_payload(payload))
+    df = spread_rows(invocations).withColumn("_d", decode_payload(payload))
     reason = (
         F.when(~is_post, F.lit(UNKNOWN_METHOD))
         .when(~one_arg, F.lit(WRONG_ARGUMENT_COUNT))
@@ -119,7 +119,7 @@ def statuses(invocations: DataFrame) -> DataFrame:
 def decode_book(open_book: DataFrame) -> DataFrame:
     """Typed book entries, with ``key_ok`` when the storage key matches the value."""
     ship_package()
-    df = spread(open_book).withColumn("_d", decode_payload(F.col("state_value")))
+    df = spread_rows(open_book).withColumn("_d", decode_payload(F.col("state_value")))
     ok = F.col("_d.ok")
     expected_key = F.concat(
         F.lit("\u0000"), F.col("_d.type"), F.lit("\u0000"), F.col("_d.id"), F.lit("\u0000")
