@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from boxline.functions import payload
 from boxline.functions.payload import decode_payload, decode_request, encode_request
 
 DEFAULTS = ("", "", "", 0, 0, 0, "")
@@ -60,6 +62,22 @@ def test_decode_in_spark(spark):
             assert d.ok and (d.id, d.type, d.vendor, d.from_date, d.to_date, d.teu, d.constraints) == want, text
 
 
+def test_only_unusual_payloads_are_decoded_one_by_one(monkeypatch):
+    """Payloads made up for the test: in the ledger's own form, or nearly."""
+    form = '{{"id":"{}","type":"Supply","vendor":"é","from":{},"to":{},"teu":{},"constrains":""}}'
+    usual = [form.format("a", -5, 0, 0), form.format("", 10**17, 7, 10**8)]
+    unusual = [
+        form.format("\\u0041", 1, 2, 3), form.format("\n", 1, 2, 3), form.format("a", "-0", 2, 3), form.format("a", "01", 2, 3),
+        form.format("a", 1, 2, "-0"), form.format("a", 1, 2, 2**32), form.format("a", 2**63, 2, 3), form.format("a", 1, 2, 3) + "\n", None,
+    ]
+    seen = []
+    monkeypatch.setattr(payload, "decode_request", lambda text, decoder: seen.append(text) or decode_request(text, decoder))
+    got = payload.decode_batch(pa.array([None, *usual, *unusual]).slice(1)).to_pylist()
+    assert seen == unusual
+    want = [decode_request(text) for text in usual + unusual]
+    assert [tuple(row.values()) for row in got] == [(True, *w) if w else (False, *[None] * 7) for w in want]
+
+
 text = st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)), max_size=12)
 
 
