@@ -24,6 +24,8 @@ WIDTH = 64
 STRETCH = 256
 #: Most ranges that dates are sorted into when hopeless rows are ruled out.
 RANGES = 512
+#: Pairs of versions and requests up to which all of them are simply compared.
+FEW_PAIRS = 1 << 24
 LEAST, MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
@@ -59,6 +61,18 @@ class _Periods:
         return np.minimum.accumulate(table, axis=1).reshape(-1)
 
 
+def _serve(teu: int, found: np.ndarray, asked: np.ndarray):
+    """Let one entry serve the requests ``found`` in order; yields those it serves and the TEU left after each."""
+    while len(found):
+        left = teu - asked[found].cumsum()
+        # Requests are taken up to the first that is too large; smaller ones behind it may still fit.
+        n = int((left < 0).argmax()) if left[-1] < 0 else len(found)
+        yield found[:n], left[:n]
+        teu = int(left[n - 1])
+        found = found[n:]
+        found = found[asked[found] <= teu]
+
+
 class _Requests:
     """Requests in order, in blocks; those that are taken leave their block's summary."""
 
@@ -93,15 +107,10 @@ class _Requests:
                 found = some[fits // WIDTH] * WIDTH + fits % WIDTH
                 found = found[(found >= first) & (found < behind)]
                 all_taken = []
-                while len(found):
-                    left = teu - self.flat[2][found].cumsum()
-                    # Requests are taken up to the first that is too large; smaller ones behind it may still fit.
-                    n = int((left < 0).argmax()) if left[-1] < 0 else len(found)
-                    yield found[:n], left[:n]
-                    teu = int(left[n - 1])
-                    all_taken.append(found[:n])
-                    found = found[n:]
-                    found = found[self.flat[2][found] <= teu]
+                for taken, left in _serve(teu, found, self.flat[2]):
+                    yield taken, left
+                    teu = int(left[-1])
+                    all_taken.append(taken)
                 if all_taken:
                     self._drop(np.concatenate(all_taken), some)
                     blocks = blocks[self.least[blocks] <= teu]
@@ -109,6 +118,30 @@ class _Requests:
             at, stretch = at + stretch, stretch * 4
 
 
+def _compare_all(
+    entries: np.ndarray, first: np.ndarray, behind: np.ndarray, requests: np.ndarray, taker: np.ndarray, left: np.ndarray
+) -> None:
+    """Match few versions and requests; fills in ``taker`` and ``left`` and reduces the entries' TEU."""
+    starts, ends, teu = entries[:, :, None]
+    first, behind = first[:, None], behind[:, None]
+    waiting = np.arange(requests.shape[1])
+    done, size = 0, WIDTH
+    while done < len(teu) and len(waiting):
+        part = slice(done, done + size)
+        asked_start, asked_end, asked = requests[:, waiting]
+        fits = (teu[part] >= asked) & (starts[part] <= asked_start) & (ends[part] >= asked_end)
+        fits &= (first[part] <= waiting) & (behind[part] > waiting)
+        free = np.ones(len(waiting), bool)
+        for k in np.flatnonzero(fits.any(axis=1)).tolist():
+            for taken, rest in _serve(int(teu[done + k, 0]), np.flatnonzero(fits[k] & free), asked):
+                free[taken] = False
+                taker[waiting[taken]] = done + k
+                left[waiting[taken]] = rest
+                teu[done + k] = rest[-1]
+        waiting = waiting[free]
+        done, size = done + size, size * 2
+
+
 def first_fit(
     ids: pa.Array, entries: np.ndarray, begins: np.ndarray, requests: np.ndarray, at: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -128,19 +161,28 @@ def first_fit(
     last = np.ones(len(ids), bool)
     if len(ids) > 1:
         last[:-1] = pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)
-    starts, ends, teu = entries[:, order]
+    entries = entries[:, order]
+    starts, ends, teu = entries
     taker, left = np.full(len(at), -1), np.zeros(len(at), np.int64)
     if not len(ids) or not len(at):
         return order, last, teu, taker, left
 
+    def reach(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first request each version can take and the first behind its last."""
+        first = at.searchsorted(begins[order])
+        behind = np.full(len(ids), len(at))
+        behind[:-1][~last[:-1]] = first[1:][~last[:-1]]
+        return first, behind
+
+    if len(ids) * len(at) <= FEW_PAIRS:
+        _compare_all(entries, *reach(at), requests, taker, left)
+        return order, last, teu, taker, left
+
     periods = _Periods(np.concatenate([starts, requests[0]]), np.concatenate([ends, requests[1]]))
     covers, asks = periods.cells(starts, ends), periods.cells(*requests[:2])
     hopeful = np.flatnonzero(periods.most_offered(covers, teu)[asks] >= requests[2])
     at, asks, pending = at[hopeful], asks[hopeful], _Requests(*requests[:, hopeful])
-    begins = begins[order]
-    first = at.searchsorted(begins)
-    behind = np.full(len(ids), len(at))
-    behind[:-1][~last[:-1]] = first[1:][~last[:-1]]
+    first, behind = reach(at)
 
     done, size = 0, WIDTH
     while done < len(ids):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxline.operators import allocation as al
+from boxline.operators import first_fit as ff
 from boxline.operators import matching as mt
 from tests import ledger_model as lm
 
@@ -265,9 +266,11 @@ def test_a_book_searched_in_stretches_serves_first_fit(monkeypatch):
     assert [e[:2] for e in sorted(book.entries())] == [(i, entries[i][0]) for i in sorted(entries)]
 
 
+@pytest.mark.parametrize("few_pairs", [0, ff.FEW_PAIRS])
 @pytest.mark.parametrize("teu, days, step", [(30, 50, 400), (4, 2000, 3000), (300, 8, 50)])
-def test_events_matched_together_give_what_one_by_one_gives(monkeypatch, teu, days, step):
+def test_events_matched_together_give_what_one_by_one_gives(monkeypatch, teu, days, step, few_pairs):
     """Ids are posted again, some periods are inverted, and a book is carried from step to step."""
+    monkeypatch.setattr(ff, "FEW_PAIRS", few_pairs)
     monkeypatch.setattr(al, "STEP_EVENTS", step)
     draw = random.Random(teu).randrange
     events, probes, entries = [], {}, {}
